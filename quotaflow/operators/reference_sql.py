@@ -1,0 +1,219 @@
+"""Plain-SQL statements of what the batch queries return.
+
+Each constant is a standalone query over three tables named ``sales_txns``,
+``sales_reps`` and ``products``, written in portable SQL (DuckDB dialect) so
+the Spark plans can be checked against an independent engine.  Run-dependent
+columns such as ``ingested_at`` are left out.
+"""
+
+from __future__ import annotations
+
+
+def _nn(c: str) -> str:
+    """NaN as NULL."""
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _re(c: str, digits: int) -> str:
+    """Round half to even after scaling, as the reports round."""
+    return f"round_even({c} * {10 ** digits}, 0) / {10 ** digits}"
+
+
+_RATE = (
+    "CASE WHEN r.tier = 'Senior' THEN CAST(0.08 AS DOUBLE) "
+    "WHEN r.tier = 'Mid' THEN CAST(0.06 AS DOUBLE) ELSE CAST(0.04 AS DOUBLE) END"
+)
+
+SILVER_SALES_SQL = f"""
+SELECT product_id, rep_id, txn_id, amount, date, status, received_at, source_file, note,
+       name, region, tier, quota, product_name, category, margin_pct, commission_rate,
+       amount * commission_rate * margin_pct AS commission_amt
+FROM (
+    SELECT t.product_id, t.rep_id, t.txn_id, t.amount, t.date, t.status, t.received_at,
+           t.source_file, t.note, r.name, r.region, r.tier, r.quota,
+           p.name AS product_name, p.category, p.margin_pct, {_RATE} AS commission_rate
+    FROM sales_txns t
+    LEFT JOIN sales_reps r ON t.rep_id = r.rep_id
+    LEFT JOIN products p ON t.product_id = p.product_id
+    WHERE t.status = 'closed'
+) s
+"""
+
+_SILVER = f"silver AS ({SILVER_SALES_SQL})"
+
+GOLD_COMMISSIONS_SQL = f"""
+WITH {_SILVER}
+SELECT rep_id, name, region, tier, quota,
+       SUM(amount) AS total_sales,
+       SUM(commission_amt) AS total_commission,
+       COUNT(txn_id) AS num_transactions,
+       AVG(margin_pct) AS avg_margin,
+       SUM(amount) / NULLIF(quota, 0) AS quota_attainment
+FROM silver
+GROUP BY rep_id, name, region, tier, quota
+"""
+
+_GOLD = f"gold AS ({GOLD_COMMISSIONS_SQL.replace('WITH ' + _SILVER, '')})"
+
+_FORMATTED = f"""formatted AS (
+    SELECT rep_id, name, region, tier, quota,
+           {_re('total_sales', 2)} AS total_sales,
+           {_re('total_commission', 2)} AS total_commission,
+           num_transactions,
+           {_re('avg_margin', 4)} AS avg_margin,
+           round_even(quota_attainment * 100 * 10, 0) / 10 AS quota_attainment
+    FROM gold)"""
+
+_REPORT = """report AS (
+    SELECT ROW_NUMBER() OVER (
+               ORDER BY CASE WHEN isnan(total_sales) THEN NULL ELSE total_sales END DESC NULLS LAST,
+                        rep_id ASC NULLS LAST, name ASC NULLS LAST, region ASC NULLS LAST,
+                        tier ASC NULLS LAST, quota ASC NULLS LAST) AS position,
+           rep_id, name, region, tier, quota, total_sales, total_commission, num_transactions,
+           avg_margin, quota_attainment
+    FROM formatted)"""
+
+_REPORT_CTES = f"WITH {_SILVER}, {_GOLD}, {_FORMATTED}, {_REPORT}"
+
+COMMISSION_REPORT_SQL = f"""
+{_REPORT_CTES}
+SELECT * FROM report
+"""
+
+REGION_SUMMARY_SQL = f"""
+{_REPORT_CTES},
+summed AS (
+    SELECT region, COUNT(*) AS reps,
+           COALESCE(SUM({_nn('total_sales')}), 0) AS total_sales,
+           COALESCE(SUM({_nn('total_commission')}), 0) AS total_commission,
+           CAST(COALESCE(SUM(num_transactions), 0) AS BIGINT) AS num_transactions,
+           AVG({_nn('quota_attainment')}) AS avg_quota_attainment,
+           AVG({_nn('avg_margin')}) AS avg_margin
+    FROM report WHERE region IS NOT NULL GROUP BY region),
+rounded AS (
+    SELECT region, reps, {_re('total_sales', 2)} AS total_sales,
+           {_re('total_commission', 2)} AS total_commission, num_transactions,
+           {_re('avg_quota_attainment', 1)} AS avg_quota_attainment,
+           {_re('avg_margin', 4)} AS avg_margin
+    FROM summed)
+SELECT ROW_NUMBER() OVER (ORDER BY total_sales DESC NULLS LAST, region ASC) AS position, *
+FROM rounded
+"""
+
+ATTAINMENT_BANDS_SQL = f"""
+{_REPORT_CTES},
+bands(band) AS (VALUES ('unknown'), ('below_0'), ('0_50'), ('50_100'), ('100_200'),
+                       ('200_1000'), ('from_1000')),
+banded AS (
+    SELECT CASE WHEN quota_attainment IS NULL OR isnan(quota_attainment) THEN 'unknown'
+                WHEN quota_attainment < 0 THEN 'below_0'
+                WHEN quota_attainment < 50 THEN '0_50'
+                WHEN quota_attainment < 100 THEN '50_100'
+                WHEN quota_attainment < 200 THEN '100_200'
+                WHEN quota_attainment < 1000 THEN '200_1000'
+                ELSE 'from_1000' END AS band,
+           total_sales
+    FROM report)
+SELECT b.band, CAST(COUNT(x.band) AS BIGINT) AS reps,
+       CAST(COALESCE(SUM({_nn('x.total_sales')}), 0) AS DOUBLE) AS total_sales
+FROM bands b LEFT JOIN banded x ON b.band = x.band
+GROUP BY b.band
+"""
+
+FILTERED_REPORT_SQL = f"""
+{_REPORT_CTES}
+SELECT * FROM report
+WHERE region IN ('NORTE', 'SUR') AND tier IN ('Senior', 'Mid')
+  AND NOT isnan(quota_attainment) AND quota_attainment BETWEEN 50 AND 500
+"""
+
+CLOSED_SALES_SQL = """
+SELECT * FROM sales_txns WHERE status = 'closed'
+"""
+
+TIER_COMMISSION_RATES_SQL = f"""
+SELECT r.rep_id, r.name, r.region, r.tier, r.quota, {_RATE} AS commission_rate
+FROM sales_reps r
+"""
+
+SALES_WITH_REPS_SQL = """
+SELECT t.*, r.name, r.region, r.tier, r.quota
+FROM sales_txns t LEFT JOIN sales_reps r ON t.rep_id = r.rep_id
+"""
+
+SALES_WITH_PRODUCTS_SQL = """
+SELECT t.*, p.name AS product_name, p.category, p.margin_pct
+FROM sales_txns t LEFT JOIN products p ON t.product_id = p.product_id
+"""
+
+COMMISSION_OUTLIERS_SQL = f"""
+WITH {_SILVER},
+stats AS (
+    SELECT AVG({_nn('commission_amt')}) AS m, STDDEV_SAMP({_nn('commission_amt')}) AS s,
+           COUNT({_nn('commission_amt')}) AS n
+    FROM silver)
+SELECT txn_id, rep_id, product_id, amount, commission_amt,
+       m AS mean_commission, s AS stddev_commission, (commission_amt - m) / s AS z
+FROM silver, stats
+WHERE n >= 2 AND s > 0 AND commission_amt IS NOT NULL AND NOT isnan(commission_amt)
+  AND abs(commission_amt - m) > 3 * s
+"""
+
+REP_RANK_IN_REGION_SQL = f"""
+WITH {_SILVER}, {_GOLD},
+g AS (SELECT * FROM gold WHERE region IS NOT NULL),
+ranked AS (
+    SELECT rep_id, name, region, tier, quota, total_sales,
+           RANK() OVER (PARTITION BY region ORDER BY total_sales DESC) AS rank,
+           total_sales / NULLIF(SUM(total_sales) OVER (PARTITION BY region), 0) AS share
+    FROM g WHERE total_sales IS NOT NULL AND NOT isnan(total_sales))
+SELECT * FROM ranked
+UNION ALL
+SELECT rep_id, name, region, tier, quota, total_sales, NULL, NULL
+FROM g WHERE total_sales IS NULL OR isnan(total_sales)
+"""
+
+REP_RUNNING_COMMISSION_SQL = f"""
+WITH {_SILVER}
+SELECT rep_id, txn_id, date, received_at, amount, commission_amt,
+       RANK() OVER w AS line,
+       SUM(amount) OVER (w RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_sales,
+       SUM(commission_amt) OVER (w RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_commission
+FROM silver
+WHERE rep_id IS NOT NULL AND date IS NOT NULL
+WINDOW w AS (PARTITION BY rep_id
+             ORDER BY date ASC NULLS LAST, txn_id ASC NULLS LAST, received_at ASC NULLS LAST)
+"""
+
+_TOTALS = """SUM(amount) AS total_sales, SUM(commission_amt) AS total_commission,
+       COUNT(txn_id) AS num_transactions"""
+
+MONTHLY_REP_SALES_SQL = f"""
+WITH {_SILVER}
+SELECT rep_id, CAST(date_trunc('month', date) AS DATE) AS month, {_TOTALS}
+FROM silver WHERE date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PRODUCT_PERFORMANCE_SQL = f"""
+WITH {_SILVER}
+SELECT product_id, product_name, category, {_TOTALS}, COUNT(DISTINCT rep_id) AS distinct_reps
+FROM silver
+GROUP BY product_id, product_name, category
+"""
+
+REGION_CATEGORY_ROLLUP_SQL = f"""
+WITH {_SILVER}
+SELECT CASE GROUPING(region, category) WHEN 0 THEN 'region_category' WHEN 1 THEN 'region'
+            ELSE 'total' END AS level,
+       region, category, {_TOTALS}
+FROM silver
+GROUP BY ROLLUP (region, category)
+"""
+
+COMMISSION_BY_TIER_SQL = f"""
+WITH {_SILVER}
+SELECT tier, {_TOTALS}, SUM(commission_amt) / NULLIF(SUM(amount), 0) AS effective_rate
+FROM silver
+GROUP BY tier
+"""
