@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotaflow.checkpoints import checkpoint_root
+
 _PART = "_qf_part"
 _ROW = "_qf_row"
 _OFFSET = "_qf_offset"
@@ -25,6 +27,7 @@ def assign_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     that the counts and the indices come from the same materialised partitions.
     The result keeps the sorted partitioning, so it is already in ``order``.
     """
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())

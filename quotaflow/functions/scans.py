@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotaflow.checkpoints import checkpoint_root
+
 _PART = "_qf_part"
 
 
@@ -34,6 +36,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> D
 
 def _ranged(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
+    checkpoint_root(df.sparkSession)
     return (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)

@@ -8,13 +8,21 @@ checkpoint directory (see :mod:`quotaflow.plans.workspace`).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotaflow.operators import catalog, enrich, feed, profile, ranking, sketches
 from quotaflow.operators import commissions as cm
-from quotaflow.operators import enrich
+from quotaflow.operators import quality as dq
+from quotaflow.operators import reps as reps_ops
+from quotaflow.plans import federation, jobs
 from quotaflow.plans.workspace import layer_path, new_run_dir
+from quotaflow.schemas import SOURCE_SCHEMAS, TXN_SCHEMA
+from quotaflow.sources import files, jdbc
 from quotaflow.sources.layers import read_layer, write_layer
-from quotaflow.sources.tables import read_sources
+from quotaflow.sources.tables import read_sources, read_table
 
 
 def _silver(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,3 +108,287 @@ def region_category_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def commission_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     return cm.commission_by_tier(_silver(spark, base_dir))
+
+
+# ---- quality rules on Silver -------------------------------------------------
+
+
+def _suite_results(spark: SparkSession, base_dir: str, rules) -> DataFrame:
+    return dq.evaluate(_silver(spark, base_dir), rules)
+
+
+def dq_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    rules = [dq.not_null(c) for c in ("rep_id", "product_id", "amount", "commission_amt")]
+    return _suite_results(spark, base_dir, rules).select("column_name", "element_count", "unexpected_count", "success")
+
+
+def dq_between(spark: SparkSession, base_dir: str) -> DataFrame:
+    rules = [
+        dq.between("commission_rate", *dq.RATE_RANGE),
+        dq.between("amount", *dq.AMOUNT_RANGE),
+        dq.between("commission_amt", *dq.COMMISSION_RANGE),
+    ]
+    bounds = {r.column: (r.min_value, r.max_value) for r in rules}
+    res = _suite_results(spark, base_dir, rules)
+    lo = F.create_map(*[x for c, (a, _) in bounds.items() for x in (F.lit(c), F.lit(a))])
+    hi = F.create_map(*[x for c, (_, b) in bounds.items() for x in (F.lit(c), F.lit(b))])
+    return res.select(
+        "column_name",
+        lo[F.col("column_name")].alias("min_value"),
+        hi[F.col("column_name")].alias("max_value"),
+        "element_count",
+        "unexpected_count",
+        "success",
+    )
+
+
+def dq_in_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    rules = [dq.in_set("tier", dq.KNOWN_TIERS)]
+    return _suite_results(spark, base_dir, rules).select("column_name", "element_count", "unexpected_count", "success")
+
+
+def dq_pair_greater(spark: SparkSession, base_dir: str) -> DataFrame:
+    rules = [dq.pair_greater("amount", "commission_amt")]
+    return _suite_results(spark, base_dir, rules).select("column_name", "element_count", "unexpected_count", "success")
+
+
+def dq_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    rules = [dq.unique("txn_id")]
+    return _suite_results(spark, base_dir, rules).select("column_name", "element_count", "unexpected_count", "success")
+
+
+def dq_stdev(spark: SparkSession, base_dir: str) -> DataFrame:
+    rule = dq.stdev_between("commission_amt", *dq.COMMISSION_STDEV_RANGE)
+    return dq.stdev_result(_silver(spark, base_dir), rule)
+
+
+def quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _suite_results(spark, base_dir, dq.default_suite())
+
+
+FAILING_COLUMNS = ["txn_id", "rep_id", "product_id", "amount", "commission_rate", "commission_amt", "tier", "failed_rules"]
+
+
+def dq_failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver rows breaking a suite rule, written to a quarantine table and read back."""
+    failing = dq.failing_rows(_silver(spark, base_dir), dq.default_suite()).select(*FAILING_COLUMNS)
+    path = layer_path(new_run_dir(spark, "dq_failing_rows"), "quarantine", "silver_failing_rows")
+    write_layer(failing, path)
+    return read_layer(spark, path)
+
+
+def raw_txn_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows checked with the pre-enrichment rules, split into valid and quarantine tables."""
+    flagged = dq.with_failed_rules(read_sources(spark, base_dir).txns, dq.raw_suite()).select(
+        "txn_id", "received_at", "source_file", (F.size("failed_rules") == 0).alias("valid"), "failed_rules"
+    )
+    root = new_run_dir(spark, "raw_txn_quarantine")
+    jobs.write_quarantine(flagged, layer_path(root, "bronze", "transactions_valid"),
+                          layer_path(root, "quarantine", "transactions"))
+    return read_layer(spark, layer_path(root, "bronze", "transactions_valid")).unionByName(
+        read_layer(spark, layer_path(root, "quarantine", "transactions"))
+    )
+
+
+# ---- layer jobs ----------------------------------------------------------------
+
+
+def bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.bronze_ingest(spark, jobs.parquet_sources(base_dir), new_run_dir(spark, "bronze_ingest"))
+
+
+def _landed(spark: SparkSession, base_dir: str, job: str) -> str:
+    root = new_run_dir(spark, job)
+    jobs.bronze_ingest(spark, jobs.parquet_sources(base_dir), root)
+    return root
+
+
+def layer_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.layer_refresh(spark, _landed(spark, base_dir, "layer_refresh"))
+
+
+def gated_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.gated_refresh(spark, _landed(spark, base_dir, "gated_refresh"))
+
+
+def _refreshed(spark: SparkSession, base_dir: str, job: str) -> str:
+    root = _landed(spark, base_dir, job)
+    jobs.layer_refresh(spark, root)
+    return root
+
+
+def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.quality_gate(spark, _refreshed(spark, base_dir, "quality_gate"))
+
+
+def report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.report_bundle(spark, _refreshed(spark, base_dir, "report_bundle"))
+
+
+def row_count_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.row_count_audit(spark, jobs.parquet_sources(base_dir), new_run_dir(spark, "row_count_audit"))
+
+
+def commission_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rep report written as JSON records and read back in position order."""
+    path = layer_path(new_run_dir(spark, "commission_json_export"), "exports", "commissions_json")
+    report = cm.commission_report(_gold(spark, base_dir))
+    jobs.write_json_records(report, path)
+    return jobs.read_json_records(spark, path, report.schema).orderBy("position")
+
+
+def commission_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = _refreshed(spark, base_dir, "commission_reconciliation")
+    return cm.commission_reconciliation(jobs.read_silver(spark, root), jobs.read_gold(spark, root))
+
+
+def silver_pruned_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Only txn_id, rep_id and amount of the stored Silver; the scan reads those columns."""
+    path = layer_path(new_run_dir(spark, "silver_pruned_scan"), "silver", "sales_enriched")
+    write_layer(_silver(spark, base_dir), path)
+    return read_layer(spark, path).select("txn_id", "rep_id", "amount")
+
+
+def layer_overwrite_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All rows written to a layer path, then the closed rows written over them."""
+    txns = read_sources(spark, base_dir).txns
+    path = layer_path(new_run_dir(spark, "layer_overwrite"), "bronze", "transactions")
+    write_layer(txns, path)
+    write_layer(enrich.closed_sales(txns), path)
+    return read_layer(spark, path)
+
+
+def txn_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = os.path.join(new_run_dir(spark, "txn_csv"), "landing", "transactions_csv")
+    files.write_csv(read_sources(spark, base_dir).txns, path)
+    return files.read_csv(spark, path, TXN_SCHEMA)
+
+
+def products_parquet_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = os.path.join(new_run_dir(spark, "products_parquet"), "landing", "products")
+    files.write_parquet(read_sources(spark, base_dir).products, path)
+    return files.read_parquet(spark, path)
+
+
+def reps_jdbc_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rep table replaced in an embedded in-process database and read back in quota ranges."""
+    reps = read_sources(spark, base_dir).reps
+    url = f"jdbc:derby:memory:{os.path.basename(new_run_dir(spark, 'reps_db')).replace('-', '_')};create=true"
+    jdbc.write_jdbc_table(reps, url, "sales_reps")
+    bounds = reps.agg(F.min("quota").alias("lo"), F.max("quota").alias("hi")).first()
+    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+    return jdbc.read_jdbc_partitioned(spark, url, "sales_reps", "quota", lo, max(hi, lo + 1), 4)
+
+
+# ---- catalog, staging and cross-source SQL ------------------------------------
+
+
+def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.category_summary(read_sources(spark, base_dir).products)
+
+
+def products_subset(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.products_subset(read_sources(spark, base_dir).products)
+
+
+def typed_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    return federation.typed_staging(spark, read_sources(spark, base_dir).products, new_run_dir(spark, "staging"))
+
+
+def category_summary_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "category_summary_export")
+    return federation.category_summary_export(spark, read_sources(spark, base_dir).products, root)
+
+
+def top_reps(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = read_sources(spark, base_dir)
+    return ranking.top_reps(enrich.build_silver(s.txns, s.reps, s.products), s.reps)
+
+
+def flat_rate_top_reps(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = read_sources(spark, base_dir)
+    return ranking.flat_rate_top_reps(enrich.build_silver(s.txns, s.reps, s.products), s.reps)
+
+
+def top_reps_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = read_sources(spark, base_dir)
+    silver = enrich.build_silver(s.txns, s.reps, s.products)
+    return federation.top_reps_staged(spark, silver, s.reps, new_run_dir(spark, "top_reps_staged"))
+
+
+def federated_top_reps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top reps across the stored Silver table and the rep master, saved as one record."""
+    root = _refreshed(spark, base_dir, "federated_top_reps")
+    reps_spec = jobs.parquet_sources(base_dir)[1]
+    return federation.federated_top_reps(
+        spark, lambda: jobs.read_silver(spark, root), lambda: reps_spec.read(spark), root
+    )
+
+
+# ---- feed, rep dimension, profiles and sketches -------------------------------
+
+
+def txn_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.txn_latest_version(read_sources(spark, base_dir).txns)
+
+
+def duplicate_txn_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.duplicate_txn_report(read_sources(spark, base_dir).txns)
+
+
+def pending_sales_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.pending_sales_backlog(read_sources(spark, base_dir).txns)
+
+
+def late_txn_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late or undated rows written to a quarantine table (on-time rows pass on) and read back."""
+    txns = read_sources(spark, base_dir).txns
+    root = new_run_dir(spark, "late_txn_quarantine")
+    write_layer(feed.late_txn_quarantine(txns), layer_path(root, "quarantine", "late_transactions"))
+    write_layer(feed.on_time_txns(txns), layer_path(root, "bronze", "transactions_on_time"))
+    return read_layer(spark, layer_path(root, "quarantine", "late_transactions"))
+
+
+def unmatched_keys_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = read_sources(spark, base_dir)
+    return feed.unmatched_keys_report(s.txns, s.reps, s.products)
+
+
+def reps_without_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = read_sources(spark, base_dir)
+    return feed.reps_without_sales(s.txns, s.reps)
+
+
+def rep_dimension_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reps_ops.rep_dimension_clean(read_sources(spark, base_dir).reps)
+
+
+def rep_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reps_ops.rep_identity_clusters(read_sources(spark, base_dir).reps)
+
+
+def tier_region_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reps_ops.tier_region_mix(read_sources(spark, base_dir).reps)
+
+
+def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = read_sources(spark, base_dir)
+    return profile.table_profile({"sales_txns": s.txns, "sales_reps": s.reps, "products": s.products})
+
+
+def source_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared against stored schemas; an ingest stops when a row is not ok."""
+    actual = {name: read_table(spark, base_dir, name).schema for name in SOURCE_SCHEMAS}
+    return profile.schema_check(spark, SOURCE_SCHEMAS, actual)
+
+
+def approx_distinct_products_per_rep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_products_per_rep(_silver(spark, base_dir))
+
+
+def deal_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.deal_size_quantiles(_silver(spark, base_dir))
+
+
+def approx_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_heavy_products(_silver(spark, base_dir))

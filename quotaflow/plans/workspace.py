@@ -12,17 +12,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+from quotaflow.checkpoints import checkpoint_root
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
