@@ -217,3 +217,354 @@ SELECT tier, {_TOTALS}, SUM(commission_amt) / NULLIF(SUM(amount), 0) AS effectiv
 FROM silver
 GROUP BY tier
 """
+
+# ---- quality rules -------------------------------------------------------------
+
+_A = _nn("amount")
+_C = _nn("commission_amt")
+
+
+def _rule_row(order: int, rule: str, column: str, unexpected: str) -> str:
+    return (
+        f"SELECT {order} AS rule_order, '{rule}' AS rule, '{column}' AS column_name, "
+        f"COUNT(*) AS element_count, COUNT(*) FILTER (WHERE {unexpected}) AS unexpected_count FROM silver"
+    )
+
+
+_UNIQUE_ROW = """SELECT 9 AS rule_order, 'unique' AS rule, 'txn_id' AS column_name,
+       (SELECT COUNT(*) FROM silver) AS element_count,
+       CAST(COALESCE((SELECT SUM(n) FROM (SELECT COUNT(*) AS n FROM silver WHERE txn_id IS NOT NULL
+                                          GROUP BY txn_id HAVING COUNT(*) > 1) d), 0) AS BIGINT)
+           AS unexpected_count"""
+
+_SUITE_ROWS = " UNION ALL ".join(
+    [
+        _rule_row(1, "not_null", "rep_id", "rep_id IS NULL"),
+        _rule_row(2, "not_null", "product_id", "product_id IS NULL"),
+        _rule_row(3, "not_null", "amount", f"{_A} IS NULL"),
+        _rule_row(4, "not_null", "commission_amt", f"{_C} IS NULL"),
+        _rule_row(5, "between", "commission_rate",
+                  f"{_nn('commission_rate')} IS NOT NULL AND NOT ({_nn('commission_rate')} BETWEEN 0.04 AND 0.08)"),
+        _rule_row(6, "between", "amount", f"{_A} IS NOT NULL AND NOT ({_A} BETWEEN 0 AND 100000)"),
+        _rule_row(7, "in_set", "tier", "tier IS NOT NULL AND tier NOT IN ('Junior', 'Mid', 'Senior')"),
+        _rule_row(8, "pair_greater", "amount>commission_amt",
+                  f"(({_A}) IS NULL) <> (({_C}) IS NULL) OR ({_A} IS NOT NULL AND {_C} IS NOT NULL AND {_A} <= {_C})"),
+        _UNIQUE_ROW,
+        _rule_row(10, "between", "commission_amt", f"{_C} IS NOT NULL AND NOT ({_C} BETWEEN 0 AND 10000)"),
+    ]
+)
+
+QUALITY_SUITE_SQL = f"""
+WITH {_SILVER}, suite AS ({_SUITE_ROWS})
+SELECT rule_order, rule, column_name, element_count, unexpected_count, unexpected_count = 0 AS success
+FROM suite
+"""
+
+_SUITE = f"suite AS (SELECT *, unexpected_count = 0 AS success FROM ({_SUITE_ROWS}) r)"
+
+DQ_NOT_NULL_SQL = f"""
+WITH {_SILVER}, {_SUITE}
+SELECT column_name, element_count, unexpected_count, success FROM suite WHERE rule = 'not_null'
+"""
+
+DQ_BETWEEN_SQL = f"""
+WITH {_SILVER}, {_SUITE},
+bounds(column_name, min_value, max_value) AS (
+    VALUES ('commission_rate', CAST(0.04 AS DOUBLE), CAST(0.08 AS DOUBLE)),
+           ('amount', CAST(0 AS DOUBLE), CAST(100000 AS DOUBLE)),
+           ('commission_amt', CAST(0 AS DOUBLE), CAST(10000 AS DOUBLE)))
+SELECT s.column_name, b.min_value, b.max_value, s.element_count, s.unexpected_count, s.success
+FROM suite s JOIN bounds b ON s.column_name = b.column_name
+WHERE s.rule = 'between'
+"""
+
+DQ_IN_SET_SQL = f"""
+WITH {_SILVER}, {_SUITE}
+SELECT column_name, element_count, unexpected_count, success FROM suite WHERE rule = 'in_set'
+"""
+
+DQ_PAIR_GREATER_SQL = f"""
+WITH {_SILVER}, {_SUITE}
+SELECT column_name, element_count, unexpected_count, success FROM suite WHERE rule = 'pair_greater'
+"""
+
+DQ_UNIQUE_SQL = f"""
+WITH {_SILVER}, {_SUITE}
+SELECT column_name, element_count, unexpected_count, success FROM suite WHERE rule = 'unique'
+"""
+
+DQ_STDEV_SQL = f"""
+WITH {_SILVER}
+SELECT 'commission_amt' AS column_name, observed_value, CAST(0 AS DOUBLE) AS min_value,
+       CAST(5000 AS DOUBLE) AS max_value,
+       COALESCE(observed_value BETWEEN 0 AND 5000 AND NOT isnan(observed_value), false) AS success
+FROM (SELECT STDDEV_SAMP({_C}) AS observed_value FROM silver) s
+"""
+
+_LABEL = "CASE WHEN {cond} THEN '{label}' END"
+
+
+def _labels(pairs: list[tuple[str, str]]) -> str:
+    items = ", ".join(_LABEL.format(cond=c, label=lab) for c, lab in pairs)
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+DQ_FAILING_ROWS_SQL = f"""
+WITH {_SILVER},
+dup AS (SELECT txn_id FROM silver WHERE txn_id IS NOT NULL GROUP BY txn_id HAVING COUNT(*) > 1),
+flagged AS (
+    SELECT s.txn_id, s.rep_id, s.product_id, s.amount, s.commission_rate, s.commission_amt, s.tier,
+           {_labels([
+               ("s.rep_id IS NULL", "not_null:rep_id"),
+               ("s.product_id IS NULL", "not_null:product_id"),
+               (f"{_nn('s.amount')} IS NULL", "not_null:amount"),
+               (f"{_nn('s.commission_amt')} IS NULL", "not_null:commission_amt"),
+               (f"{_nn('s.commission_rate')} IS NOT NULL AND NOT ({_nn('s.commission_rate')} BETWEEN 0.04 AND 0.08)",
+                "between:commission_rate"),
+               (f"{_nn('s.amount')} IS NOT NULL AND NOT ({_nn('s.amount')} BETWEEN 0 AND 100000)", "between:amount"),
+               ("s.tier IS NOT NULL AND s.tier NOT IN ('Junior', 'Mid', 'Senior')", "in_set:tier"),
+               (f"(({_nn('s.amount')}) IS NULL) <> (({_nn('s.commission_amt')}) IS NULL) OR "
+                f"({_nn('s.amount')} IS NOT NULL AND {_nn('s.commission_amt')} IS NOT NULL AND "
+                f"{_nn('s.amount')} <= {_nn('s.commission_amt')})", "pair_greater:amount>commission_amt"),
+               ("d.txn_id IS NOT NULL", "unique:txn_id"),
+               (f"{_nn('s.commission_amt')} IS NOT NULL AND NOT ({_nn('s.commission_amt')} BETWEEN 0 AND 10000)",
+                "between:commission_amt"),
+           ])} AS failed_rules
+    FROM silver s LEFT JOIN dup d ON s.txn_id = d.txn_id)
+SELECT * FROM flagged WHERE len(failed_rules) > 0
+"""
+
+RAW_TXN_QUARANTINE_SQL = f"""
+WITH dup AS (SELECT txn_id FROM sales_txns WHERE txn_id IS NOT NULL GROUP BY txn_id HAVING COUNT(*) > 1),
+flagged AS (
+    SELECT t.txn_id, t.received_at, t.source_file,
+           {_labels([
+               ("t.txn_id IS NULL", "not_null:txn_id"),
+               ("t.rep_id IS NULL", "not_null:rep_id"),
+               ("t.product_id IS NULL", "not_null:product_id"),
+               (f"{_nn('t.amount')} IS NULL", "not_null:amount"),
+               (f"{_nn('t.amount')} IS NOT NULL AND NOT ({_nn('t.amount')} BETWEEN 0 AND 100000)", "between:amount"),
+               ("d.txn_id IS NOT NULL", "unique:txn_id"),
+           ])} AS failed_rules
+    FROM sales_txns t LEFT JOIN dup d ON t.txn_id = d.txn_id)
+SELECT txn_id, received_at, source_file, len(failed_rules) = 0 AS valid, failed_rules FROM flagged
+"""
+
+# ---- layer jobs ------------------------------------------------------------------
+
+_SOURCE_COUNTS = """SELECT '{layer}' AS layer, 'transactions' AS table_name, COUNT(*) AS row_count FROM sales_txns
+UNION ALL SELECT '{layer}', 'sales_reps', COUNT(*) FROM sales_reps
+UNION ALL SELECT '{layer}', 'products', COUNT(*) FROM products"""
+
+_LAYER_COUNTS = """UNION ALL SELECT 'silver', 'sales_enriched', COUNT(*) FROM silver
+UNION ALL SELECT 'gold', 'commissions', COUNT(*) FROM gold"""
+
+BRONZE_INGEST_SQL = _SOURCE_COUNTS.format(layer="bronze")
+
+LAYER_REFRESH_SQL = f"""
+WITH {_SILVER}, {_GOLD}
+{_SOURCE_COUNTS.format(layer="bronze")}
+{_LAYER_COUNTS}
+"""
+
+ROW_COUNT_AUDIT_SQL = f"""
+WITH {_SILVER}, {_GOLD}
+{_SOURCE_COUNTS.format(layer="source")}
+{_LAYER_COUNTS}
+"""
+
+_VERDICT = """verdict AS (
+    SELECT COUNT(*) AS evaluated, COUNT(*) FILTER (WHERE success) AS successful FROM suite)"""
+
+QUALITY_GATE_SQL = f"""
+WITH {_SILVER}, {_SUITE}, {_VERDICT}
+SELECT evaluated, successful, evaluated - successful AS unsuccessful, evaluated = successful AS success
+FROM verdict
+"""
+
+GATED_REFRESH_SQL = f"""
+WITH {_SILVER}, {_GOLD}, {_SUITE}, {_VERDICT}
+SELECT evaluated, successful, evaluated - successful AS unsuccessful, evaluated = successful AS success,
+       evaluated = successful AS gold_published,
+       (SELECT COUNT(*) FROM silver) AS silver_rows,
+       CASE WHEN evaluated = successful THEN (SELECT COUNT(*) FROM gold) END AS gold_rows
+FROM verdict
+"""
+
+REPORT_BUNDLE_SQL = f"""
+{_REPORT_CTES}
+SELECT 'commissions_json' AS output, COUNT(*) AS row_count FROM report
+UNION ALL SELECT 'Commissions', COUNT(*) FROM report
+UNION ALL SELECT 'By Region', COUNT(DISTINCT region) FROM report
+"""
+
+COMMISSION_JSON_EXPORT_SQL = COMMISSION_REPORT_SQL
+
+COMMISSION_RECONCILIATION_SQL = f"""
+WITH {_SILVER}, {_GOLD}
+SELECT rep_id, name, region, tier, quota,
+       total_sales AS silver_sales, total_sales AS gold_sales,
+       total_commission AS silver_commission, total_commission AS gold_commission,
+       num_transactions AS silver_count, num_transactions AS gold_count, true AS matches
+FROM gold
+"""
+
+SILVER_PRUNED_SCAN_SQL = f"""
+WITH {_SILVER}
+SELECT txn_id, rep_id, amount FROM silver
+"""
+
+LAYER_OVERWRITE_ROUNDTRIP_SQL = CLOSED_SALES_SQL
+
+TXN_CSV_ROUNDTRIP_SQL = "SELECT * FROM sales_txns"
+
+PRODUCTS_PARQUET_ROUNDTRIP_SQL = "SELECT * FROM products"
+
+REPS_ROUNDTRIP_SQL = "SELECT rep_id, name, region, tier, quota FROM sales_reps"
+
+# ---- catalog and top reps ------------------------------------------------------------
+
+CATEGORY_SUMMARY_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, category ASC NULLS LAST) AS position,
+       category, COUNT(*) AS products, ROUND(AVG({_nn('margin_pct')}), 4) AS avg_margin
+FROM products
+GROUP BY category
+"""
+
+PRODUCTS_SUBSET_SQL = """
+SELECT product_id, name AS product_name, category, margin_pct
+FROM products ORDER BY product_id LIMIT 50
+"""
+
+TYPED_STAGING_SQL = f"""
+SELECT product_id, name AS product_name, category, {_nn('margin_pct')} AS margin_pct FROM products
+"""
+
+_TOP_ORDER = ("sales DESC NULLS LAST, rep_name ASC NULLS LAST, region ASC NULLS LAST, "
+              "tier ASC NULLS LAST, quota ASC NULLS LAST")
+
+_TOP_REPS = f"""joined AS (
+    SELECT t.txn_id, {_nn('t.amount')} AS amount, r.name AS rep_name, r.region, r.tier, r.quota
+    FROM silver t JOIN sales_reps r ON t.rep_id = r.rep_id),
+grouped AS (
+    SELECT rep_name, region, tier, quota, SUM(amount) AS sales, COUNT(txn_id) AS num_transactions
+    FROM joined GROUP BY rep_name, region, tier, quota),
+top AS (SELECT * FROM grouped ORDER BY {_TOP_ORDER} LIMIT 10),
+top_reps AS (
+    SELECT ROW_NUMBER() OVER (ORDER BY {_TOP_ORDER}) AS position, rep_name, region, tier, quota,
+           {_re('sales', 2)} AS total_sales, num_transactions,
+           ROUND(sales / NULLIF(quota, 0) * 100, 1) AS quota_attainment_pct
+    FROM top)"""
+
+TOP_REPS_SQL = f"""
+WITH {_SILVER}, {_TOP_REPS}
+SELECT * FROM top_reps
+"""
+
+TOP_REPS_STAGED_SQL = f"""
+WITH {_SILVER}, {_TOP_REPS}
+SELECT *, (SELECT COUNT(*) FROM silver) AS staged_silver_rows,
+       (SELECT COUNT(*) FROM sales_reps) AS staged_rep_rows
+FROM top_reps
+"""
+
+_FLAT_ORDER = "total_sales DESC NULLS LAST, rep_name ASC NULLS LAST, region ASC NULLS LAST"
+
+FLAT_RATE_TOP_REPS_SQL = f"""
+WITH {_SILVER},
+joined AS (
+    SELECT t.txn_id, {_nn('t.amount')} AS amount, r.name AS rep_name, r.region
+    FROM silver t JOIN sales_reps r ON t.rep_id = r.rep_id),
+grouped AS (
+    SELECT rep_name, region, SUM(amount) AS total_sales,
+           SUM(amount * CAST(0.06 AS DOUBLE)) AS estimated_commission,
+           COUNT(txn_id) AS num_transactions
+    FROM joined GROUP BY rep_name, region),
+top AS (SELECT * FROM grouped ORDER BY {_FLAT_ORDER} LIMIT 10)
+SELECT ROW_NUMBER() OVER (ORDER BY {_FLAT_ORDER}) AS position, * FROM top
+"""
+
+# ---- feed and rep dimension --------------------------------------------------------------
+
+_LATEST = """latest AS (
+    SELECT DISTINCT t.*, v.versions
+    FROM sales_txns t
+    JOIN (SELECT txn_id, COUNT(DISTINCT received_at) AS versions, MAX(received_at) AS last_at
+          FROM sales_txns WHERE txn_id IS NOT NULL GROUP BY txn_id) v
+      ON t.txn_id = v.txn_id AND t.received_at = v.last_at)"""
+
+TXN_LATEST_VERSION_SQL = f"""
+WITH {_LATEST}
+SELECT * FROM latest
+"""
+
+DUPLICATE_TXN_REPORT_SQL = """
+SELECT txn_id, COUNT(*) AS copies, COUNT(DISTINCT received_at) AS versions,
+       MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at,
+       COALESCE(list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS statuses
+FROM sales_txns WHERE txn_id IS NOT NULL
+GROUP BY txn_id HAVING COUNT(*) >= 2
+"""
+
+PENDING_SALES_BACKLOG_SQL = f"""
+WITH {_LATEST}
+SELECT rep_id, COUNT(*) AS open_deals, SUM(amount) AS open_amount, MIN(date) AS oldest_date
+FROM latest WHERE status = 'pending'
+GROUP BY rep_id
+"""
+
+_LAG = "(epoch_us(received_at) - (date - DATE '1970-01-01') * CAST(86400000000 AS BIGINT)) / 86400000000.0"
+
+LATE_TXN_QUARANTINE_SQL = f"""
+SELECT * FROM (
+    SELECT txn_id, date, received_at, source_file, {_LAG} AS lag_days,
+           CASE WHEN date IS NULL
+                  OR (date - DATE '1970-01-01') > floor(epoch_us(received_at) / 86400000000)
+                THEN 'invalid_date'
+                WHEN {_LAG} > 7 THEN 'late' END AS reason
+    FROM sales_txns) x
+WHERE reason IS NOT NULL
+"""
+
+UNMATCHED_KEYS_REPORT_SQL = """
+SELECT 'rep' AS key_kind, t.rep_id AS key_value, COUNT(*) AS txn_rows,
+       COUNT(*) FILTER (WHERE t.status = 'closed') AS closed_rows
+FROM sales_txns t
+WHERE NOT EXISTS (SELECT 1 FROM sales_reps r WHERE r.rep_id = t.rep_id)
+GROUP BY t.rep_id
+UNION ALL
+SELECT 'product', t.product_id, COUNT(*), COUNT(*) FILTER (WHERE t.status = 'closed')
+FROM sales_txns t
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = t.product_id)
+GROUP BY t.product_id
+"""
+
+REPS_WITHOUT_SALES_SQL = """
+SELECT rep_id, COUNT(*) AS versions FROM sales_reps r
+WHERE NOT EXISTS (SELECT 1 FROM sales_txns t WHERE t.status = 'closed' AND t.rep_id = r.rep_id)
+GROUP BY rep_id
+"""
+
+REP_DIMENSION_CLEAN_SQL = """
+WITH n AS (
+    SELECT DISTINCT trim(rep_id) AS rep_id,
+           regexp_replace(trim(name), ' {2,}', ' ', 'g') AS name,
+           upper(trim(region)) AS region,
+           CASE lower(trim(tier)) WHEN 'junior' THEN 'Junior' WHEN 'mid' THEN 'Mid'
+                WHEN 'senior' THEN 'Senior' ELSE trim(tier) END AS tier,
+           quota
+    FROM sales_reps)
+SELECT rep_id, name, region, tier, quota, COUNT(*) OVER (PARTITION BY rep_id) AS versions FROM n
+"""
+
+TIER_REGION_MIX_SQL = """
+SELECT region,
+       COUNT(DISTINCT rep_id) FILTER (WHERE tier = 'Junior') AS junior,
+       COUNT(DISTINCT rep_id) FILTER (WHERE tier = 'Mid') AS mid,
+       COUNT(DISTINCT rep_id) FILTER (WHERE tier = 'Senior') AS senior,
+       COUNT(DISTINCT rep_id) FILTER (WHERE tier IS NULL OR tier NOT IN ('Junior', 'Mid', 'Senior')) AS other,
+       COUNT(DISTINCT rep_id) AS total
+FROM sales_reps
+GROUP BY region
+"""

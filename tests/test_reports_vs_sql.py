@@ -28,6 +28,46 @@ CASES = {
 }
 
 
+CASES.update({
+    "quality_suite": (q.quality_suite, rs.QUALITY_SUITE_SQL),
+    "dq_not_null": (q.dq_not_null, rs.DQ_NOT_NULL_SQL),
+    "dq_between": (q.dq_between, rs.DQ_BETWEEN_SQL),
+    "dq_in_set": (q.dq_in_set, rs.DQ_IN_SET_SQL),
+    "dq_pair_greater": (q.dq_pair_greater, rs.DQ_PAIR_GREATER_SQL),
+    "dq_unique": (q.dq_unique, rs.DQ_UNIQUE_SQL),
+    "dq_stdev": (q.dq_stdev, rs.DQ_STDEV_SQL),
+    "dq_failing_rows": (q.dq_failing_rows, rs.DQ_FAILING_ROWS_SQL),
+    "raw_txn_quarantine": (q.raw_txn_quarantine, rs.RAW_TXN_QUARANTINE_SQL),
+    "bronze_ingest": (q.bronze_ingest, rs.BRONZE_INGEST_SQL),
+    "layer_refresh": (q.layer_refresh, rs.LAYER_REFRESH_SQL),
+    "row_count_audit": (q.row_count_audit, rs.ROW_COUNT_AUDIT_SQL),
+    "quality_gate": (q.quality_gate, rs.QUALITY_GATE_SQL),
+    "gated_refresh": (q.gated_refresh, rs.GATED_REFRESH_SQL),
+    "report_bundle": (q.report_bundle, rs.REPORT_BUNDLE_SQL),
+    "commission_json_export": (q.commission_json_export, rs.COMMISSION_JSON_EXPORT_SQL),
+    "commission_reconciliation": (q.commission_reconciliation, rs.COMMISSION_RECONCILIATION_SQL),
+    "silver_pruned_scan": (q.silver_pruned_scan, rs.SILVER_PRUNED_SCAN_SQL),
+    "layer_overwrite_roundtrip": (q.layer_overwrite_roundtrip, rs.LAYER_OVERWRITE_ROUNDTRIP_SQL),
+    "txn_csv_roundtrip": (q.txn_csv_roundtrip, rs.TXN_CSV_ROUNDTRIP_SQL),
+    "products_parquet_roundtrip": (q.products_parquet_roundtrip, rs.PRODUCTS_PARQUET_ROUNDTRIP_SQL),
+    "reps_jdbc_roundtrip": (q.reps_jdbc_roundtrip, rs.REPS_ROUNDTRIP_SQL),
+    "category_summary": (q.category_summary, rs.CATEGORY_SUMMARY_SQL),
+    "products_subset": (q.products_subset, rs.PRODUCTS_SUBSET_SQL),
+    "typed_staging": (q.typed_staging, rs.TYPED_STAGING_SQL),
+    "top_reps": (q.top_reps, rs.TOP_REPS_SQL),
+    "top_reps_staged": (q.top_reps_staged, rs.TOP_REPS_STAGED_SQL),
+    "flat_rate_top_reps": (q.flat_rate_top_reps, rs.FLAT_RATE_TOP_REPS_SQL),
+    "txn_latest_version": (q.txn_latest_version, rs.TXN_LATEST_VERSION_SQL),
+    "duplicate_txn_report": (q.duplicate_txn_report, rs.DUPLICATE_TXN_REPORT_SQL),
+    "pending_sales_backlog": (q.pending_sales_backlog, rs.PENDING_SALES_BACKLOG_SQL),
+    "late_txn_quarantine": (q.late_txn_quarantine, rs.LATE_TXN_QUARANTINE_SQL),
+    "unmatched_keys_report": (q.unmatched_keys_report, rs.UNMATCHED_KEYS_REPORT_SQL),
+    "reps_without_sales": (q.reps_without_sales, rs.REPS_WITHOUT_SALES_SQL),
+    "rep_dimension_clean": (q.rep_dimension_clean, rs.REP_DIMENSION_CLEAN_SQL),
+    "tier_region_mix": (q.tier_region_mix, rs.TIER_REGION_MIX_SQL),
+})
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, data_root, folder, name):
