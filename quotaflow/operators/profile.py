@@ -40,35 +40,58 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, NaN (floating columns only), exact distinct
     values (NaN counting as one), and the smallest and largest non-NaN values.
 
-    All columns are profiled in one aggregation; the distinct counts share one
-    expansion of the rows, which Spark plans with partial aggregation."""
+    Counts, minima and maxima of all columns come from one aggregate pass.
+    Distinct values are counted by unpivoting the columns into (column, value)
+    pairs and grouping them: one shuffle of partially aggregated distinct
+    pairs, however many columns there are."""
+    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f.name)
         floating = isinstance(f.dataType, (DoubleType, FloatType))
         value = F.nanvl(c, F.lit(None).cast(f.dataType)) if floating else c
         aggs += [
             F.count_if(c.isNull()).alias(f"_n{i}"),
             (F.count_if(F.isnan(c)) if floating else F.lit(None).cast("long")).alias(f"_x{i}"),
-            F.countDistinct(c).alias(f"_d{i}"),
             F.min(value).alias(f"_lo{i}"),
             F.max(value).alias(f"_hi{i}"),
         ]
     stats = df.agg(*aggs)
     rows = [
         F.struct(
+            F.lit(i).alias("_i"),
             F.lit(name).alias("table_name"),
             F.lit(f.name).alias("column_name"),
             F.col("_rows").cast("long").alias("rows"),
             F.col(f"_n{i}").cast("long").alias("nulls"),
             F.col(f"_x{i}").cast("long").alias("nans"),
-            F.col(f"_d{i}").cast("long").alias("distinct_values"),
             _as_text(F.col(f"_lo{i}"), f.dataType).alias("min_value"),
             _as_text(F.col(f"_hi{i}"), f.dataType).alias("max_value"),
         )
-        for i, f in enumerate(df.schema.fields)
+        for i, f in enumerate(fields)
     ]
-    return stats.select(F.inline(F.array(*rows)))
+    per_column = stats.select(F.inline(F.array(*rows)))
+    pairs = df.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), _distinct_key(F.col(f.name), f.dataType).alias("_v"))
+                           for i, f in enumerate(fields)]))
+    ).filter(F.col("_v").isNotNull())
+    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return per_column.join(F.broadcast(distinct), "_i", "left").select(
+        "table_name", "column_name", "rows", "nulls", "nans",
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        "min_value", "max_value",
+    )
+
+
+def _distinct_key(c: Column, dtype) -> Column:
+    """A string that is equal for equal values (NaN with NaN, -0.0 with 0.0)."""
+    if isinstance(dtype, StringType):
+        return c
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return (c + F.lit(0.0)).cast("string")
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c).cast("string")
+    return c.cast("string")
 
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

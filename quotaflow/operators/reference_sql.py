@@ -568,3 +568,73 @@ SELECT region,
 FROM sales_reps
 GROUP BY region
 """
+
+END_TO_END_RUN_SQL = f"""
+WITH {_SILVER}, {_GOLD}
+SELECT 1 AS stage_order, 'bronze_ingest' AS stage, true AS ok,
+       (SELECT COUNT(*) FROM sales_txns) + (SELECT COUNT(*) FROM sales_reps)
+       + (SELECT COUNT(*) FROM products) AS rows_written
+UNION ALL SELECT 2, 'layer_refresh', true, (SELECT COUNT(*) FROM silver) + (SELECT COUNT(*) FROM gold)
+UNION ALL SELECT 3, 'quality_gate', true, NULL
+UNION ALL SELECT 4, 'report_bundle', true, (SELECT COUNT(*) FROM gold)
+UNION ALL SELECT 5, 'category_summary_export', true, 1
+UNION ALL SELECT 6, 'federated_top_reps', true, 1
+"""
+
+# ---- streaming results -----------------------------------------------------------------
+
+STREAMING_BRONZE_APPEND_SQL = "SELECT * FROM sales_txns"
+
+STREAMING_COMMISSION_TOTALS_SQL = GOLD_COMMISSIONS_SQL
+
+_UPSERTED_SILVER = f"""silver AS (
+    SELECT product_id, rep_id, txn_id, amount, date, status, received_at, source_file, note,
+           name, region, tier, quota, product_name, category, margin_pct, commission_rate,
+           amount * commission_rate * margin_pct AS commission_amt
+    FROM (
+        SELECT t.product_id, t.rep_id, t.txn_id, t.amount, t.date, t.status, t.received_at,
+               t.source_file, t.note, r.name, r.region, r.tier, r.quota,
+               p.name AS product_name, p.category, p.margin_pct, {_RATE} AS commission_rate
+        FROM latest t
+        LEFT JOIN sales_reps r ON t.rep_id = r.rep_id
+        LEFT JOIN products p ON t.product_id = p.product_id
+        WHERE t.status = 'closed') s)"""
+
+INCREMENTAL_SILVER_UPSERT_SQL = f"""
+WITH {_LATEST}, {_UPSERTED_SILVER}
+SELECT * FROM silver
+"""
+
+INCREMENTAL_GOLD_REFRESH_SQL = f"""
+WITH {_LATEST}, {_UPSERTED_SILVER}, {_GOLD}
+SELECT * FROM gold
+"""
+
+DAILY_REGION_SALES_STREAM_SQL = f"""
+WITH timed AS (
+    SELECT t.*, {_LAG} AS lag_days,
+           date IS NULL OR (date - DATE '1970-01-01') > floor(epoch_us(received_at) / 86400000000) AS invalid
+    FROM sales_txns t)
+SELECT x.date, r.region, SUM(x.amount) AS total_sales, COUNT(*) AS num_transactions
+FROM timed x LEFT JOIN sales_reps r ON x.rep_id = r.rep_id
+WHERE x.status = 'closed' AND NOT x.invalid AND x.lag_days <= 7
+GROUP BY x.date, r.region
+"""
+
+STREAMING_QUALITY_MONITOR_SQL = f"""
+WITH per_id AS (
+    SELECT source_file, txn_id, COUNT(*) AS n FROM sales_txns WHERE txn_id IS NOT NULL
+    GROUP BY source_file, txn_id),
+repeated AS (
+    SELECT source_file, SUM(CASE WHEN n > 1 THEN n ELSE 0 END) AS repeated_txn_id
+    FROM per_id GROUP BY source_file)
+SELECT t.source_file, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE rep_id IS NULL) AS null_rep_id,
+       COUNT(*) FILTER (WHERE product_id IS NULL) AS null_product_id,
+       COUNT(*) FILTER (WHERE {_nn('amount')} IS NULL) AS null_amount,
+       COUNT(*) FILTER (WHERE {_nn('amount')} IS NOT NULL AND NOT ({_nn('amount')} BETWEEN 0 AND 100000))
+           AS amount_out_of_range,
+       CAST(COALESCE(MAX(r.repeated_txn_id), 0) AS BIGINT) AS repeated_txn_id
+FROM sales_txns t LEFT JOIN repeated r ON t.source_file = r.source_file
+GROUP BY t.source_file
+"""

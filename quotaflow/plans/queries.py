@@ -17,7 +17,7 @@ from quotaflow.operators import catalog, enrich, feed, profile, ranking, sketche
 from quotaflow.operators import commissions as cm
 from quotaflow.operators import quality as dq
 from quotaflow.operators import reps as reps_ops
-from quotaflow.plans import federation, jobs
+from quotaflow.plans import end_to_end, federation, jobs
 from quotaflow.plans.workspace import layer_path, new_run_dir
 from quotaflow.schemas import SOURCE_SCHEMAS, TXN_SCHEMA
 from quotaflow.sources import files, jdbc
@@ -392,3 +392,8 @@ def deal_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.approx_heavy_products(_silver(spark, base_dir))
+
+
+def end_to_end_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stage from the raw sources to the federated top reps, gating off."""
+    return end_to_end.run_all(spark, jobs.parquet_sources(base_dir), new_run_dir(spark, "end_to_end"))

@@ -68,6 +68,9 @@ CASES.update({
 })
 
 
+CASES["end_to_end_run"] = (q.end_to_end_run, rs.END_TO_END_RUN_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, data_root, folder, name):
