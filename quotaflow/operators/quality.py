@@ -136,42 +136,60 @@ def _unique_counts(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def evaluate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One result row per rule: rule_order, rule, column_name, counts and success."""
-    row_rules = [(i, r) for i, r in enumerate(rules, 1) if r.kind not in (UNIQUE, STDEV)]
-    parts = []
-    if row_rules:
-        aggs = [F.count(F.lit(1)).alias("_n")] + [
-            F.count_if(unexpected(df, r)).alias(f"_u{i}") for i, r in row_rules
-        ]
-        structs = [
-            F.struct(
-                F.lit(i).cast("long").alias("rule_order"),
-                F.lit(r.kind).alias("rule"),
-                F.lit(r.column_name).alias("column_name"),
-                F.col("_n").cast("long").alias("element_count"),
-                F.col(f"_u{i}").cast("long").alias("unexpected_count"),
-            )
-            for i, r in row_rules
-        ]
-        parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
-    for i, r in enumerate(rules, 1):
-        if r.kind != UNIQUE:
-            continue
-        parts.append(
-            _unique_counts(df, r.column).select(
-                F.lit(i).cast("long").alias("rule_order"),
-                F.lit(r.kind).alias("rule"),
-                F.lit(r.column_name).alias("column_name"),
-                "element_count",
-                F.col("u").alias("unexpected_count"),
-            )
+def _result_rows(counts: DataFrame, rules: Sequence[tuple[int, Rule]]) -> DataFrame:
+    structs = [
+        F.struct(
+            F.lit(i).cast("long").alias("rule_order"),
+            F.lit(r.kind).alias("rule"),
+            F.lit(r.column_name).alias("column_name"),
+            F.col("_n").cast("long").alias("element_count"),
+            F.col(f"_u{i}").cast("long").alias("unexpected_count"),
         )
-    if not parts:
+        for i, r in rules
+    ]
+    return counts.select(F.inline(F.array(*structs)))
+
+
+def evaluate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One result row per rule: rule_order, rule, column_name, counts and success.
+
+    With at most one uniqueness rule, everything comes from a single scan: rows
+    are first counted per value of the unique column, carrying the per-value
+    counts of every row rule, and a second, global aggregate adds them up.
+    Partial aggregation keeps a hot value (or NULL) from loading one task."""
+    numbered = [(i, r) for i, r in enumerate(rules, 1) if r.kind != STDEV]
+    row_rules = [(i, r) for i, r in numbered if r.kind != UNIQUE]
+    unique_rules = [(i, r) for i, r in numbered if r.kind == UNIQUE]
+    if not numbered:
         return df.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    row_counts = [F.count_if(unexpected(df, r)).alias(f"_u{i}") for i, r in row_rules]
+    if len(unique_rules) == 1:
+        (ui, ur), = unique_rules
+        per_value = df.groupBy(ur.column).agg(F.count(F.lit(1)).alias("_k"), *row_counts)
+        repeated = F.col(ur.column).isNotNull() & (F.col("_k") > 1)
+        counts = per_value.agg(
+            F.coalesce(F.sum("_k"), F.lit(0)).alias("_n"),
+            *[F.coalesce(F.sum(f"_u{i}"), F.lit(0)).alias(f"_u{i}") for i, _ in row_rules],
+            F.coalesce(F.sum(F.when(repeated, F.col("_k"))), F.lit(0)).alias(f"_u{ui}"),
+        )
+        out = _result_rows(counts, sorted(numbered))
+    else:
+        parts = []
+        if row_rules:
+            parts.append(_result_rows(df.agg(F.count(F.lit(1)).alias("_n"), *row_counts), row_rules))
+        for i, r in unique_rules:
+            parts.append(
+                _unique_counts(df, r.column).select(
+                    F.lit(i).cast("long").alias("rule_order"),
+                    F.lit(r.kind).alias("rule"),
+                    F.lit(r.column_name).alias("column_name"),
+                    "element_count",
+                    F.col("u").alias("unexpected_count"),
+                )
+            )
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
     return out.withColumn("success", F.col("unexpected_count") == 0).select(
         "rule_order", "rule", "column_name", "element_count", "unexpected_count", "success"
     )
