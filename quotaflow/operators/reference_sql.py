@@ -638,3 +638,12 @@ SELECT t.source_file, COUNT(*) AS rows,
 FROM sales_txns t LEFT JOIN repeated r ON t.source_file = r.source_file
 GROUP BY t.source_file
 """
+
+REP_CATEGORY_MIX_SQL = f"""
+WITH {_SILVER},
+by_cat AS (SELECT rep_id, category, {_TOTALS} FROM silver GROUP BY rep_id, category),
+by_rep AS (SELECT rep_id, SUM({_nn('amount')}) AS rep_sales FROM silver GROUP BY rep_id)
+SELECT c.rep_id, c.category, c.total_sales, c.total_commission, c.num_transactions,
+       {_nn('c.total_sales')} / NULLIF(r.rep_sales, 0) AS sales_share
+FROM by_cat c LEFT JOIN by_rep r ON c.rep_id IS NOT DISTINCT FROM r.rep_id
+"""

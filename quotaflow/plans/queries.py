@@ -397,3 +397,7 @@ def approx_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def end_to_end_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stage from the raw sources to the federated top reps, gating off."""
     return end_to_end.run_all(spark, jobs.parquet_sources(base_dir), new_run_dir(spark, "end_to_end"))
+
+
+def rep_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cm.rep_category_mix(_silver(spark, base_dir))

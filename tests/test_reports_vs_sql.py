@@ -69,6 +69,7 @@ CASES.update({
 
 
 CASES["end_to_end_run"] = (q.end_to_end_run, rs.END_TO_END_RUN_SQL)
+CASES["rep_category_mix"] = (q.rep_category_mix, rs.REP_CATEGORY_MIX_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
