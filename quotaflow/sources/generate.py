@@ -1,0 +1,145 @@
+"""Distributed generation of the three sources with the original distributions.
+
+Rows come from ``spark.range``; every random draw is a hash of (seed, column,
+row id), so the output does not depend on partitioning or executor count and
+any slice of it can be regenerated alone.  Defaults follow the original
+generator: 20 reps, 50 products, 730 days from 2023-01-01 with 8 to 25 sales
+a day, amounts from 500 to 15,000 and 85% of sales closed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quotaflow.schemas import PRODUCTS_SCHEMA, REPS_SCHEMA
+from quotaflow.sources.files import write_csv, write_parquet
+from quotaflow.sources.jdbc import write_jdbc_table
+from quotaflow.sources.tables import conform
+
+SEED = 42
+# Rep regions (equally likely), tiers with their weights, product categories (equally likely).
+REGIONS = ["NORTE", "SUR", "CENTRO", "OCCIDENTE"]
+TIERS = [("Junior", 0.4), ("Mid", 0.4), ("Senior", 0.2)]
+CATEGORIES = ["Software", "Hardware", "Services"]
+START_DATE = dt.date(2023, 1, 1)
+CLOSED_SHARE = 0.85
+
+
+def uniform(seed: int, column: str, row_id: Column) -> Column:
+    """A draw in [0, 1) from the first 32 bits of md5(seed:column:row id)."""
+    key = F.concat_ws(":", F.lit(str(seed)), F.lit(column), row_id.cast("string"))
+    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
+
+
+def uniform_int(seed: int, column: str, row_id: Column, lo: int, hi: int) -> Column:
+    """An integer in [lo, hi)."""
+    return (F.lit(lo) + F.floor(uniform(seed, column, row_id) * F.lit(hi - lo))).cast("long")
+
+
+def choice(seed: int, column: str, row_id: Column, values: list[str]) -> Column:
+    idx = uniform_int(seed, column, row_id, 0, len(values))
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (idx + 1).cast("int"))
+
+
+def weighted_choice(seed: int, column: str, row_id: Column, weighted: list[tuple[str, float]]) -> Column:
+    u = uniform(seed, column, row_id)
+    expr, edge = None, 0.0
+    for value, weight in weighted[:-1]:
+        edge += weight
+        expr = F.when(u < edge, F.lit(value)) if expr is None else expr.when(u < edge, F.lit(value))
+    return expr.otherwise(F.lit(weighted[-1][0])) if expr is not None else F.lit(weighted[-1][0])
+
+
+def padded_id(prefix: str, n: Column, width: int) -> Column:
+    """``prefix`` and ``n`` zero-padded to ``width`` digits (longer numbers keep all digits)."""
+    return F.format_string(f"{prefix}%0{width}d", n)
+
+
+def generate_reps(spark: SparkSession, count: int = 20, seed: int = SEED, width: int = 3) -> DataFrame:
+    ids = spark.range(1, count + 1).withColumnRenamed("id", "n")
+    n = F.col("n")
+    return conform(
+        ids.select(
+            padded_id("REP", n, width).alias("rep_id"),
+            F.concat(F.lit("Rep "), n.cast("string")).alias("name"),
+            choice(seed, "region", n, REGIONS).alias("region"),
+            weighted_choice(seed, "tier", n, TIERS).alias("tier"),
+            uniform_int(seed, "quota", n, 50_000, 200_000).alias("quota"),
+        ),
+        REPS_SCHEMA,
+    )
+
+
+def generate_products(spark: SparkSession, count: int = 50, seed: int = SEED, width: int = 3) -> DataFrame:
+    ids = spark.range(1, count + 1).withColumnRenamed("id", "n")
+    n = F.col("n")
+    margin = F.round(F.lit(0.10) + uniform(seed, "margin", n) * F.lit(0.35), 3)
+    return conform(
+        ids.select(
+            padded_id("PROD", n, width).alias("product_id"),
+            F.concat(F.lit("Product "), n.cast("string")).alias("name"),
+            choice(seed, "category", n, CATEGORIES).alias("category"),
+            margin.alias("margin_pct"),
+        ),
+        PRODUCTS_SCHEMA,
+    )
+
+
+def generate_transactions(
+    spark: SparkSession,
+    reps: int = 20,
+    products: int = 50,
+    days: int = 730,
+    start_date: dt.date = START_DATE,
+    per_day: tuple[int, int] = (8, 25),
+    seed: int = SEED,
+    width: int = 6,
+    id_width: int = 3,
+) -> DataFrame:
+    """Sales of ``days`` days; each day holds ``per_day`` (inclusive) sales with sequential ids.
+
+    Ids come from a running sum over the per-day counts, a table of ``days`` rows,
+    so the sales themselves are generated in parallel with ``explode``."""
+    d = F.col("day")
+    per = spark.range(days).withColumnRenamed("id", "day").withColumn(
+        "n", uniform_int(seed, "per_day", d, per_day[0], per_day[1] + 1)
+    )
+    first = F.coalesce(F.sum("n").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sales = per.withColumn("first", first).select(
+        "day", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("seq")
+    )
+    s = F.col("seq")
+    amount = F.round(F.lit(500.0) + uniform(seed, "amount", s) * F.lit(14_500.0), 2)
+    status = F.when(uniform(seed, "status", s) < F.lit(CLOSED_SHARE), F.lit("closed")).otherwise(F.lit("pending"))
+    return sales.select(
+        padded_id("TXN", s, width).alias("txn_id"),
+        padded_id("REP", uniform_int(seed, "rep", s, 1, reps + 1), id_width).alias("rep_id"),
+        padded_id("PROD", uniform_int(seed, "product", s, 1, products + 1), id_width).alias("product_id"),
+        amount.alias("amount"),
+        F.date_add(F.lit(start_date), d.cast("int")).alias("date"),
+        status.alias("status"),
+    )
+
+
+def write_generated_sources(
+    spark: SparkSession,
+    transactions_csv: str,
+    products_parquet: str,
+    reps_url: str,
+    reps_table: str = "sales_reps",
+    reps: int = 20,
+    products: int = 50,
+    days: int = 730,
+) -> dict[str, int]:
+    """Generate all three sources into their formats: CSV sales (the six original
+    columns), Parquet catalog, and a rep table replaced in a relational database."""
+    rep_df = generate_reps(spark, reps)
+    prod_df = generate_products(spark, products)
+    txn_df = generate_transactions(spark, reps, products, days)
+    write_jdbc_table(rep_df, reps_url, reps_table)
+    write_csv(txn_df, transactions_csv)
+    write_parquet(prod_df, products_parquet)
+    return {"sales_reps": reps, "products": products, "transactions": txn_df.count()}

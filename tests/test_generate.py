@@ -1,0 +1,42 @@
+"""Generated sources: sizes, value ranges, id formats and independence from partitioning."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from quotaflow.sources import generate as gen
+
+
+def test_reps_and_products_follow_the_original_ranges(spark):
+    reps = gen.generate_reps(spark, 20).collect()
+    assert [r.rep_id for r in reps] == [f"REP{i:03d}" for i in range(1, 21)]
+    assert all(50_000 <= r.quota < 200_000 for r in reps)
+    assert {r.region for r in reps} <= set(gen.REGIONS)
+    assert {r.tier for r in reps} <= {"Junior", "Mid", "Senior"}
+    products = gen.generate_products(spark, 50).collect()
+    assert products[-1].product_id == "PROD050" and products[-1].name == "Product 50"
+    assert all(0.10 <= p.margin_pct <= 0.45 and round(p.margin_pct, 3) == p.margin_pct for p in products)
+    assert gen.padded_id("REP", F.lit(1234), 3) is not None
+    wide = spark.range(1).select(gen.padded_id("REP", F.lit(1234), 3).alias("x")).first().x
+    assert wide == "REP1234"
+
+
+def test_transactions_cover_every_day_with_sequential_ids(spark):
+    txns = gen.generate_transactions(spark, days=30)
+    per_day = {r.date: r.n for r in txns.groupBy("date").agg(F.count("*").alias("n")).collect()}
+    assert len(per_day) == 30 and all(8 <= n <= 25 for n in per_day.values())
+    assert min(per_day) == dt.date(2023, 1, 1)
+    ids = sorted(r.txn_id for r in txns.select("txn_id").collect())
+    assert ids == [f"TXN{i:06d}" for i in range(len(ids))]
+    stats = txns.agg(F.min("amount"), F.max("amount"), F.avg((F.col("status") == "closed").cast("int"))).first()
+    assert 500 <= stats[0] and stats[1] <= 15_000 and 0.75 < stats[2] < 0.95
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    a = gen.generate_transactions(spark, days=40)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = gen.generate_transactions(spark, days=40).repartition(5)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
