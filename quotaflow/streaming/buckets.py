@@ -29,7 +29,24 @@ DEFAULT_BUCKETS = 64
 
 
 def bucket_of(keys: Sequence[str], n: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
+    """Hash bucket of ``keys`` in [0, n)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("long")
+
+
+IDS_PER_BUCKET = 1_000_000
+
+
+def id_range_bucket(key: str, ids_per_bucket: int = IDS_PER_BUCKET, fallback: int = DEFAULT_BUCKETS) -> Column:
+    """Range bucket of an id made of a prefix and an increasing number.
+
+    Sale ids grow with time, so new sales fall into the newest few buckets and a
+    batch rewrites only those plus the buckets of the corrections it carries.
+    Ids without a trailing number fall back to negative hash buckets."""
+    c = F.col(key)
+    digits = F.regexp_extract(c, r"([0-9]{1,18})$", 1)
+    ranged = F.floor(digits.cast("long") / F.lit(ids_per_bucket)).cast("long")
+    hashed = F.lit(-1) - F.pmod(F.xxhash64(c), F.lit(fallback))
+    return F.when(digits != F.lit(""), ranged).otherwise(hashed).cast("long")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -66,7 +83,7 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, buckets: list[int], pa
     added for each bucket so that an emptied bucket is replaced too."""
     checkpoint_root(spark)
     live = rows.withColumn(LIVE, F.lit(True))
-    marks = spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
+    marks = spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET} long")
     for f in live.schema.fields:
         if f.name not in (BUCKET, LIVE):
             marks = marks.withColumn(f.name, F.lit(None).cast(f.dataType))

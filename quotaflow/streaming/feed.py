@@ -121,7 +121,7 @@ def silver_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arriving = _latest(batch).withColumn(bk.BUCKET, bk.bucket_of(["txn_id"], n_buckets))
+        arriving = _latest(batch).withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
         arriving = arriving.checkpoint(eager=True)
         touched = bk.touched_buckets(arriving)
         if not touched:
@@ -130,10 +130,10 @@ def silver_upsert(
         candidates = arriving
         if old is not None:
             candidates = old.select(*TXN_COLUMNS, bk.BUCKET).distinct().unionByName(arriving)
-        current = _latest(candidates).withColumn(bk.BUCKET, bk.bucket_of(["txn_id"], n_buckets))
+        current = _latest(candidates).withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
         enriched = enrich_sales(current, reps, products, ingested_at=F.current_timestamp(),
                                 broadcast_row_limit=None)
-        enriched = enriched.withColumn(bk.BUCKET, bk.bucket_of(["txn_id"], n_buckets))
+        enriched = enriched.withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
         if gold_path is not None:
             ids = arriving.select("txn_id")
             before = old.join(ids, "txn_id", "left_semi").select(*GOLD_KEYS) if old is not None else None
@@ -203,7 +203,7 @@ def daily_region_sales(
         spark = batch.sparkSession
         updates = batch.select(
             F.to_date(F.col("day")).alias("date"), "region", "total_sales", "num_transactions"
-        ).withColumn(bk.BUCKET, F.unix_date("date"))
+        ).withColumn(bk.BUCKET, F.unix_date("date").cast("long"))
         touched = bk.touched_buckets(updates)
         old = bk.existing_rows(spark, out_path, touched)
         content = updates
@@ -242,25 +242,18 @@ def file_quality_counts(rows: DataFrame, lo: float = 0.0, hi: float = 100000.0)
     )
 
 
-def quality_monitor(stream: DataFrame, out_path: str, checkpoint: str, n_buckets: int = bk.DEFAULT_BUCKETS) -> None:
+def quality_monitor(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Publish each landing file's rule counts once the file has been read.
 
-    A file lies whole inside one batch, so its counts are final when its
-    batch ends; they are written keyed by file, so a replay rewrites them."""
+    A file lies whole inside one batch, so its counts are final when its batch
+    ends.  Each batch writes its own partition, keyed by the batch id; a replay
+    of the batch after a restart reads the same files and rewrites the same
+    partition, so no file is counted twice and no earlier output is read."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = file_quality_counts(batch).withColumn(bk.BUCKET, bk.bucket_of(["source_file"], n_buckets))
-        counts = counts.checkpoint(eager=True)
-        touched = bk.touched_buckets(counts)
-        if not touched:
-            return
-        old = bk.existing_rows(spark, out_path, touched)
-        content = counts
-        if old is not None:
-            kept = old.drop(bk.LIVE).join(counts.select("source_file"), "source_file", "left_anti")
-            content = kept.select(*counts.columns).unionByName(counts)
-        bk.replace_buckets(spark, content, touched, out_path)
+        counts = file_quality_counts(batch).withColumn(bk.BUCKET, F.lit(int(batch_id)).cast("long"))
+        bk.replace_buckets(spark, counts, [int(batch_id)], out_path)
 
     _run(stream.writeStream.foreachBatch(publish), checkpoint)
 
