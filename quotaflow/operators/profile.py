@@ -31,8 +31,9 @@ def _as_text(c: Column, dtype) -> Column:
     if isinstance(dtype, TimestampType):
         return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if isinstance(dtype, (DoubleType, FloatType, DecimalType)):
-        text = c.cast("decimal(38,9)").cast("string")
-        return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+        text = c.try_cast("decimal(38,9)").cast("string")
+        plain = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+        return F.coalesce(plain, c.cast("string"))
     return c.cast("string")
 
 
