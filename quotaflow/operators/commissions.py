@@ -332,10 +332,13 @@ def gold_columns(df: DataFrame, cols: Sequence[str] = GOLD_COLUMNS) -> DataFrame
 def rep_category_mix(silver: DataFrame) -> DataFrame:
     """Per rep_id and product category: sales, commission, count and share of the rep's sales.
 
-    Rep totals are a second grouped aggregate joined back on rep_id, so no window
-    gathers a hot rep's rows; NULL rep_id and NULL category are groups."""
-    by_cat = silver.groupBy("rep_id", "category").agg(*sales_totals())
-    by_rep = silver.groupBy("rep_id").agg(F.sum(nan_to_null("amount")).alias("_rep_sales"))
+    Rep totals are rolled up from the per-category rows (one scan of Silver) and
+    joined back on rep_id, so no window gathers a hot rep's rows; NULL rep_id and
+    NULL category are groups."""
+    by_cat = silver.groupBy("rep_id", "category").agg(
+        *sales_totals(), F.sum(nan_to_null("amount")).alias("_clean_sales")
+    )
+    by_rep = by_cat.groupBy("rep_id").agg(F.sum("_clean_sales").alias("_rep_sales"))
     joined = by_cat.join(by_rep, by_cat["rep_id"].eqNullSafe(by_rep["rep_id"]), "left").drop(by_rep["rep_id"])
     return joined.select(
         "rep_id", "category", "total_sales", "total_commission", "num_transactions",

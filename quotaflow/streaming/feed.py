@@ -65,7 +65,7 @@ def commission_totals(
     totals live in the stream's state store, and each batch replaces the groups
     it updated in a bucketed Gold table."""
     enriched = enrich_sales(stream.filter(F.col("status") == F.lit(CLOSED)), reps, products,
-                            ingested_at=F.current_timestamp(), broadcast_row_limit=None)
+                            ingested_at=F.current_timestamp())
     totals = enriched.groupBy(*GOLD_KEYS).agg(*cm.sales_totals(), F.avg("margin_pct").alias("avg_margin"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -131,8 +131,7 @@ def silver_upsert(
         if old is not None:
             candidates = old.select(*TXN_COLUMNS, bk.BUCKET).distinct().unionByName(arriving)
         current = _latest(candidates).withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
-        enriched = enrich_sales(current, reps, products, ingested_at=F.current_timestamp(),
-                                broadcast_row_limit=None)
+        enriched = enrich_sales(current, reps, products, ingested_at=F.current_timestamp())
         enriched = enriched.withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
         if gold_path is not None:
             ids = arriving.select("txn_id")
