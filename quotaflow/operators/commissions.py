@@ -250,17 +250,19 @@ def rep_rank_in_region(gold: DataFrame) -> DataFrame:
     """Rank of each Gold row inside its region by sales, with its share of the region.
 
     Ranks come from a range-partitioned scan, so one large region does not sort
-    in one task; region totals are a plain grouped aggregate."""
-    present = gold.filter(F.col("region").isNotNull())
-    valid = present.filter(~is_missing("total_sales"))
-    missing = present.filter(is_missing("total_sales"))
-    totals = valid.groupBy("region").agg(F.sum("total_sales").alias("_region_sales"))
-    ranked = grouped_rank(valid, ["region"], [F.col("total_sales").desc()], "rank")
-    ranked = ranked.join(totals, "region").withColumn("share", safe_ratio("total_sales", "_region_sales"))
-    cols = [*GOLD_KEYS, "total_sales", "rank", "share"]
-    unranked = missing.select(*GOLD_KEYS, "total_sales", F.lit(None).cast("long").alias("rank"),
-                              F.lit(None).cast("double").alias("share"))
-    return ranked.select(*cols).unionByName(unranked)
+    in one task.  Rows with NULL or NaN sales sort last, so they precede no other
+    row, and then take a NULL rank and share.  Region totals are aggregated
+    from the ranked rows, so Gold is computed once."""
+    present = gold.filter(F.col("region").isNotNull()).select(*GOLD_KEYS, "total_sales")
+    ranked = grouped_rank(present, ["region"], [nan_to_null("total_sales").desc_nulls_last()], "_rank")
+    valid = ~is_missing("total_sales")
+    totals = ranked.filter(valid).groupBy("region").agg(F.sum("total_sales").alias("_region_sales"))
+    return ranked.join(totals, "region", "left").select(
+        *GOLD_KEYS,
+        "total_sales",
+        F.when(valid, F.col("_rank")).cast("long").alias("rank"),
+        F.when(valid, safe_ratio("total_sales", "_region_sales")).alias("share"),
+    )
 
 
 def rep_running_commission(silver: DataFrame) -> DataFrame:
