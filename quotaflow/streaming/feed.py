@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.numeric import nan_to_null, safe_ratio
 from quotaflow.operators import commissions as cm
-from quotaflow.operators.enrich import CLOSED, enrich_sales
+from quotaflow.operators.enrich import CLOSED, enrich_sales, join_dimension
 from quotaflow.operators.feed import lateness_reason
 from quotaflow.schemas import GOLD_COLUMNS, GOLD_KEYS, REP_ATTRIBUTES, TXN_COLUMNS, TXN_SCHEMA
 from quotaflow.sources.files import CSV_READ_OPTIONS
@@ -189,20 +189,20 @@ def daily_region_sales(
     each batch replaces the days it updated in a table partitioned by date."""
     on_time = stream.filter(F.col("status") == F.lit(CLOSED)).filter(lateness_reason(late_after_days).isNull())
     rep_rows = reps.select("rep_id", "region")
-    joined = on_time.join(rep_rows, "rep_id", "left")
+    joined = join_dimension(on_time, rep_rows, "rep_id", "left")
     day = F.timestamp_seconds(F.unix_date("date").cast("long") * F.lit(86400))
     totals = (
         joined.withColumn("day", day)
         .withWatermark("day", WATERMARK)
-        .groupBy("day", "region")
+        .groupBy("day", "date", "region")
         .agg(F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("num_transactions"))
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.select(
-            F.to_date(F.col("day")).alias("date"), "region", "total_sales", "num_transactions"
-        ).withColumn(bk.BUCKET, F.unix_date("date").cast("long"))
+        updates = batch.select("date", "region", "total_sales", "num_transactions").withColumn(
+            bk.BUCKET, F.unix_date("date").cast("long")
+        )
         touched = bk.touched_buckets(updates)
         old = bk.existing_rows(spark, out_path, touched)
         content = updates
