@@ -15,14 +15,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quotaflow.operators import commissions as cm
 from quotaflow.operators import quality as dq
 from quotaflow.operators.enrich import build_silver
+from quotaflow.operators.profile import require_schemas, schema_check
 from quotaflow.plans.workspace import layer_path
 from quotaflow.schemas import PRODUCTS_SCHEMA, REPS_SCHEMA, TXN_SCHEMA
-from quotaflow.sources.files import read_csv
+from quotaflow.sources.files import CSV_READ_OPTIONS, read_csv
 from quotaflow.sources.layers import layer_exists, read_layer, write_layer, write_layer_counted
 from quotaflow.sources.sqlite import read_sqlite_table
 from quotaflow.sources.tables import conform
@@ -58,6 +59,21 @@ class SourceSpec:
             return True
         return layer_exists(spark, self.path, self.fmt)
 
+    def stored_schema(self, spark: SparkSession) -> StructType:
+        """The source's own schema, before conforming it to the declared one.
+
+        CSV carries only column names, so its columns take the declared types
+        by name and unknown names are read as strings."""
+        if self.fmt == "csv":
+            header = spark.read.options(**CSV_READ_OPTIONS).csv(self.path).columns
+            declared = {f.name: f.dataType for f in self.schema.fields}
+            return StructType([StructField(c, declared.get(c, StringType())) for c in header])
+        if self.fmt == "sqlite":
+            return read_sqlite_table(spark, self.path, self.options.get("table", self.table_name), self.schema).schema
+        if self.fmt == "jdbc":
+            return spark.read.format("jdbc").options(**self.options).load().schema
+        return spark.read.format(self.fmt).options(**self.options).load(self.path).schema
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.fmt == "csv":
             return read_csv(spark, self.path, self.schema)
@@ -86,14 +102,26 @@ def _counts(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
-def bronze_ingest(spark: SparkSession, sources: Sequence[SourceSpec], root: str) -> DataFrame:
+def source_schema_check(spark: SparkSession, sources: Sequence[SourceSpec]) -> DataFrame:
+    """Each source's stored columns against its declared schema (see :func:`schema_check`)."""
+    declared = {s.table_name: s.schema for s in sources}
+    actual = {s.table_name: s.stored_schema(spark) for s in sources}
+    return schema_check(spark, declared, actual)
+
+
+def bronze_ingest(
+    spark: SparkSession, sources: Sequence[SourceSpec], root: str, check_schemas: bool = True
+) -> DataFrame:
     """Land every source unchanged as ``bronze/<table_name>``, replacing earlier copies.
 
     All sources are checked first; if any is missing, nothing is written and the
-    error names every missing one."""
+    error names every missing one.  With ``check_schemas`` a missing, extra or
+    mistyped column also stops the ingest before any write."""
     missing = [f"{s.table_name} ({s.path})" for s in sources if not s.exists(spark)]
     if missing:
         raise MissingInputError("sources", missing)
+    if check_schemas:
+        require_schemas(source_schema_check(spark, sources))
     rows = []
     for s in sources:
         n = write_layer_counted(s.read(spark), layer_path(root, "bronze", s.table_name))

@@ -377,7 +377,7 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Declared against stored schemas; an ingest stops when a row is not ok."""
+    """Declared against stored schemas; Bronze ingest stops when a row is not ok."""
     actual = {name: read_table(spark, base_dir, name).schema for name in SOURCE_SCHEMAS}
     return profile.schema_check(spark, SOURCE_SCHEMAS, actual)
 

@@ -68,3 +68,18 @@ def test_run_all_stops_at_a_failing_gate_when_gating(spark, small_dir):
     assert not layer_exists(spark, layer_path(root, "gold", "commissions"))
     missing = end_to_end.run_all(spark, [jobs.SourceSpec("transactions", "parquet", "/nonexistent", None)], _root())
     assert [(r.stage, r.ok) for r in missing.collect()] == [("bronze_ingest", False)]
+
+
+def test_ingest_stops_on_a_mistyped_source(spark, small_dir):
+    from quotaflow.operators.profile import SchemaMismatchError
+    from quotaflow.schemas import REPS_SCHEMA
+
+    root = _root()
+    reps_path = os.path.join(root, "reps_as_text")
+    reps = spark.read.parquet(os.path.join(small_dir, "sales_reps.parquet"))
+    reps.withColumn("quota", reps["quota"].cast("string")).write.parquet(reps_path)
+    specs = jobs.parquet_sources(small_dir)
+    specs[1] = jobs.SourceSpec("sales_reps", "parquet", reps_path, REPS_SCHEMA)
+    with pytest.raises(SchemaMismatchError):
+        jobs.bronze_ingest(spark, specs, root)
+    assert not layer_exists(spark, layer_path(root, "bronze", "transactions"))
