@@ -18,18 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.checkpoints import checkpoint_root
+from quotaflow.functions.keys import null_safe_on
 
 _PART = "_qf_part"
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = None
     renamed = right
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"_r_{c}")
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = term if cond is None else cond & term
+    cond = null_safe_on(left, renamed, cols, [f"_r_{c}" for c in cols])
     joined = left.join(F.broadcast(renamed), cond, "left")
     return joined.drop(*[f"_r_{c}" for c in cols])
 

@@ -14,6 +14,7 @@ from quotaflow.functions.numeric import (
     safe_ratio,
     sum_or_zero,
 )
+from quotaflow.functions.keys import null_safe_on
 from quotaflow.functions.ordering import assign_positions, small_positions
 from quotaflow.functions.scans import grouped_rank, grouped_running_sums
 from quotaflow.schemas import GOLD_COLUMNS, GOLD_KEYS, REPORT_COLUMNS
@@ -199,10 +200,7 @@ def commission_reconciliation(silver: DataFrame, gold: DataFrame, rel: float = 1
         F.col("total_commission").alias("gold_commission"),
         F.col("num_transactions").alias("gold_count"),
     )
-    cond = None
-    for k in GOLD_KEYS:
-        term = fresh[k].eqNullSafe(stored[f"_g_{k}"])
-        cond = term if cond is None else cond & term
+    cond = null_safe_on(fresh, stored, GOLD_KEYS, [f"_g_{k}" for k in GOLD_KEYS])
     joined = fresh.join(stored, cond, "full_outer")
     keys = [F.when(fresh["silver_count"].isNotNull(), F.col(k)).otherwise(F.col(f"_g_{k}")).alias(k) for k in GOLD_KEYS]
     matches = (
@@ -341,7 +339,7 @@ def rep_category_mix(silver: DataFrame) -> DataFrame:
         *sales_totals(), F.sum(nan_to_null("amount")).alias("_clean_sales")
     )
     by_rep = by_cat.groupBy("rep_id").agg(F.sum("_clean_sales").alias("_rep_sales"))
-    joined = by_cat.join(by_rep, by_cat["rep_id"].eqNullSafe(by_rep["rep_id"]), "left").drop(by_rep["rep_id"])
+    joined = by_cat.join(by_rep, null_safe_on(by_cat, by_rep, ["rep_id"]), "left").drop(by_rep["rep_id"])
     return joined.select(
         "rep_id", "category", "total_sales", "total_commission", "num_transactions",
         safe_ratio(nan_to_null("total_sales"), "_rep_sales").alias("sales_share"),

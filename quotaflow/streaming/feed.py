@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotaflow.functions.keys import null_safe_on
 from quotaflow.functions.numeric import nan_to_null, safe_ratio
 from quotaflow.operators import commissions as cm
 from quotaflow.operators.enrich import CLOSED, enrich_sales, join_dimension
@@ -77,21 +78,13 @@ def commission_totals(
         keep = updates
         if old is not None:
             old = old.drop(bk.LIVE)
-            kept = old.join(updates, _null_safe(old, updates, GOLD_KEYS), "left_anti")
+            kept = old.join(updates, null_safe_on(old, updates, GOLD_KEYS), "left_anti")
             keep = kept.select(*updates.columns).unionByName(updates)
         bk.replace_buckets(spark, keep, touched, gold_path)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys) -> object:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 # ---- Silver upsert and incremental Gold ---------------------------------------------------
 
 
@@ -160,13 +153,13 @@ def refresh_gold_groups(spark: SparkSession, silver: DataFrame, groups: DataFram
     touched = bk.touched_buckets(keyed)
     if not touched:
         return
-    rows = silver.join(groups, _null_safe(silver, groups, GOLD_KEYS), "left_semi")
+    rows = silver.join(groups, null_safe_on(silver, groups, GOLD_KEYS), "left_semi")
     fresh = cm.build_gold(rows).withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
     old = bk.existing_rows(spark, gold_path, touched)
     content = fresh
     if old is not None:
         old = old.drop(bk.LIVE)
-        kept = old.join(groups, _null_safe(old, groups, GOLD_KEYS), "left_anti")
+        kept = old.join(groups, null_safe_on(old, groups, GOLD_KEYS), "left_anti")
         content = kept.select(*fresh.columns).unionByName(fresh)
     bk.replace_buckets(spark, content, touched, gold_path)
 
@@ -208,7 +201,7 @@ def daily_region_sales(
         content = updates
         if old is not None:
             old = old.drop(bk.LIVE)
-            kept = old.join(updates, _null_safe(old, updates, ["date", "region"]), "left_anti")
+            kept = old.join(updates, null_safe_on(old, updates, ["date", "region"]), "left_anti")
             content = kept.select(*updates.columns).unionByName(updates)
         bk.replace_buckets(spark, content, touched, out_path)
 
