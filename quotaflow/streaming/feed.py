@@ -172,14 +172,25 @@ WATERMARK = "8 days"
 
 
 def daily_region_sales(
-    stream: DataFrame, reps: DataFrame, out_path: str, checkpoint: str, late_after_days: float = LATENESS_DAYS,
+    stream: DataFrame,
+    reps: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    late_after_days: float = LATENESS_DAYS,
+    closed_path: str | None = None,
 ) -> None:
     """Daily closed-sales totals per region, counting only rows on time.
 
     Rows arriving more than ``late_after_days`` after their sale date (or with an
     unusable date) are dropped before aggregation.  A watermark on the sale day
     lets the state of a day go once no on-time row can still arrive for it;
-    each batch replaces the days it updated in a table partitioned by date."""
+    each batch replaces the days it updated in a table partitioned by date, so
+    the table always holds the current totals of every day.
+
+    With ``closed_path``, each day is also emitted there once it closes: when
+    the newest sale day seen is more than the lateness limit past it, no
+    on-time row can still arrive (the landing area delivers in arrival order),
+    so its totals are final."""
     on_time = stream.filter(F.col("status") == F.lit(CLOSED)).filter(lateness_reason(late_after_days).isNull())
     rep_rows = reps.select("rep_id", "region")
     joined = join_dimension(on_time, rep_rows, "rep_id", "left")
@@ -203,11 +214,35 @@ def daily_region_sales(
             old = old.drop(bk.LIVE)
             kept = old.join(updates, null_safe_on(old, updates, ["date", "region"]), "left_anti")
             content = kept.select(*updates.columns).unionByName(updates)
-        bk.replace_buckets(spark, content, touched, out_path)
+        if touched:
+            bk.replace_buckets(spark, content, touched, out_path)
+        if closed_path is not None:
+            emit_closed_days(spark, out_path, closed_path, late_after_days)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
+def emit_closed_days(spark: SparkSession, totals_path: str, closed_path: str, late_after_days: float) -> None:
+    """Copy the days that have closed and were not emitted yet to ``closed_path``."""
+    current = bk.read_table(spark, totals_path)
+    if current is None:
+        return
+    current = current.filter(F.col(bk.LIVE))
+    newest = current.agg(F.max("date").alias("d")).first()["d"]
+    if newest is None:
+        return
+    horizon = F.date_sub(F.lit(newest), int(late_after_days) + 1)
+    closed = current.filter(F.col("date") < horizon).drop(bk.LIVE)
+    done = bk.read_table(spark, closed_path)
+    if done is not None:
+        closed = closed.join(done.select("date").distinct(), "date", "left_anti")
+    closed = closed.checkpoint(eager=True)
+    days = bk.touched_buckets(closed)
+    if days:
+        bk.replace_buckets(spark, closed.select("date", "region", "total_sales", "num_transactions", bk.BUCKET),
+                           days, closed_path)
+
+
 def read_daily_region_sales(spark: SparkSession, out_path: str) -> DataFrame:
     return bk.read_live(spark, out_path)
 
