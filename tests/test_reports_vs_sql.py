@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from oracle import check_against_sql
+from sql_check import check_against_sql
 from quotaflow.operators import reference_sql as rs
 from quotaflow.plans import queries as q
 
