@@ -22,7 +22,7 @@ from quotaflow.functions.numeric import nan_to_null, safe_ratio
 from quotaflow.operators import commissions as cm
 from quotaflow.operators.enrich import CLOSED, enrich_sales, join_dimension
 from quotaflow.operators.feed import lateness_reason
-from quotaflow.schemas import GOLD_COLUMNS, GOLD_KEYS, REP_ATTRIBUTES, TXN_COLUMNS, TXN_SCHEMA
+from quotaflow.schemas import GOLD_COLUMNS, GOLD_KEYS, TXN_COLUMNS, TXN_SCHEMA
 from quotaflow.sources.files import CSV_READ_OPTIONS
 from quotaflow.streaming import buckets as bk
 
@@ -290,7 +290,6 @@ def read_live(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
-    "REP_ATTRIBUTES",
     "bronze_append",
     "commission_totals",
     "daily_region_sales",
