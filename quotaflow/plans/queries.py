@@ -35,19 +35,23 @@ def _gold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def closed_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction rows whose status is exactly 'closed', all columns unchanged."""
     return enrich.closed_sales(read_sources(spark, base_dir).txns)
 
 
 def tier_commission_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rep row with the commission rate of its exact tier."""
     return enrich.tier_commission_rates(read_sources(spark, base_dir).reps)
 
 
 def sales_with_reps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction left-joined to each rep row of the same rep_id."""
     s = read_sources(spark, base_dir)
     return enrich.sales_with_reps(s.txns, s.reps)
 
 
 def sales_with_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transaction left-joined to its catalog row, name as product_name."""
     s = read_sources(spark, base_dir)
     return enrich.sales_with_products(s.txns, s.products)
 
@@ -67,46 +71,57 @@ def gold_commissions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def commission_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold rounded for publication, attainment in percent, with report positions."""
     return cm.commission_report(_gold(spark, base_dir))
 
 
 def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stored region: reps, sales, commission, transactions and mean attainment and margin."""
     return cm.region_summary(cm.format_commissions(_gold(spark, base_dir)))
 
 
 def attainment_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rep groups and their sales per attainment band; every band appears."""
     return cm.attainment_bands(spark, cm.format_commissions(_gold(spark, base_dir)))
 
 
 def filtered_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report rows in the default region and tier sets with attainment in [50, 500] percent."""
     return cm.filtered_report(cm.commission_report(_gold(spark, base_dir)))
 
 
 def commission_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver sales whose commission is more than three sample deviations from the mean."""
     return cm.commission_outliers(_silver(spark, base_dir))
 
 
 def rep_rank_in_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each Gold row's sales rank inside its region and its share of the region's sales."""
     return cm.rep_rank_in_region(_gold(spark, base_dir))
 
 
 def rep_running_commission(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rep's Silver sales in date order with running sales and commission."""
     return cm.rep_running_commission(_silver(spark, base_dir))
 
 
 def monthly_rep_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed sales, commission and count per rep_id and sale month."""
     return cm.monthly_rep_sales(_silver(spark, base_dir))
 
 
 def product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closed sales, commission, count and distinct selling reps per product."""
     return cm.product_performance(_silver(spark, base_dir))
 
 
 def region_category_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals per region and category, per region, and overall."""
     return cm.region_category_rollup(_silver(spark, base_dir))
 
 
 def commission_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals and effective commission rate per stored tier."""
     return cm.commission_by_tier(_silver(spark, base_dir))
 
 
@@ -118,11 +133,13 @@ def _suite_results(spark: SparkSession, base_dir: str, rules) -> DataFrame:
 
 
 def dq_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Not-null rules on Silver's rep_id, product_id, amount and commission_amt."""
     rules = [dq.not_null(c) for c in ("rep_id", "product_id", "amount", "commission_amt")]
     return _suite_results(spark, base_dir, rules).select("column_name", "element_count", "unexpected_count", "success")
 
 
 def dq_between(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inclusive range rules on Silver's commission_rate, amount and commission_amt."""
     rules = [
         dq.between("commission_rate", *dq.RATE_RANGE),
         dq.between("amount", *dq.AMOUNT_RANGE),
@@ -143,26 +160,31 @@ def dq_between(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dq_in_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set rule on Silver's tier: Junior, Mid or Senior."""
     rules = [dq.in_set("tier", dq.KNOWN_TIERS)]
     return _suite_results(spark, base_dir, rules).select("column_name", "element_count", "unexpected_count", "success")
 
 
 def dq_pair_greater(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pair rule on Silver: amount strictly greater than commission_amt."""
     rules = [dq.pair_greater("amount", "commission_amt")]
     return _suite_results(spark, base_dir, rules).select("column_name", "element_count", "unexpected_count", "success")
 
 
 def dq_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uniqueness rule on Silver's txn_id; every copy of a repeated id is unexpected."""
     rules = [dq.unique("txn_id")]
     return _suite_results(spark, base_dir, rules).select("column_name", "element_count", "unexpected_count", "success")
 
 
 def dq_stdev(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spread rule: the sample deviation of Silver's commission_amt within [0, 5000]."""
     rule = dq.stdev_between("commission_amt", *dq.COMMISSION_STDEV_RANGE)
     return dq.stdev_result(_silver(spark, base_dir), rule)
 
 
 def quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten-rule suite on Silver, one result row per rule."""
     return _suite_results(spark, base_dir, dq.default_suite())
 
 
@@ -194,6 +216,7 @@ def raw_txn_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the three sources as Bronze tables and report their row counts."""
     return jobs.bronze_ingest(spark, jobs.parquet_sources(base_dir), new_run_dir(spark, "bronze_ingest"))
 
 
@@ -204,10 +227,12 @@ def _landed(spark: SparkSession, base_dir: str, job: str) -> str:
 
 
 def layer_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild Silver and Gold from stored Bronze and report every layer's row count."""
     return jobs.layer_refresh(spark, _landed(spark, base_dir, "layer_refresh"))
 
 
 def gated_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh that publishes Gold only when the suite passes on the stored Silver."""
     return jobs.gated_refresh(spark, _landed(spark, base_dir, "gated_refresh"))
 
 
@@ -218,14 +243,17 @@ def _refreshed(spark: SparkSession, base_dir: str, job: str) -> str:
 
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The suite's verdict on stored Silver with summary counts."""
     return jobs.quality_gate(spark, _refreshed(spark, base_dir, "quality_gate"))
 
 
 def report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the rep report as JSON records and as the Commissions and By Region tables."""
     return jobs.report_bundle(spark, _refreshed(spark, base_dir, "report_bundle"))
 
 
 def row_count_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the sources, Silver and Gold, observed while they are written."""
     return jobs.row_count_audit(spark, jobs.parquet_sources(base_dir), new_run_dir(spark, "row_count_audit"))
 
 
@@ -238,6 +266,7 @@ def commission_json_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def commission_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored Gold against totals recomputed from stored Silver, per rep group."""
     root = _refreshed(spark, base_dir, "commission_reconciliation")
     return cm.commission_reconciliation(jobs.read_silver(spark, root), jobs.read_gold(spark, root))
 
@@ -259,12 +288,14 @@ def layer_overwrite_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def txn_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed written as CSV files with a header and read back with the declared schema."""
     path = os.path.join(new_run_dir(spark, "txn_csv"), "landing", "transactions_csv")
     files.write_csv(read_sources(spark, base_dir).txns, path)
     return files.read_csv(spark, path, TXN_SCHEMA)
 
 
 def products_parquet_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog written as Parquet, replacing earlier files, and read back."""
     path = os.path.join(new_run_dir(spark, "products_parquet"), "landing", "products")
     files.write_parquet(read_sources(spark, base_dir).products, path)
     return files.read_parquet(spark, path)
@@ -284,33 +315,40 @@ def reps_jdbc_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products and mean margin per stored category, most products first."""
     return catalog.category_summary(read_sources(spark, base_dir).products)
 
 
 def products_subset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 50 catalog rows in product_id order, name as product_name."""
     return catalog.products_subset(read_sources(spark, base_dir).products)
 
 
 def typed_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog staged as a typed SQL table, NaN margins as NULL."""
     return federation.typed_staging(spark, read_sources(spark, base_dir).products, new_run_dir(spark, "staging"))
 
 
 def category_summary_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The category summary saved as one nested record with its SQL and staged count."""
     root = new_run_dir(spark, "category_summary_export")
     return federation.category_summary_export(spark, read_sources(spark, base_dir).products, root)
 
 
 def top_reps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best rep groups by closed sales, grouped by the rep master's attributes."""
     s = read_sources(spark, base_dir)
     return ranking.top_reps(enrich.build_silver(s.txns, s.reps, s.products), s.reps)
 
 
 def flat_rate_top_reps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best (name, region) groups with a flat 6% commission estimate."""
     s = read_sources(spark, base_dir)
     return ranking.flat_rate_top_reps(enrich.build_silver(s.txns, s.reps, s.products), s.reps)
 
 
 def top_reps_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top reps over staged typed copies, with the staged row counts."""
     s = read_sources(spark, base_dir)
     silver = enrich.build_silver(s.txns, s.reps, s.products)
     return federation.top_reps_staged(spark, silver, s.reps, new_run_dir(spark, "top_reps_staged"))
@@ -329,14 +367,17 @@ def federated_top_reps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def txn_latest_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current row per txn_id: its latest received version."""
     return feed.txn_latest_version(read_sources(spark, base_dir).txns)
 
 
 def duplicate_txn_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Txn ids held by several rows, with copies, versions, arrival span and statuses."""
     return feed.duplicate_txn_report(read_sources(spark, base_dir).txns)
 
 
 def pending_sales_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rep, the sales whose current version is still pending."""
     return feed.pending_sales_backlog(read_sources(spark, base_dir).txns)
 
 
@@ -350,28 +391,34 @@ def late_txn_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_keys_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction rep and product keys that match no master row."""
     s = read_sources(spark, base_dir)
     return feed.unmatched_keys_report(s.txns, s.reps, s.products)
 
 
 def reps_without_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Master rep ids with no exactly matching closed sale."""
     s = read_sources(spark, base_dir)
     return feed.reps_without_sales(s.txns, s.reps)
 
 
 def rep_dimension_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The conformed rep dimension with the number of versions per rep_id."""
     return reps_ops.rep_dimension_clean(read_sources(spark, base_dir).reps)
 
 
 def rep_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rep ids linked by equal attribute sets, grouped into connected clusters."""
     return reps_ops.rep_identity_clusters(read_sources(spark, base_dir).reps)
 
 
 def tier_region_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct reps per region and exact tier, one column per tier."""
     return reps_ops.tier_region_mix(read_sources(spark, base_dir).reps)
 
 
 def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, NULLs, NaN, distinct values, minimum and maximum of every source column."""
     s = read_sources(spark, base_dir)
     return profile.table_profile({"sales_txns": s.txns, "sales_reps": s.reps, "products": s.products})
 
@@ -383,14 +430,17 @@ def source_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_products_per_rep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct products sold per rep (HyperLogLog++)."""
     return sketches.approx_distinct_products_per_rep(_silver(spark, base_dir))
 
 
 def deal_size_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch quartiles and 90th and 99th percentiles of closed amounts per region."""
     return sketches.deal_size_quantiles(_silver(spark, base_dir))
 
 
 def approx_heavy_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products holding more than 1% of Silver rows, from frequent-items summaries."""
     return sketches.approx_heavy_products(_silver(spark, base_dir))
 
 
@@ -400,4 +450,5 @@ def end_to_end_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rep_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rep and category: totals and the category's share of the rep's sales."""
     return cm.rep_category_mix(_silver(spark, base_dir))
