@@ -83,3 +83,31 @@ def test_ingest_stops_on_a_mistyped_source(spark, small_dir):
     with pytest.raises(SchemaMismatchError):
         jobs.bronze_ingest(spark, specs, root)
     assert not layer_exists(spark, layer_path(root, "bronze", "transactions"))
+
+
+def test_ingest_from_a_csv_drop_a_sqlite_table_and_parquet(spark, data_root):
+    import sqlite3
+
+    from quotaflow.schemas import PRODUCTS_SCHEMA, REPS_SCHEMA, TXN_SCHEMA
+    from quotaflow.sources.files import write_csv
+    from quotaflow.sources.tables import read_sources
+
+    odd = os.path.join(data_root, "odd")
+    s = read_sources(spark, odd)
+    root = _root()
+    csv_path = os.path.join(root, "landing", "transactions")
+    write_csv(s.txns, csv_path)
+    db = os.path.join(root, "landing", "reps.db")
+    with sqlite3.connect(db) as con:
+        con.execute("CREATE TABLE sales_reps (rep_id TEXT, name TEXT, region TEXT, tier TEXT, quota INTEGER)")
+        con.executemany("INSERT INTO sales_reps VALUES (?, ?, ?, ?, ?)", [tuple(r) for r in s.reps.collect()])
+    specs = [
+        jobs.SourceSpec("transactions", "csv", csv_path, TXN_SCHEMA),
+        jobs.SourceSpec("sales_reps", "sqlite", db, REPS_SCHEMA),
+        jobs.SourceSpec("products", "parquet", os.path.join(odd, "products.parquet"), PRODUCTS_SCHEMA),
+    ]
+    counts = {r.table_name: r.row_count for r in jobs.bronze_ingest(spark, specs, root).collect()}
+    assert counts == {"transactions": s.txns.count(), "sales_reps": s.reps.count(), "products": s.products.count()}
+    bronze = jobs.read_bronze(spark, root)
+    for name, df in (("transactions", s.txns), ("sales_reps", s.reps), ("products", s.products)):
+        assert bronze[name].exceptAll(df).count() == 0 and df.exceptAll(bronze[name]).count() == 0
