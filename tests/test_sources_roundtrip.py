@@ -66,6 +66,7 @@ def test_jdbc_replace_and_partitioned_read(spark):
 
 
 def test_json_records_keep_nulls_and_order(spark):
+    # Made-up Gold rows with NULL names, a NaN margin and a zero quota.
     gold = spark.createDataFrame(
         [("R1", None, "NORTE", "Mid", 0, 100.0, None, 1, float("nan"), None),
          ("R2", "Bo", None, None, 10, 50.0, 2.5, 2, 0.25, 5.0)],
