@@ -102,3 +102,20 @@ def approx_heavy_products(silver: DataFrame, share: float = HEAVY_SHARE, counter
     return estimates.filter(F.col("est_rows") + F.lit(err) > F.lit(share * n)).select(
         "product_id", "est_rows", (F.col("est_rows") / F.lit(float(n))).alias("est_share")
     )
+
+
+def region_tier_attainment(report: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per stored (region, tier): rep groups and sketch quartiles of attainment in percent.
+
+    Rows with NULL or NaN attainment count in ``reps`` but not in the quartiles,
+    which are NULL when no attainment remains.  Used to calibrate quotas: a tier
+    whose median attainment sits far above 100% has quotas set too low."""
+    qa = nan_to_null("quota_attainment")
+    q = F.percentile_approx(qa, [0.25, 0.5, 0.75], accuracy)
+    agg = report.groupBy("region", "tier").agg(
+        F.count(F.lit(1)).alias("reps"), F.count(qa).alias("with_attainment"), q.alias("_q")
+    )
+    return agg.select(
+        "region", "tier", "reps", "with_attainment",
+        *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25_attainment", "median_attainment", "p75_attainment"])],
+    )

@@ -452,3 +452,8 @@ def end_to_end_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def rep_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rep and category: totals and the category's share of the rep's sales."""
     return cm.rep_category_mix(_silver(spark, base_dir))
+
+
+def region_tier_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attainment quartiles of the rep report per stored region and tier."""
+    return sketches.region_tier_attainment(cm.format_commissions(_gold(spark, base_dir)))

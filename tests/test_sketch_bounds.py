@@ -56,3 +56,27 @@ def test_heavy_products_cover_every_product_above_the_share(silver):
     for p, r in got.items():
         assert abs(r.est_rows - exact[p]) <= 0.001 * n
         assert r.est_share == pytest.approx(r.est_rows / n)
+
+
+def test_attainment_quartiles_are_report_values(spark, silver):
+    from quotaflow.operators import commissions as cm
+
+    report = cm.format_commissions(cm.build_gold(silver))
+    rows = sketches.region_tier_attainment(report).collect()
+    values = {}
+    for r in report.select("region", "tier", "quota_attainment").collect():
+        values.setdefault((r.region, r.tier), []).append(r.quota_attainment)
+    assert sum(r.reps for r in rows) == report.count()
+    for r in rows:
+        present = sorted(v for v in values[(r.region, r.tier)] if v is not None and v == v)
+        assert r.with_attainment == len(present)
+        if not present:
+            assert r.median_attainment is None
+            continue
+        assert r.p25_attainment <= r.median_attainment <= r.p75_attainment
+        n = len(present)
+        for q, v in ((0.25, r.p25_attainment), (0.5, r.median_attainment), (0.75, r.p75_attainment)):
+            assert v in present
+            lo = present.index(v) + 1
+            hi = n - present[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
