@@ -35,12 +35,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> D
 def _ranged(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
     keys = [F.col(g).asc_nulls_last() for g in group] + list(order)
     checkpoint_root(df.sparkSession)
-    return (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    return df.repartitionByRange(*keys).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _add_nullable(a: Column, b: Column) -> Column:

@@ -15,16 +15,24 @@ LATE_AFTER_DAYS = 7.0
 def txn_latest_version(txns: DataFrame) -> DataFrame:
     """One current row per non-null txn_id: its row with the latest received_at.
 
-    The maximum of a struct led by received_at picks the row in one partial
-    aggregation; (txn_id, received_at) identifies a row's content, so exact
-    repeats collapse.  ``versions`` counts the distinct received_at values."""
-    latest = F.max(F.struct("received_at", *[c for c in TXN_COLUMNS if c != "received_at"]))
-    return (
+    (txn_id, received_at) identifies a row's content, so rows are first grouped
+    per version, which collapses exact repeats with map-side partial
+    aggregation however many copies a file delivery made.  A second grouping
+    per txn_id keeps the maximum of a struct led by received_at (the latest
+    version) and counts the versions."""
+    rest = [c for c in TXN_COLUMNS if c not in ("txn_id", "received_at")]
+    per_version = (
         txns.filter(F.col("txn_id").isNotNull())
-        .groupBy("txn_id")
-        .agg(latest.alias("_row"), F.countDistinct("received_at").alias("versions"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in TXN_COLUMNS], "versions")
+        .groupBy("txn_id", "received_at")
+        .agg(F.max(F.struct(*rest)).alias("_v"))
+    )
+    latest = per_version.groupBy("txn_id").agg(
+        F.max(F.struct("received_at", "_v")).alias("_r"), F.count(F.lit(1)).alias("versions")
     )
+    cols = {c: F.col(f"_r._v.{c}") for c in rest}
+    cols["txn_id"] = F.col("txn_id")
+    cols["received_at"] = F.col("_r.received_at")
+    return latest.select(*[cols[c].alias(c) for c in TXN_COLUMNS], "versions")
 
 
 def duplicate_txn_report(txns: DataFrame) -> DataFrame:
