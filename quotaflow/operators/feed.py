@@ -36,16 +36,23 @@ def txn_latest_version(txns: DataFrame) -> DataFrame:
 
 
 def duplicate_txn_report(txns: DataFrame) -> DataFrame:
-    """Non-null txn_ids held by two or more rows, with copies, versions, arrival span, statuses."""
-    return (
+    """Non-null txn_ids held by two or more rows, with copies, versions, arrival span, statuses.
+
+    Rows are grouped per version first (exact repeats collapse map-side), then
+    per txn_id, so no distinct aggregate has to expand the rows."""
+    per_version = (
         txns.filter(F.col("txn_id").isNotNull())
-        .groupBy("txn_id")
+        .groupBy("txn_id", "received_at")
+        .agg(F.count(F.lit(1)).alias("_n"), F.collect_set("status").alias("_s"))
+    )
+    return (
+        per_version.groupBy("txn_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.countDistinct("received_at").alias("versions"),
+            F.sum("_n").alias("copies"),
+            F.count(F.lit(1)).alias("versions"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
-            F.array_sort(F.collect_set("status")).alias("statuses"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("_s")))).alias("statuses"),
         )
         .filter(F.col("copies") >= 2)
     )
