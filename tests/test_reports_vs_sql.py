@@ -5,7 +5,7 @@ import os
 import pytest
 
 from sql_check import check_against_sql
-from quotaflow.operators import reference_sql as rs
+from quotaflow.operators import sql_statements as rs
 from quotaflow.plans import queries as q
 
 CASES = {
