@@ -1,10 +1,10 @@
-"""Distributed generation of the three sources with the original distributions.
+"""Distributed generation of the three sources: reps, products and a sales history.
 
 Rows come from ``spark.range``; every random draw is a hash of (seed, column,
 row id), so the output does not depend on partitioning or executor count and
-any slice of it can be regenerated alone.  Defaults follow the original
-generator: 20 reps, 50 products, 730 days from 2023-01-01 with 8 to 25 sales
-a day, amounts from 500 to 15,000 and 85% of sales closed.
+any slice of it can be regenerated alone.  Defaults: 20 reps, 50 products,
+730 days from 2023-01-01 with 8 to 25 sales a day, amounts from 500 to 15,000
+and 85% of sales closed.
 """
 
 from __future__ import annotations
@@ -134,8 +134,9 @@ def write_generated_sources(
     products: int = 50,
     days: int = 730,
 ) -> dict[str, int]:
-    """Generate all three sources into their formats: CSV sales (the six original
-    columns), Parquet catalog, and a rep table replaced in a relational database."""
+    """Generate all three sources into their formats: CSV sales (txn_id, rep_id,
+    product_id, amount, date, status), Parquet catalog, and a rep table replaced
+    in a relational database."""
     rep_df = generate_reps(spark, reps)
     prod_df = generate_products(spark, products)
     txn_df = generate_transactions(spark, reps, products, days)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quotaflow.sources import generate as gen
 
 
-def test_reps_and_products_follow_the_original_ranges(spark):
+def test_reps_and_products_follow_the_stated_ranges(spark):
     reps = gen.generate_reps(spark, 20).collect()
     assert [r.rep_id for r in reps] == [f"REP{i:03d}" for i in range(1, 21)]
     assert all(50_000 <= r.quota < 200_000 for r in reps)
