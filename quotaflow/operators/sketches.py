@@ -17,11 +17,20 @@ from quotaflow.runtime import ship_package
 DISTINCT_RSD = 0.01
 
 
-def approx_distinct_products_per_rep(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-null product ids per rep_id (NULL rep_id is a group)."""
-    return silver.groupBy("rep_id").agg(
-        F.approx_count_distinct("product_id", rsd).cast("long").alias("distinct_products")
-    )
+def approx_distinct_products_per_rep(silver: DataFrame, method: str = "pairs", rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Distinct non-null product ids per rep_id (NULL rep_id is a group), within 5%.
+
+    ``pairs`` (the default) groups the rows by (rep_id, product_id) and then
+    counts the pairs per rep: exact, one scan, and its state grows with the
+    distinct pairs.  ``sketch`` uses HyperLogLog++, whose fixed register array
+    (about 12 KB per group at 1% error) only pays off for a few groups with very
+    many distinct products; with one group per rep it would outweigh the data."""
+    if method == "sketch":
+        return silver.groupBy("rep_id").agg(
+            F.approx_count_distinct("product_id", rsd).cast("long").alias("distinct_products")
+        )
+    pairs = silver.select("rep_id", "product_id").distinct()
+    return pairs.groupBy("rep_id").agg(F.count("product_id").cast("long").alias("distinct_products"))
 
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)

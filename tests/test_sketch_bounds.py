@@ -16,9 +16,11 @@ def silver(spark, data_root):
     return enrich.build_silver(s.txns, s.reps, s.products)
 
 
-def test_distinct_products_within_five_percent(silver):
+@pytest.mark.parametrize("method", ["pairs", "sketch"])
+def test_distinct_products_within_five_percent(silver, method):
     exact = {r.rep_id: r.n for r in silver.groupBy("rep_id").agg(F.countDistinct("product_id").alias("n")).collect()}
-    got = {r.rep_id: r.distinct_products for r in sketches.approx_distinct_products_per_rep(silver).collect()}
+    got = {r.rep_id: r.distinct_products
+           for r in sketches.approx_distinct_products_per_rep(silver, method).collect()}
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= (1 if n < 20 else 0.05 * n), (k, got[k], n)
