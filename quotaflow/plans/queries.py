@@ -430,7 +430,7 @@ def source_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_products_per_rep(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct products sold per rep (HyperLogLog++)."""
+    """Distinct products sold per rep, within 5% (exact pair counts by default)."""
     return sketches.approx_distinct_products_per_rep(_silver(spark, base_dir))
 
 
