@@ -111,3 +111,12 @@ def test_ingest_from_a_csv_drop_a_sqlite_table_and_parquet(spark, data_root):
     bronze = jobs.read_bronze(spark, root)
     for name, df in (("transactions", s.txns), ("sales_reps", s.reps), ("products", s.products)):
         assert bronze[name].exceptAll(df).count() == 0 and df.exceptAll(bronze[name]).count() == 0
+
+
+def test_command_line_run_all_exit_status(spark, small_dir):
+    assert cli.run(spark, ["run-all", "--sources", small_dir, "--root", _root()]) == 0
+    assert cli.run(spark, ["run-all", "--sources", small_dir, "--root", _root(), "--gating"]) == 1
+    root = _root()
+    assert cli.run(spark, ["ingest", "--sources", small_dir, "--root", root]) == 0
+    assert cli.run(spark, ["refresh", "--root", root]) == 0
+    assert cli.run(spark, ["report", "--root", root]) == 0
