@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quotaflow.functions.keys import null_safe_on
 from quotaflow.functions.numeric import nan_to_null, safe_ratio
 from quotaflow.operators import commissions as cm
-from quotaflow.operators.enrich import CLOSED, enrich_sales, join_dimension
+from quotaflow.operators.enrich import BROADCAST_ROW_LIMIT, CLOSED, enrich_sales, fits_rows, join_dimension
 from quotaflow.operators.feed import lateness_reason
 from quotaflow.schemas import GOLD_COLUMNS, GOLD_KEYS, TXN_COLUMNS, TXN_SCHEMA
 from quotaflow.sources.files import CSV_READ_OPTIONS
@@ -153,7 +153,10 @@ def refresh_gold_groups(spark: SparkSession, silver: DataFrame, groups: DataFram
     touched = bk.touched_buckets(keyed)
     if not touched:
         return
-    rows = silver.join(groups, null_safe_on(silver, groups, GOLD_KEYS), "left_semi")
+    # The touched groups are usually few: broadcast them (after a bounded size
+    # check) so Silver is scanned but not shuffled to find their rows.
+    wanted = F.broadcast(groups) if fits_rows(groups, BROADCAST_ROW_LIMIT) else groups
+    rows = silver.join(wanted, null_safe_on(silver, groups, GOLD_KEYS), "left_semi")
     fresh = cm.build_gold(rows).withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
     old = bk.existing_rows(spark, gold_path, touched)
     content = fresh
