@@ -60,3 +60,18 @@ def test_running_sums_match_a_range_window(skewed):
     assert [x for x, _ in a] == [x for x, _ in b]
     for (_, x), (_, y) in zip(a, b):
         assert (x is None and y is None) or x == pytest.approx(y)
+
+
+def test_positions_survive_coalesced_range_partitions(spark, skewed):
+    order = [F.col("k").asc(), F.col("day").asc(), F.col("g").asc_nulls_last(), F.col("v").asc_nulls_last()]
+    distinct = skewed.dropDuplicates(["g", "day", "k", "v"])
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = assign_positions(distinct, order)
+        rows = got.collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = distinct.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    cols = ["g", "day", "k", "v", "position"]
+    assert sorted((tuple(r[c] for c in cols) for r in rows), key=_nulls_first) == _collect(want, cols)
+    assert sorted(r.position for r in rows) == list(range(1, len(rows) + 1))
