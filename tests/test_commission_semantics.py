@@ -118,3 +118,24 @@ def test_outliers_need_a_spread(silver, spark):
     assert all(math.isclose(r.z, (r.commission_amt - r.mean_commission) / r.stddev_commission) for r in out)
     single = silver.filter("txn_id = 'T1'")
     assert cm.commission_outliers(single).count() == 0
+
+
+def test_publication_rounding_scales_then_rounds_half_to_even(spark):
+    from pyspark.sql import functions as F
+
+    from quotaflow.functions.numeric import round_half_even
+
+    df = spark.createDataFrame([(0.125,), (1.005,), (1.015,), (2.345,), (None,), (float("nan"),)], "x double")
+    got = [r.y for r in df.select(round_half_even("x", 2).alias("y")).collect()]
+    assert got[:5] == [0.12, 1.0, 1.01, 2.35, None] and math.isnan(got[5])
+    sql_round = [r.y for r in df.limit(4).select(F.round("x", 2).alias("y")).collect()]
+    assert sql_round == [0.13, 1.01, 1.02, 2.35]
+
+
+def test_tier_rates_match_exact_strings_only(spark):
+    from quotaflow.functions.rates import tier_rate
+
+    tiers = ["Senior", "Mid", "Junior", "senior", " Mid", "MID", "Intern", None]
+    df = spark.createDataFrame([(t,) for t in tiers], "tier string")
+    got = [r.rate for r in df.select(tier_rate("tier").alias("rate")).collect()]
+    assert got == [0.08, 0.06, 0.04, 0.04, 0.04, 0.04, 0.04, 0.04]
