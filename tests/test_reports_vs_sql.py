@@ -78,3 +78,11 @@ def test_query_matches_sql(spark, data_root, folder, name):
     base = os.path.join(data_root, folder)
     fn, sql = CASES[name]
     check_against_sql(fn(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_silver_matches_sql_apart_from_its_audit_time(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    stored = q.silver_sales(spark, base)
+    assert stored.select("ingested_at").distinct().count() == 1
+    check_against_sql(stored.drop("ingested_at"), rs.SILVER_SALES_SQL, base)
