@@ -34,7 +34,7 @@ PRE_TOKEN = regex.compile(
 )
 
 #: Pre-tokens whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 NEVER = 1 << 40
 
 
@@ -115,7 +115,7 @@ class Vocabulary:
                 a_until, a = self.made_at[a], self.parts[a][1]
             else:
                 b_until, b = self.made_at[b], self.parts[b][0]
-        if len(self.compatible_pairs) >= 2 * REMEMBERED:
+        if len(self.compatible_pairs) >= REMEMBERED:
             self.compatible_pairs.clear()
         self.compatible_pairs[left << 32 | right] = apart
         return apart

@@ -20,8 +20,8 @@ from quotaflow.llm.worker_state import worker_state
 from quotaflow.runtime import ship_package
 
 #: Characters of text whose pre-tokens share one trie, and counts that a worker remembers.
-SLICE = 500_000
-REMEMBERED = 1_000_000
+SLICE = 200_000
+REMEMBERED = 300_000
 
 
 def rank_scores(path: str) -> dict[bytes, float]:
