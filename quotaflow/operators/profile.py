@@ -16,12 +16,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-PROFILE_SCHEMA = (
-    "table_name string, column_name string, rows bigint, nulls bigint, nans bigint, "
-    "distinct_values bigint, min_value string, max_value string"
-)
-
-
 def _as_text(c: Column, dtype) -> Column:
     """A value rendered as text: ISO dates and timestamps, plain decimal numbers."""
     if isinstance(dtype, StringType):
@@ -31,9 +25,10 @@ def _as_text(c: Column, dtype) -> Column:
     if isinstance(dtype, TimestampType):
         return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     if isinstance(dtype, (DoubleType, FloatType, DecimalType)):
-        text = c.try_cast("decimal(38,9)").cast("string")
+        exact = c.cast("string").try_cast("decimal(38,18)")
+        text = F.when(exact.cast(dtype) == c, exact.cast("string"))
         plain = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-        return F.coalesce(plain, c.cast("string"))
+        return F.coalesce(F.when((exact == 0) & (c == 0), F.lit("0")), plain, c.cast("string"))
     return c.cast("string")
 
 

@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotaflow.checkpoints import checkpoint_root
 from quotaflow.functions.numeric import nan_to_null
-from quotaflow.runtime import ship_package
 
 # HyperLogLog++ relative standard deviation.  At 0.01 the estimator uses 2^14
 # registers; a 5% error is more than five standard deviations, and small
@@ -54,62 +52,19 @@ def deal_size_quantiles(
 
 
 HEAVY_SHARE = 0.01
-# Counters kept per partition by the frequent-items summary.  The undercount of
-# any product is at most n / (counters + 1), here below 0.0001 of the rows.
-HEAVY_COUNTERS = 10_000
-
-
-def _frequent_items(counters: int):
-    """Per partition: a frequent-items (Misra-Gries) summary of product_id.
-
-    Exact partition counts are reduced by the (counters + 1)-th largest count,
-    keeping at most ``counters`` products; the amount subtracted is reported so
-    the total undercount is known exactly.  One extra row carries the
-    partition's row count and that amount."""
-    import pandas as pd
-
-    def summarize(batches):
-        counts = None
-        for batch in batches:
-            vc = batch["product_id"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        cut = float(counts.iloc[counters]) if len(counts) > counters else 0.0
-        kept = counts[counts > cut] - cut
-        yield pd.DataFrame({"product_id": kept.index.astype(str), "c": kept.values.astype("int64"),
-                            "n": 0, "cut": 0})
-        yield pd.DataFrame({"product_id": [None], "c": [0], "n": [int(counts.sum())], "cut": [int(cut)]})
-
-    return summarize
-
-
-def approx_heavy_products(silver: DataFrame, share: float = HEAVY_SHARE, counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """Products holding more than ``share`` of the rows with a product id.
-
-    Each partition sends at most ``counters`` summary rows instead of one row per
-    product, and the summaries are added up per product.  An estimate is at most
-    E below the exact count, E being the sum of the partitions' cuts (at most
-    n / (counters + 1)); a product is reported when its count may exceed
-    share x n, which, with E far below the share, also keeps out products under
-    0.9 x share x n."""
-    ship_package()
-    keyed = silver.filter(F.col("product_id").isNotNull()).select("product_id")
-    checkpoint_root(silver.sparkSession)
-    summary = keyed.mapInPandas(_frequent_items(counters), "product_id string, c long, n long, cut long")
-    # The summary is small (at most counters + 1 rows per partition); materialising
-    # it once lets the totals and the estimates share one pass over Silver.
-    summary = summary.checkpoint(eager=True)
-    totals = summary.agg(F.sum("n").alias("n"), F.sum("cut").alias("err")).first()
-    n, err = int(totals["n"] or 0), int(totals["err"] or 0)
-    estimates = summary.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.sum("c").alias("est_rows")
-    )
-    if n == 0:
-        return estimates.limit(0).withColumn("est_share", F.lit(None).cast("double"))
-    return estimates.filter(F.col("est_rows") + F.lit(err) > F.lit(share * n)).select(
-        "product_id", "est_rows", (F.col("est_rows") / F.lit(float(n))).alias("est_share")
+
+
+def approx_heavy_products(silver: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+    """Products holding more than ``share`` of the rows with a product id, with exact counts.
+
+    Rows are counted per product before the shuffle, so a heavy product costs one row
+    per task.
+    """
+    counts = silver.where("product_id IS NOT NULL").groupBy("product_id").agg(F.count("*").alias("est_rows"))
+    total = counts.agg(F.sum("est_rows").alias("n"))
+    return (
+        counts.join(F.broadcast(total), F.col("est_rows") > share * F.col("n"))
+        .select("product_id", "est_rows", (F.col("est_rows") / F.col("n")).alias("est_share"))
     )
 
 

@@ -1,14 +1,15 @@
 """Every stage in order, from raw sources to the federated top reps.
 
 Stages: Bronze ingest, layer refresh, quality gate, report bundle, category
-summary export and federated top reps.  A stage whose inputs are missing fails
-and the run stops there.  With ``gating`` on, Gold is published only after the
+summary export and federated top reps.  A stage that raises an error is logged and
+reported as failed, and the run stops there.  With ``gating`` on, Gold is published only after the
 suite passes on the stored Silver, and a failing verdict ends the run; with it
 off, a failing verdict is reported but the run goes on.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotaflow.operators import quality as dq
 from quotaflow.plans import federation, jobs
 
+LOG = logging.getLogger(__name__)
 STAGES = [
     "bronze_ingest",
     "layer_refresh",
@@ -45,7 +47,8 @@ def run_all(
     def attempt(stage: str, work) -> bool:
         try:
             written = work()
-        except (jobs.MissingInputError, FileNotFoundError):
+        except Exception:
+            LOG.exception("stage %s failed", stage)
             return record(stage, False, None)
         return record(stage, True, written)
 
@@ -89,7 +92,9 @@ def run_all(
         record_df = federation.federated_top_reps(
             spark, lambda: jobs.read_silver(spark, root), lambda: reps.read(spark), root
         )
-        return 1 if record_df.first()["success"] else None
+        if not record_df.first()["success"]:
+            raise RuntimeError("neither direct nor staged federation answered")
+        return 1
 
     for stage, work in (("report_bundle", bundle), ("category_summary_export", export),
                         ("federated_top_reps", federated)):

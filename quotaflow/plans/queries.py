@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.operators import catalog, enrich, feed, profile, ranking, sketches
+from quotaflow.operators import catalog, enrich, feed, payouts, profile, ranking, sketches
 from quotaflow.operators import commissions as cm
 from quotaflow.operators import quality as dq
 from quotaflow.operators import reps as reps_ops
@@ -457,3 +457,14 @@ def rep_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def region_tier_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attainment quartiles of the rep report per stored region and tier."""
     return sketches.region_tier_attainment(cm.format_commissions(_gold(spark, base_dir)))
+
+
+def monthly_quota_pacing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rep row and month, sales to date against a straight-line share of quota."""
+    return payouts.monthly_quota_pacing(_silver(spark, base_dir), read_sources(spark, base_dir).reps)
+
+
+def commission_payout_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rep and pay month, commission earned and corrections in the month they arrive."""
+    s = read_sources(spark, base_dir)
+    return payouts.commission_payout_ledger(s.txns, s.reps, s.products)

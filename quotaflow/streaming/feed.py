@@ -14,6 +14,8 @@ restarted without losing or doubling rows:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,7 +173,6 @@ def refresh_gold_groups(spark: SparkSession, silver: DataFrame, groups: DataFram
 
 
 LATENESS_DAYS = 7.0
-WATERMARK = "8 days"
 
 
 def daily_region_sales(
@@ -200,7 +201,7 @@ def daily_region_sales(
     day = F.timestamp_seconds(F.unix_date("date").cast("long") * F.lit(86400))
     totals = (
         joined.withColumn("day", day)
-        .withWatermark("day", WATERMARK)
+        .withWatermark("day", f"{math.ceil(late_after_days) + 1} days")
         .groupBy("day", "date", "region")
         .agg(F.sum("amount").alias("total_sales"), F.count(F.lit(1)).alias("num_transactions"))
     )
