@@ -8,7 +8,13 @@
     python -m quotaflow.cli run-all --sources DIR --root LAKE [--gating]
 
 ``--sources`` is a folder of Parquet source tables (``sales_txns``,
-``sales_reps``, ``products``).  A missing input gives exit status 1 and a
+``sales_reps``, ``products``).  A source that lies elsewhere is named on its own,
+as ``csv:PATH``, ``sqlite:PATH`` or ``parquet:PATH``:
+
+    python -m quotaflow.cli ingest --root LAKE --transactions csv:/landing/sales \\
+        --reps sqlite:/data/reps.db --products parquet:/data/products.parquet
+
+A missing input gives exit status 1 and a
 message naming every missing table.
 """
 
@@ -22,11 +28,27 @@ from pyspark.sql import SparkSession
 from quotaflow.plans import end_to_end, jobs
 
 
+# Option for a single source -> its Bronze table.
+SOURCE_OPTIONS = {"transactions": "transactions", "reps": "sales_reps", "products": "products"}
+
+
+def _sources(args: argparse.Namespace) -> list[jobs.SourceSpec]:
+    specs = {s.table_name: s for s in jobs.parquet_sources(args.sources)} if args.sources else {}
+    for option, table in SOURCE_OPTIONS.items():
+        if location := getattr(args, option):
+            specs[table] = jobs.located_source(table, location)
+    if missing := [option for option, table in SOURCE_OPTIONS.items() if table not in specs]:
+        raise jobs.MissingInputError("locations (--sources, or one each) of", missing)
+    return [specs[table] for table in SOURCE_OPTIONS.values()]
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="quotaflow")
     p.add_argument("command", choices=["ingest", "refresh", "gate", "gated-refresh", "report", "run-all"])
     p.add_argument("--root", required=True, help="folder of the layer tables")
     p.add_argument("--sources", help="folder of the raw Parquet sources")
+    for name in SOURCE_OPTIONS:
+        p.add_argument(f"--{name}", metavar="FORMAT:PATH", help=f"where the {name} lie, if not under --sources")
     p.add_argument("--gating", action="store_true", help="publish Gold only when the suite passes")
     return p
 
@@ -35,7 +57,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
     args = _parser().parse_args(argv)
     try:
         if args.command == "ingest":
-            jobs.bronze_ingest(spark, jobs.parquet_sources(args.sources), args.root).show()
+            jobs.bronze_ingest(spark, _sources(args), args.root).show()
             return 0
         if args.command == "refresh":
             jobs.layer_refresh(spark, args.root).show()
@@ -51,7 +73,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         if args.command == "report":
             jobs.report_bundle(spark, args.root).show()
             return 0
-        stages = end_to_end.run_all(spark, jobs.parquet_sources(args.sources), args.root, args.gating).collect()
+        stages = end_to_end.run_all(spark, _sources(args), args.root, args.gating).collect()
         for s in stages:
             print(dict(s.asDict()))
         return 0 if all(s["ok"] for s in stages) and len(stages) == len(end_to_end.STAGES) else 1

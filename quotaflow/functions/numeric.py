@@ -34,11 +34,6 @@ def round_half_even(c: str | Column, digits: int) -> Column:
     return F.rint(col_of(c) * F.lit(scale)) / F.lit(scale)
 
 
-def round_half_up(c: str | Column, digits: int) -> Column:
-    """SQL ROUND: half away from zero at ``digits`` decimals."""
-    return F.round(col_of(c), digits)
-
-
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator, NULL when the denominator is NULL or zero."""
     return F.try_divide(col_of(numerator), col_of(denominator))
@@ -47,8 +42,3 @@ def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
 def sum_or_zero(c: str | Column) -> Column:
     """Sum that skips NULL and NaN and is 0 when nothing remains."""
     return F.coalesce(F.sum(nan_to_null(c)), F.lit(0))
-
-
-def sort_key_missing_last(c: str | Column) -> Column:
-    """A sort key that ranks NaN with NULL (both last) rather than above every number."""
-    return nan_to_null(c)

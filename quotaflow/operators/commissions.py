@@ -325,10 +325,6 @@ def commission_by_tier(silver: DataFrame) -> DataFrame:
     )
 
 
-def gold_columns(df: DataFrame, cols: Sequence[str] = GOLD_COLUMNS) -> DataFrame:
-    return df.select(*cols)
-
-
 def rep_category_mix(silver: DataFrame) -> DataFrame:
     """Per rep_id and product category: sales, commission, count and share of the rep's sales.
 

@@ -12,29 +12,6 @@ from quotaflow.schemas import REP_ATTRIBUTES, SILVER_COLUMNS, TXN_COLUMNS
 
 CLOSED = "closed"
 
-# Dimensions up to this many rows are broadcast; larger ones are joined by a
-# shuffle (sort-merge), where adaptive execution splits skewed fact partitions.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def fits_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "left",
-    broadcast_row_limit: int | None = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Equi-join on ``key`` by exact value; the dimension is broadcast only when its
-    row count has been checked against ``broadcast_row_limit``."""
-    if broadcast_row_limit and fits_rows(dim, broadcast_row_limit):
-        dim = F.broadcast(dim)
-    return fact.join(dim, key, how)
-
 
 def closed_sales(txns: DataFrame, status: str = CLOSED) -> DataFrame:
     """Rows whose status equals ``status`` exactly; case, spaces and NULL are not closed."""
@@ -51,15 +28,15 @@ def products_for_join(products: DataFrame) -> DataFrame:
     return products.select("product_id", F.col("name").alias("product_name"), "category", "margin_pct")
 
 
-def sales_with_reps(txns: DataFrame, reps: DataFrame, **join_opts) -> DataFrame:
+def sales_with_reps(txns: DataFrame, reps: DataFrame) -> DataFrame:
     """Every transaction row with each rep row of the same rep_id; unmatched keep NULLs."""
-    joined = join_dimension(txns, reps.select("rep_id", *REP_ATTRIBUTES), "rep_id", "left", **join_opts)
+    joined = txns.join(reps.select("rep_id", *REP_ATTRIBUTES), "rep_id", "left")
     return joined.select(*TXN_COLUMNS, *REP_ATTRIBUTES)
 
 
-def sales_with_products(txns: DataFrame, products: DataFrame, **join_opts) -> DataFrame:
+def sales_with_products(txns: DataFrame, products: DataFrame) -> DataFrame:
     """Every transaction row with its catalog row; unmatched keep NULLs."""
-    joined = join_dimension(txns, products_for_join(products), "product_id", "left", **join_opts)
+    joined = txns.join(products_for_join(products), "product_id", "left")
     return joined.select(*TXN_COLUMNS, "product_name", "category", "margin_pct")
 
 
@@ -75,11 +52,10 @@ def enrich_sales(
     ingested_at: dt.datetime | Column | None = None,
     rates=TIER_RATES,
     default_rate: float = DEFAULT_RATE,
-    **join_opts,
 ) -> DataFrame:
     """Join already-filtered sales to both dimensions and add rate, commission and audit time."""
-    with_reps = join_dimension(closed, reps.select("rep_id", *REP_ATTRIBUTES), "rep_id", "left", **join_opts)
-    joined = join_dimension(with_reps, products_for_join(products), "product_id", "left", **join_opts)
+    with_reps = closed.join(reps.select("rep_id", *REP_ATTRIBUTES), "rep_id", "left")
+    joined = with_reps.join(products_for_join(products), "product_id", "left")
     if ingested_at is None:
         stamp = F.current_timestamp()
     elif isinstance(ingested_at, Column):

@@ -92,6 +92,8 @@ def _nest_rows(result: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def save_record(record: DataFrame, path: str) -> DataFrame:
+    """Save a one-row record as JSON and return it; its query runs once."""
+    record = record.sparkSession.createDataFrame(record.collect(), record.schema)
     record.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return record
 
@@ -124,7 +126,6 @@ def federated_top_reps(
             F.lit(query).alias("query"),
             "rows",
         )
-        record.first()
         return save_record(record, out)
     except Exception as direct_error:
         try:
@@ -145,14 +146,7 @@ def federated_top_reps(
             record = spark.createDataFrame(
                 [(False, FAILED_MODE, False, None, None, query, [])], FEDERATED_SCHEMA
             ).withColumn("error", F.lit(str(staged_error))).withColumn("direct_error", F.lit(str(direct_error)))
-            save_record(record, out)
-            return record.drop("error", "direct_error")
-
-
-CATEGORY_EXPORT_SCHEMA = (
-    "success boolean, mode string, staged_records bigint, query string, "
-    "rows array<struct<category:string,products:bigint,avg_margin:double>>"
-)
+            return save_record(record, out).drop("error", "direct_error")
 
 
 def category_summary_export(spark: SparkSession, products: DataFrame, root: str) -> DataFrame:

@@ -98,6 +98,14 @@ def parquet_sources(base_dir: str) -> list[SourceSpec]:
     ]
 
 
+def located_source(name: str, location: str) -> SourceSpec:
+    """The source of Bronze table ``name`` at ``FORMAT:PATH``; without a known format, Parquet."""
+    fmt, _, path = location.partition(":")
+    if fmt not in ("parquet", "csv", "sqlite"):
+        fmt, path = "parquet", location
+    return SourceSpec(name, fmt, path, dict(BRONZE_TABLES)[name])
+
+
 def _counts(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 

@@ -2,14 +2,16 @@
 
 A table is stored partitioned by ``bucket = pmod(xxhash64(key...), n)``.  An
 update reads the touched buckets (partition pruning skips the rest), computes
-their new contents, materialises them to the checkpoint folder, and overwrites
-just those partitions (dynamic partition overwrite).  Every bucket written
+their new contents, stores them in a folder of the batch, and overwrites just
+those partitions from there (dynamic partition overwrite).  Every bucket written
 holds at least one row: where a bucket's live rows all go away, a placeholder
 row marked not live keeps the partition and hides the stale files.  Readers
 use :func:`read_live`.
 
-Replaying a batch recomputes the same bucket contents, so a restart after a
-failure neither loses nor doubles rows.
+An overwrite deletes a partition before the new files move in, so a crash there
+leaves the table without rows that only the batch's folder still has.  The
+replayed batch finds them complete in that folder and finishes from it, so a
+restart neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -21,8 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotaflow.checkpoints import checkpoint_root
-
 BUCKET = "bucket"
 LIVE = "is_live"
 DEFAULT_BUCKETS = 64
@@ -76,19 +76,29 @@ def existing_rows(spark: SparkSession, path: str, buckets: list[int]) -> DataFra
     return df.filter(F.col(BUCKET).isin(buckets) & F.col(LIVE))
 
 
-def replace_buckets(spark: SparkSession, rows: DataFrame, buckets: list[int], path: str) -> None:
-    """Overwrite the partitions ``buckets`` of the table at ``path`` with ``rows``.
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as stored at ``path``; what an earlier attempt completed there is kept and returned."""
+    spark = df.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def replace_buckets(spark: SparkSession, rows: DataFrame, buckets: list[int], path: str, stage: str) -> DataFrame:
+    """Overwrite the partitions ``buckets`` of the table at ``path`` with ``rows``; return the rows.
 
     ``rows`` carries the table's columns and ``bucket``; a placeholder row is
-    added for each bucket so that an emptied bucket is replaced too."""
-    checkpoint_root(spark)
+    added for each bucket so that an emptied bucket is replaced too.  ``stage``
+    is a folder for this replacement alone: the contents are stored there first,
+    and a repeated call with the same folder writes those contents again."""
     live = rows.withColumn(LIVE, F.lit(True))
     marks = spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET} long")
     for f in live.schema.fields:
         if f.name not in (BUCKET, LIVE):
             marks = marks.withColumn(f.name, F.lit(None).cast(f.dataType))
     marks = marks.withColumn(LIVE, F.lit(False)).select(*live.columns)
-    content = live.unionByName(marks).checkpoint(eager=True)
+    content = stored_once(live.unionByName(marks), stage)
     (
         content.repartition(BUCKET)
         .write.mode("overwrite")
@@ -96,3 +106,4 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, buckets: list[int], pa
         .partitionBy(BUCKET)
         .parquet(path)
     )
+    return content.filter(F.col(LIVE)).drop(LIVE)

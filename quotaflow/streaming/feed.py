@@ -7,9 +7,10 @@ progress in a checkpoint folder, so it can be stopped at any time and
 restarted without losing or doubling rows:
 
 * Bronze append uses the file sink, which commits each batch exactly once.
-* The other jobs write with ``foreachBatch``; their writes are idempotent
-  (a replayed batch produces the same bucket contents), which makes the
-  at-least-once delivery of ``foreachBatch`` exact.
+* The other jobs write with ``foreachBatch``.  Each batch stores what it is about
+  to write in a folder of its own beside the stream's progress, and a replayed
+  batch finishes from there, which makes the at-least-once delivery of
+  ``foreachBatch`` exact.  Folders of finished batches may be deleted.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from quotaflow.functions.keys import null_safe_on
 from quotaflow.functions.numeric import nan_to_null, safe_ratio
 from quotaflow.operators import commissions as cm
-from quotaflow.operators.enrich import BROADCAST_ROW_LIMIT, CLOSED, enrich_sales, fits_rows, join_dimension
+from quotaflow.operators.enrich import CLOSED, enrich_sales
 from quotaflow.operators.feed import lateness_reason
 from quotaflow.schemas import GOLD_COLUMNS, GOLD_KEYS, TXN_COLUMNS, TXN_SCHEMA
-from quotaflow.sources.files import CSV_READ_OPTIONS
+from quotaflow.sources.files import CSV_READ_OPTIONS, from_csv_text
 from quotaflow.streaming import buckets as bk
 
 DEFAULT_MAX_FILES = 20
@@ -33,14 +34,19 @@ DEFAULT_MAX_FILES = 20
 
 def read_landing(spark: SparkSession, landing: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """The landing area as a stream of transaction rows, oldest drops first."""
-    return (
+    rows = (
         spark.readStream.options(**CSV_READ_OPTIONS)
         .option("maxFilesPerTrigger", str(max_files))
         .option("recursiveFileLookup", "true")
         .schema(TXN_SCHEMA)
         .csv(landing)
-        .select(*TXN_COLUMNS)
     )
+    return from_csv_text(rows)
+
+
+def batch_folder(checkpoint: str, batch_id: int) -> str:
+    """Where a batch keeps what a replay needs; it goes with the stream's progress when that is reset."""
+    return f"{checkpoint}/batches/{batch_id}"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -82,7 +88,7 @@ def commission_totals(
             old = old.drop(bk.LIVE)
             kept = old.join(updates, null_safe_on(old, updates, GOLD_KEYS), "left_anti")
             keep = kept.select(*updates.columns).unionByName(updates)
-        bk.replace_buckets(spark, keep, touched, gold_path)
+        bk.replace_buckets(spark, keep, touched, gold_path, f"{batch_folder(checkpoint, batch_id)}/gold")
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -110,14 +116,15 @@ def silver_upsert(
     The table at ``current_path`` holds every sale's latest version, enriched
     as Silver is, whatever its status; Silver is its closed rows (see
     :func:`read_upserted_silver`), so a sale whose newer version is cancelled
-    or pending leaves Silver.  With ``gold_path``, the Gold groups whose rows
-    changed are recomputed from the merged Silver and replaced."""
+    or pending leaves Silver.  ``ingested_at`` is the time of the batch that last
+    rewrote a sale's bucket.  With ``gold_path``, the Gold groups whose totals
+    changed are replaced (see :func:`refresh_gold_groups`)."""
     sales = stream.filter(F.col("txn_id").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arriving = _latest(batch).withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
-        arriving = arriving.checkpoint(eager=True)
+        folder = batch_folder(checkpoint, batch_id)
+        arriving = bk.stored_once(_latest(batch).withColumn(bk.BUCKET, bk.id_range_bucket("txn_id")), f"{folder}/arriving")
         touched = bk.touched_buckets(arriving)
         if not touched:
             return
@@ -125,19 +132,12 @@ def silver_upsert(
         candidates = arriving
         if old is not None:
             candidates = old.select(*TXN_COLUMNS, bk.BUCKET).distinct().unionByName(arriving)
-        current = _latest(candidates).withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
-        enriched = enrich_sales(current, reps, products, ingested_at=F.current_timestamp())
+        enriched = enrich_sales(_latest(candidates), reps, products, ingested_at=F.current_timestamp())
         enriched = enriched.withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
+        merged = bk.replace_buckets(spark, enriched, touched, current_path, f"{folder}/silver")
         if gold_path is not None:
-            ids = arriving.select("txn_id")
-            before = old.join(ids, "txn_id", "left_semi").select(*GOLD_KEYS) if old is not None else None
-            groups = enriched.join(ids, "txn_id", "left_semi").select(*GOLD_KEYS)
-            if before is not None:
-                groups = groups.unionByName(before)
-            groups = groups.distinct().checkpoint(eager=True)
-        bk.replace_buckets(spark, enriched, touched, current_path)
-        if gold_path is not None:
-            refresh_gold_groups(spark, read_upserted_silver(spark, current_path), groups, gold_path, n_buckets)
+            closed = merged.filter(F.col("status") == F.lit(CLOSED))
+            refresh_gold_groups(spark, closed, touched, gold_path, folder, n_buckets)
 
     _run(sales.writeStream.foreachBatch(merge), checkpoint)
 
@@ -148,25 +148,57 @@ def read_upserted_silver(spark: SparkSession, current_path: str) -> DataFrame:
     return live.filter(F.col("status") == F.lit(CLOSED))
 
 
-def refresh_gold_groups(spark: SparkSession, silver: DataFrame, groups: DataFrame, gold_path: str,
+def partial_totals(silver: DataFrame) -> DataFrame:
+    """What each bucket of sales adds to each Gold group."""
+    return silver.groupBy(bk.BUCKET, *GOLD_KEYS).agg(
+        *cm.sales_totals(), F.sum("margin_pct").alias("margin_sum"), F.count("margin_pct").alias("margin_rows")
+    )
+
+
+def gold_from_partials(parts: DataFrame) -> DataFrame:
+    """Gold groups added up from their buckets' totals."""
+    return (
+        parts.groupBy(*GOLD_KEYS)
+        .agg(
+            F.sum("total_sales").alias("total_sales"),
+            F.sum("total_commission").alias("total_commission"),
+            F.sum("num_transactions").alias("num_transactions"),
+            safe_ratio(F.sum("margin_sum"), F.sum("margin_rows")).alias("avg_margin"),
+        )
+        .withColumn("quota_attainment", safe_ratio("total_sales", "quota"))
+        .select(*GOLD_COLUMNS)
+    )
+
+
+def refresh_gold_groups(spark: SparkSession, silver: DataFrame, buckets: list[int], gold_path: str, folder: str,
                         n_buckets: int = bk.DEFAULT_BUCKETS) -> None:
-    """Recompute the Gold rows of ``groups`` from ``silver``; groups left without rows are removed."""
-    keyed = groups.withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
-    touched = bk.touched_buckets(keyed)
+    """Replace the Gold groups that changed with the ``buckets`` of sales; groups left without sales go.
+
+    ``silver`` holds the new closed sales of those buckets alone.  Their totals per
+    group are kept in a table beside Gold, ``<gold_path>_parts``, so a group is added
+    up from one row per bucket and the other sales are not read again.  ``folder`` is
+    the batch's own; the changed groups are noted there before the old totals go."""
+    parts_path = f"{gold_path}_parts"
+    new = bk.stored_once(partial_totals(silver), f"{folder}/totals")
+    old = bk.existing_rows(spark, parts_path, buckets)
+    changed = new
+    if old is not None:
+        old = old.select(*new.columns)
+        changed = new.subtract(old).unionByName(old.subtract(new))
+    groups = changed.select(*GOLD_KEYS).distinct().withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
+    groups = bk.stored_once(groups, f"{folder}/groups")
+    bk.replace_buckets(spark, new, buckets, parts_path, f"{folder}/parts")
+    touched = bk.touched_buckets(groups)
     if not touched:
         return
-    # The touched groups are usually few: broadcast them (after a bounded size
-    # check) so Silver is scanned but not shuffled to find their rows.
-    wanted = F.broadcast(groups) if fits_rows(groups, BROADCAST_ROW_LIMIT) else groups
-    rows = silver.join(wanted, null_safe_on(silver, groups, GOLD_KEYS), "left_semi")
-    fresh = cm.build_gold(rows).withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
-    old = bk.existing_rows(spark, gold_path, touched)
-    content = fresh
-    if old is not None:
-        old = old.drop(bk.LIVE)
-        kept = old.join(groups, null_safe_on(old, groups, GOLD_KEYS), "left_anti")
-        content = kept.select(*fresh.columns).unionByName(fresh)
-    bk.replace_buckets(spark, content, touched, gold_path)
+    parts = bk.read_live(spark, parts_path)
+    rows = parts.join(groups, null_safe_on(parts, groups, GOLD_KEYS), "left_semi")
+    content = gold_from_partials(rows).withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
+    gold = bk.existing_rows(spark, gold_path, touched)
+    if gold is not None:
+        kept = gold.join(groups, null_safe_on(gold, groups, GOLD_KEYS), "left_anti")
+        content = kept.select(*content.columns).unionByName(content)
+    bk.replace_buckets(spark, content, touched, gold_path, f"{folder}/gold")
 
 
 # ---- daily regional totals and per-file quality ----------------------------------------
@@ -197,7 +229,7 @@ def daily_region_sales(
     so its totals are final."""
     on_time = stream.filter(F.col("status") == F.lit(CLOSED)).filter(lateness_reason(late_after_days).isNull())
     rep_rows = reps.select("rep_id", "region")
-    joined = join_dimension(on_time, rep_rows, "rep_id", "left")
+    joined = on_time.join(rep_rows, "rep_id", "left")
     day = F.timestamp_seconds(F.unix_date("date").cast("long") * F.lit(86400))
     totals = (
         joined.withColumn("day", day)
@@ -208,6 +240,7 @@ def daily_region_sales(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        folder = batch_folder(checkpoint, batch_id)
         updates = batch.select("date", "region", "total_sales", "num_transactions").withColumn(
             bk.BUCKET, F.unix_date("date").cast("long")
         )
@@ -219,15 +252,16 @@ def daily_region_sales(
             kept = old.join(updates, null_safe_on(old, updates, ["date", "region"]), "left_anti")
             content = kept.select(*updates.columns).unionByName(updates)
         if touched:
-            bk.replace_buckets(spark, content, touched, out_path)
+            bk.replace_buckets(spark, content, touched, out_path, f"{folder}/days")
         if closed_path is not None:
-            emit_closed_days(spark, out_path, closed_path, late_after_days)
+            emit_closed_days(spark, out_path, closed_path, late_after_days, folder)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
-def emit_closed_days(spark: SparkSession, totals_path: str, closed_path: str, late_after_days: float) -> None:
-    """Copy the days that have closed and were not emitted yet to ``closed_path``."""
+def emit_closed_days(spark: SparkSession, totals_path: str, closed_path: str, late_after_days: float,
+                     folder: str) -> None:
+    """Copy the days that have closed and were not emitted yet to ``closed_path``, by way of the batch's ``folder``."""
     current = bk.read_table(spark, totals_path)
     if current is None:
         return
@@ -240,11 +274,11 @@ def emit_closed_days(spark: SparkSession, totals_path: str, closed_path: str, la
     done = bk.read_table(spark, closed_path)
     if done is not None:
         closed = closed.join(done.select("date").distinct(), "date", "left_anti")
-    closed = closed.checkpoint(eager=True)
+    closed = bk.stored_once(closed, f"{folder}/closed")
     days = bk.touched_buckets(closed)
     if days:
         bk.replace_buckets(spark, closed.select("date", "region", "total_sales", "num_transactions", bk.BUCKET),
-                           days, closed_path)
+                           days, closed_path, f"{folder}/emitted")
 
 
 def read_daily_region_sales(spark: SparkSession, out_path: str) -> DataFrame:
@@ -284,7 +318,7 @@ def quality_monitor(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counts = file_quality_counts(batch).withColumn(bk.BUCKET, F.lit(int(batch_id)).cast("long"))
-        bk.replace_buckets(spark, counts, [int(batch_id)], out_path)
+        bk.replace_buckets(spark, counts, [int(batch_id)], out_path, f"{batch_folder(checkpoint, batch_id)}/counts")
 
     _run(stream.writeStream.foreachBatch(publish), checkpoint)
 

@@ -106,6 +106,10 @@ def test_ingest_from_a_csv_drop_a_sqlite_table_and_parquet(spark, data_root):
         jobs.SourceSpec("sales_reps", "sqlite", db, REPS_SCHEMA),
         jobs.SourceSpec("products", "parquet", os.path.join(odd, "products.parquet"), PRODUCTS_SCHEMA),
     ]
+    assert [jobs.located_source(s.table_name, f"{s.fmt}:{s.path}") for s in specs] == specs
+    places = [f"--transactions=csv:{csv_path}", f"--reps=sqlite:{db}", f"--products={specs[2].path}"]
+    assert cli.run(spark, ["ingest", "--root", root, *places]) == 0
+    assert cli.run(spark, ["ingest", "--root", root, *places[:2]]) == 1
     counts = {r.table_name: r.row_count for r in jobs.bronze_ingest(spark, specs, root).collect()}
     assert counts == {"transactions": s.txns.count(), "sales_reps": s.reps.count(), "products": s.products.count()}
     bronze = jobs.read_bronze(spark, root)

@@ -66,6 +66,19 @@ def test_suite_is_one_pass_plus_one_grouping(sources):
     assert plan.count("Scan parquet") == 6  # three tables, each listed in the tree and in the details
 
 
-def test_large_dimension_is_not_broadcast(sources):
-    assert enrich.fits_rows(sources.reps, 5) is False
-    assert enrich.fits_rows(sources.reps, 10_000) is True
+def test_a_dimension_beyond_the_size_limit_is_not_broadcast(spark, sources):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = plan_of(enrich.build_silver(sources.txns, sources.reps, sources.products))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_top_reps_add_up_sales_before_the_rep_join(spark, bronze_root, sources):
+    jobs.layer_refresh(spark, bronze_root)
+    plan = ranking.top_reps(jobs.read_silver(spark, bronze_root), sources.reps)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join Inner" in line)
+    assert any("Aggregate [rep_id" in line for line in lines[join:])

@@ -20,6 +20,7 @@ TRICKY = [
     ("T2", None, "P2", -0.0, dt.date(1970, 1, 1), "Closed ", dt.datetime(2024, 1, 2, 3, 4, 5, 1), "f.csv", ""),
     ("T2", None, "P2", -0.0, dt.date(1970, 1, 1), "Closed ", dt.datetime(2024, 1, 2, 3, 4, 5, 1), "f.csv", ""),
     (None, "R3", None, 2.5e6, dt.date(2099, 12, 31), None, dt.datetime(2025, 6, 1), "g.csv", "\\N-like text"),
+    ("\\N", "\\\\N", "N", 1.0, None, "\\", dt.datetime(2025, 6, 1), "g.csv", "\\N"),
 ]
 
 

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotaflow.schemas import PRODUCTS_SCHEMA, REPS_SCHEMA, TXN_SCHEMA
@@ -97,6 +100,39 @@ def test_range_buckets_follow_the_id_number(spark):
 def test_an_emptied_bucket_is_replaced(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
     rows = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "bucket long, k string, v int")
-    bk.replace_buckets(spark, rows, [1, 2], path)
-    bk.replace_buckets(spark, rows.filter(F.col("bucket") == 2).limit(0), [1], path)
+    bk.replace_buckets(spark, rows, [1, 2], path, f"{path}-1")
+    bk.replace_buckets(spark, rows.filter(F.col("bucket") == 2).limit(0), [1], path, f"{path}-2")
     assert sorted(r.k for r in bk.read_live(spark, path).collect()) == ["b"]
+
+
+@pytest.mark.parametrize("crash_at", ["current", "gold_parts", "gold"])
+def test_a_crash_while_replacing_buckets_loses_nothing(spark, monkeypatch, crash_at):
+    """The second batch dies with a table's files deleted; the restarted job still ends in the right state."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(root, "landing")
+    reps, products = _dims(spark)
+    run = lambda: sf.silver_upsert(sf.read_landing(spark, landing), reps, products, f"{root}/current",
+                                   f"{root}/chk", gold_path=f"{root}/gold")
+    _land(spark, landing, FIRST, "drop1")
+    run()
+    # Made-up correction that moves the only sale of R1 that stays closed to R2.
+    _land(spark, landing, [_row("TXN000000000001", "R2", 100.0, "closed", 40)], "drop2")
+    replace = bk.replace_buckets
+
+    def dying(spark, rows, buckets, path, stage):
+        if path != f"{root}/{crash_at}":
+            return replace(spark, rows, buckets, path, stage)
+        replace(spark, rows, buckets, f"{root}/elsewhere", stage)
+        for bucket in buckets:
+            shutil.rmtree(f"{path}/{bk.BUCKET}={bucket}", ignore_errors=True)
+        raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(bk, "replace_buckets", dying)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(bk, "replace_buckets", replace)
+    run()
+    silver = sf.read_upserted_silver(spark, f"{root}/current")
+    assert sorted((r.txn_id, r.rep_id) for r in silver.collect()) == [("TXN000000000001", "R2"), ("TXN000000000003", "R2")]
+    gold = sf.read_live(spark, f"{root}/gold").collect()
+    assert [(r.rep_id, r.total_sales, r.num_transactions, r.avg_margin) for r in gold] == [("R2", 170.0, 2, 0.5)]
