@@ -44,6 +44,29 @@ def build_gold(silver: DataFrame) -> DataFrame:
     )
 
 
+def gold_changes(published: DataFrame, refreshed: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Rep groups that were added, removed or given other totals, with old and new figures.
+
+    Sums count as equal within a relative ``tolerance``.  Both versions are grouped
+    together by their keys, so NULL keys match without a join."""
+
+    def side(gold: DataFrame, name: str) -> DataFrame:
+        return gold.select(*GOLD_KEYS, F.struct("total_sales", "total_commission", "num_transactions").alias(name))
+
+    def same(measure: str):
+        a, b = F.col(f"old.{measure}").cast("double"), F.col(f"new.{measure}").cast("double")
+        close = ~F.isnan(a) & ~F.isnan(b) & (F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)))
+        return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
+
+    both = side(published, "old").unionByName(side(refreshed, "new"), allowMissingColumns=True)
+    groups = both.groupBy(*GOLD_KEYS).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    unchanged = same("total_sales") & same("total_commission") & F.col("old.num_transactions").eqNullSafe(F.col("new.num_transactions"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~unchanged, "changed")
+    figures = {"sales": "total_sales", "commission": "total_commission", "count": "num_transactions"}
+    return groups.withColumn("change", change).where("change IS NOT NULL").select(
+        *GOLD_KEYS, "change", *[F.col(f"{v}.{c}").alias(f"{v}_{name}") for name, c in figures.items() for v in ("old", "new")])
+
+
 def format_commissions(gold: DataFrame) -> DataFrame:
     """Gold rounded for publication, attainment as a percentage (no position)."""
     return gold.select(

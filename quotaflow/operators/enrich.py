@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.rates import DEFAULT_RATE, TIER_RATES, tier_rate
-from quotaflow.schemas import REP_ATTRIBUTES, SILVER_COLUMNS, TXN_COLUMNS
+from quotaflow.schemas import ARRIVAL_COLUMNS, REP_ATTRIBUTES, SILVER_COLUMNS, TXN_COLUMNS
 
 CLOSED = "closed"
 
@@ -53,7 +53,9 @@ def enrich_sales(
     rates=TIER_RATES,
     default_rate: float = DEFAULT_RATE,
 ) -> DataFrame:
-    """Join already-filtered sales to both dimensions and add rate, commission and audit time."""
+    """Join already-filtered sales to both dimensions and add rate, commission and audit time.
+
+    Arrival columns that the sales lack are left out."""
     with_reps = closed.join(reps.select("rep_id", *REP_ATTRIBUTES), "rep_id", "left")
     joined = with_reps.join(products_for_join(products), "product_id", "left")
     if ingested_at is None:
@@ -66,7 +68,7 @@ def enrich_sales(
         joined.withColumn("commission_rate", tier_rate("tier", rates, default_rate))
         .withColumn("commission_amt", commission_amount())
         .withColumn("ingested_at", stamp)
-        .select(*SILVER_COLUMNS)
+        .select(*[c for c in SILVER_COLUMNS if c in closed.columns or c not in ARRIVAL_COLUMNS])
     )
 
 

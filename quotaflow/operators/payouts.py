@@ -1,16 +1,17 @@
-"""Pacing against quota and the commission ledger by pay month."""
+"""Pacing against quota, the commission ledger by pay month, and the run of payable commissions."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.keys import null_safe_on
 from quotaflow.functions.numeric import nan_to_null, safe_ratio
-from quotaflow.functions.rates import DEFAULT_RATE, tier_rate
+from quotaflow.functions.rates import DEFAULT_RATE, TIER_RATES, tier_rate
 from quotaflow.operators.enrich import CLOSED
+from quotaflow.operators.feed import txn_latest_version
 from quotaflow.schemas import GOLD_KEYS
 
 PERIOD_START, PERIOD_MONTHS = dt.date(2023, 1, 1), 24
@@ -73,3 +74,40 @@ def commission_payout_ledger(txns: DataFrame, reps: DataFrame, products: DataFra
         .groupBy("rep_id", "pay_month").agg(F.sum("earned").alias("earned"), F.sum("corrections").alias("corrections"))
         .withColumn("payout", F.col("earned") + F.col("corrections"))
     )
+
+
+#: Sales above this are checked by hand before they are paid.
+LARGEST_AMOUNT = 100_000.0
+
+
+def trimmed(column: str) -> Column:
+    """The text without surrounding white space of any kind."""
+    return F.regexp_replace(column, r"(?U)\A\s+|\s+\z", "")
+
+
+def payable_commissions(txns: DataFrame, reps: DataFrame, products: DataFrame, largest: float = LARGEST_AMOUNT) -> DataFrame:
+    """One row per closed sale in its current version: its commission, or why it is held back.
+
+    Ids, tiers and statuses are compared without regard to case and surrounding white
+    space.  Both dimensions are reduced to one row per id before the joins, so repeated
+    rows never multiply a sale; where they disagree on the rate or margin, the sale is held.
+    """
+    rate = tier_rate(F.lower(trimmed("tier")), {tier.lower(): r for tier, r in TIER_RATES.items()})
+    rates = reps.groupBy(F.upper(trimmed("rep_id")).alias("rep_id")).agg(
+        F.min(rate).alias("rate"), (F.min(rate) == F.max(rate)).alias("one_rate"))
+    usable = F.coalesce(F.col("margin_pct").between(0, 1), F.lit(False))
+    margins = products.groupBy(F.upper(trimmed("product_id")).alias("product_id")).agg(
+        F.min("margin_pct").alias("margin"), (F.every(usable) & (F.min("margin_pct") == F.max("margin_pct"))).alias("one_margin"))
+    sales = txn_latest_version(txns).where(F.lower(trimmed("status")) == CLOSED).select(
+        "txn_id", F.upper(trimmed("rep_id")).alias("rep_id"), F.upper(trimmed("product_id")).alias("product_id"), "amount")
+    reason = (
+        F.when(F.col("one_rate").isNull(), "rep").when(~F.col("one_rate"), "rate")
+        .when(F.col("one_margin").isNull(), "product").when(~F.col("one_margin"), "margin")
+        .when(~F.coalesce(F.col("amount").between(0, largest), F.lit(False)), "amount")
+    )
+    return (
+        sales.join(rates, "rep_id", "left").join(margins, "product_id", "left")
+        .withColumn("hold_reason", reason)
+        .select("txn_id", "rep_id", "product_id", "amount",
+                F.when(F.col("hold_reason").isNull(), F.col("amount") * F.col("rate") * F.col("margin")).alias("commission_amt"), "hold_reason")
+    )

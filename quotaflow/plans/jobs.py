@@ -11,18 +11,19 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from quotaflow.checkpoints import checkpoint_root
 from quotaflow.operators import commissions as cm
 from quotaflow.operators import quality as dq
 from quotaflow.operators.enrich import build_silver
 from quotaflow.operators.profile import require_schemas, schema_check
 from quotaflow.plans.workspace import layer_path
-from quotaflow.schemas import PRODUCTS_SCHEMA, REPS_SCHEMA, TXN_SCHEMA
+from quotaflow.schemas import PRODUCTS_SCHEMA, REPS_SCHEMA, TXN_SCHEMA, delivered_schema
 from quotaflow.sources.files import CSV_READ_OPTIONS, read_csv
 from quotaflow.sources.layers import layer_exists, read_layer, write_layer, write_layer_counted
 from quotaflow.sources.sqlite import read_sqlite_table
@@ -74,9 +75,13 @@ class SourceSpec:
             return spark.read.format("jdbc").options(**self.options).load().schema
         return spark.read.format(self.fmt).options(**self.options).load(self.path).schema
 
+    def as_delivered(self, spark: SparkSession) -> SourceSpec:
+        """This source without the arrival columns that it does not hold."""
+        return replace(self, schema=delivered_schema(self.schema, self.stored_schema(spark).names))
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.fmt == "csv":
-            return read_csv(spark, self.path, self.schema)
+            return conform(read_csv(spark, self.path, self.stored_schema(spark)), self.schema)
         if self.fmt == "sqlite":
             return read_sqlite_table(spark, self.path, self.options.get("table", self.table_name), self.schema)
         if self.fmt == "jdbc":
@@ -124,10 +129,12 @@ def bronze_ingest(
 
     All sources are checked first; if any is missing, nothing is written and the
     error names every missing one.  With ``check_schemas`` a missing, extra or
-    mistyped column also stops the ingest before any write."""
+    mistyped column also stops the ingest before any write; only the columns that
+    the landing area adds to a transaction may be absent."""
     missing = [f"{s.table_name} ({s.path})" for s in sources if not s.exists(spark)]
     if missing:
         raise MissingInputError("sources", missing)
+    sources = [s.as_delivered(spark) for s in sources]
     if check_schemas:
         require_schemas(source_schema_check(spark, sources))
     rows = []
@@ -141,9 +148,8 @@ def read_bronze(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     missing = [name for name, _ in BRONZE_TABLES if not layer_exists(spark, layer_path(root, "bronze", name))]
     if missing:
         raise MissingInputError("bronze tables", missing)
-    return {
-        name: conform(read_layer(spark, layer_path(root, "bronze", name)), schema) for name, schema in BRONZE_TABLES
-    }
+    stored = {name: read_layer(spark, layer_path(root, "bronze", name)) for name, _ in BRONZE_TABLES}
+    return {name: conform(stored[name], delivered_schema(schema, stored[name].columns)) for name, schema in BRONZE_TABLES}
 
 
 def write_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str, ingested_at=None) -> int:
@@ -264,7 +270,26 @@ def row_count_audit(spark: SparkSession, sources: Sequence[SourceSpec], root: st
     return _counts(spark, rows)
 
 
-def write_quarantine(flagged: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Split rows flagged with ``valid`` into a valid table and a quarantine table."""
-    write_layer(flagged.filter(F.col("valid")), valid_path)
-    write_layer(flagged.filter(~F.col("valid")), quarantine_path)
+def write_split(rows: DataFrame, passed: Column, passed_path: str, held_path: str) -> None:
+    """Write the rows where ``passed`` is true to one table and all others to another.
+
+    The rows are stored first, so they are worked out once for both tables."""
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    passed = F.coalesce(passed, F.lit(False))
+    write_layer(rows.filter(passed), passed_path)
+    write_layer(rows.filter(~passed), held_path)
+
+
+def publish_gold(spark: SparkSession, gold: DataFrame, root: str) -> DataFrame:
+    """Replace the published Gold and return the rep groups whose totals changed.
+
+    The new Gold is written beside the published one, which stays readable until the
+    changes are stored; without a published Gold every group is new."""
+    published, refreshed, changes = (layer_path(root, "gold", t) for t in ("commissions", "commissions_next", "commission_changes"))
+    write_layer(gold, refreshed)
+    new = read_layer(spark, refreshed)
+    old = read_layer(spark, published) if layer_exists(spark, published) else new.limit(0)
+    write_layer(cm.gold_changes(old, new), changes)
+    write_layer(new, published)
+    return read_layer(spark, changes)

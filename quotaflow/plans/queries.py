@@ -8,6 +8,7 @@ checkpoint directory (see :mod:`quotaflow.plans.workspace`).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -205,8 +206,8 @@ def raw_txn_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
         "txn_id", "received_at", "source_file", (F.size("failed_rules") == 0).alias("valid"), "failed_rules"
     )
     root = new_run_dir(spark, "raw_txn_quarantine")
-    jobs.write_quarantine(flagged, layer_path(root, "bronze", "transactions_valid"),
-                          layer_path(root, "quarantine", "transactions"))
+    jobs.write_split(flagged, F.col("valid"), layer_path(root, "bronze", "transactions_valid"),
+                     layer_path(root, "quarantine", "transactions"))
     return read_layer(spark, layer_path(root, "bronze", "transactions_valid")).unionByName(
         read_layer(spark, layer_path(root, "quarantine", "transactions"))
     )
@@ -468,3 +469,24 @@ def commission_payout_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rep and pay month, commission earned and corrections in the month they arrive."""
     s = read_sources(spark, base_dir)
     return payouts.commission_payout_ledger(s.txns, s.reps, s.products)
+
+
+def payable_commissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commission of every closed sale on cleaned data; doubtful sales are held back with a reason."""
+    s = read_sources(spark, base_dir)
+    root = new_run_dir(spark, "payable_commissions")
+    paths = layer_path(root, "gold", "payable_sales"), layer_path(root, "quarantine", "held_sales")
+    jobs.write_split(payouts.payable_commissions(s.txns, s.reps, s.products), F.col("hold_reason").isNull(), *paths)
+    return read_layer(spark, paths[0]).unionByName(read_layer(spark, paths[1]))
+
+
+LAST_PUBLISHED = dt.datetime(2025, 1, 15, tzinfo=dt.timezone.utc)
+
+
+def gold_refresh_changes(spark: SparkSession, base_dir: str, last_published: dt.datetime = LAST_PUBLISHED) -> DataFrame:
+    """Rep groups whose commission totals have changed since Gold was published at ``last_published``."""
+    s = read_sources(spark, base_dir)
+    root = new_run_dir(spark, "gold_refresh_changes")
+    before = s.txns.where(F.col("received_at") < F.lit(last_published))
+    write_layer(cm.build_gold(enrich.build_silver(before, s.reps, s.products)), layer_path(root, "gold", "commissions"))
+    return jobs.publish_gold(spark, _gold(spark, base_dir), root)

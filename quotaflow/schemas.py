@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -53,6 +55,8 @@ SOURCE_SCHEMAS = {
 }
 
 TXN_COLUMNS = [f.name for f in TXN_SCHEMA.fields]
+# What the landing area adds to a sale; a feed straight from the sales system lacks these.
+ARRIVAL_COLUMNS = ["received_at", "source_file", "note"]
 REP_ATTRIBUTES = ["name", "region", "tier", "quota"]
 PRODUCT_ATTRIBUTES = ["product_name", "category", "margin_pct"]
 
@@ -75,3 +79,8 @@ GOLD_COLUMNS = GOLD_KEYS + [
     "quota_attainment",
 ]
 REPORT_COLUMNS = ["position"] + GOLD_COLUMNS
+
+
+def delivered_schema(schema: StructType, columns: Sequence[str]) -> StructType:
+    """``schema`` without the arrival columns that are not among ``columns``."""
+    return StructType([f for f in schema.fields if f.name in columns or f.name not in ARRIVAL_COLUMNS])
