@@ -70,16 +70,15 @@ class NoticeMatcher:
         Cauchy-Schwarz inequality; so only blocks with an anchor word are compared.
         """
         best: tuple[float, str] | None = None
-        lowered, done = text.lower(), set()
+        lowered, compared = text.lower(), {"\n": -1, "\n\n": -1}
         for end, _ in self.anchors.iter(lowered):
-            for mark in ("\n", "\n\n"):
-                start = lowered.rfind(mark, 0, end) + 1
-                stop = lowered.find(mark, end)
-                block = (start, stop if stop >= 0 else len(lowered))
-                if block in done:
+            for mark, done in compared.items():
+                if end < done:
                     continue
-                done.add(block)
-                weights = self.weights(words(lowered[slice(*block)]))
+                start, stop = lowered.rfind(mark, max(done, 0), end) + 1, lowered.find(mark, end)
+                start, stop = max(start, done, 0), stop if stop >= 0 else len(lowered)
+                compared[mark] = stop
+                weights = self.weights(words(lowered[start:stop]))
                 for name, notice in self.notices:
                     cosine = sum(x * weights.get(w, 0.0) for w, x in notice.items())
                     if cosine >= LEAST_COSINE and (best is None or (-cosine, name) < (-best[0], best[1])):
