@@ -10,51 +10,82 @@ from pyspark.sql import functions as F
 
 #: Repetition rates above this are refused: the inverted distribution is written out as a table.
 MOST_REPEATS = 50.0
+#: Sources are balanced by this power of their sizes; small ones repeat so many times at most.
+TEMPER, BALANCED_REPEATS = 0.7, 4.0
 
 
-def repetition_rates(docs: DataFrame, weights: Mapping[str, float]) -> tuple[dict[str, float], float]:
+def balanced_weights(docs: DataFrame) -> tuple[dict[str, float], float]:
+    """A target weight for every source, and the size of the mixture in sizes of the input.
+
+    Weights follow the tempered sizes, which lifts small sources.  The mixture is just so
+    large that the largest source needs no thinning, so no source loses documents.  Rows
+    without a source count as one source, which has what the weights leave of 1.
+    """
+    sizes = {r[0]: float(r[1]) for r in docs.groupBy("source").agg(F.sum(F.char_length("text"))).collect() if r[1]}
+    largest, total = max(sizes.values(), default=1.0), sum(sizes.values()) or 1.0
+    mixed = {s: n * min((largest / n) ** (1 - TEMPER), BALANCED_REPEATS) for s, n in sizes.items()}
+    whole = sum(mixed.values()) or total
+    return {s: n / whole for s, n in mixed.items() if s is not None}, whole / total
+
+
+def repetition_rates(docs: DataFrame, weights: Mapping[str, float], size: float = 1.0) -> tuple[dict[str, float], float]:
     """Mean repetitions of each listed source, and of all others together.
 
     The listed sources get their weights as shares of the mixed characters, the others
-    share the rest in proportion to their sizes, and the mixture is as large as the
-    input.  A listed source without text gets the rate 0, and its weight goes to nobody.
+    share the rest in proportion to their sizes, and the mixture is ``size`` times as large
+    as the input.  A listed source without text gets the rate 0, and its weight goes to
+    nobody.  If the others have no text, they need no share and get the rate 1.
     """
     if any(w < 0 for w in weights.values()) or sum(weights.values()) > 1 + 1e-9:
         raise ValueError("weights must be at least 0 and sum to 1 at most")
     group = F.when(F.col("source").isin(*weights), F.col("source")) if weights else F.lit(None).cast("string")
     sizes = {r[0]: float(r[1] or 0) for r in docs.groupBy(group.alias("s")).agg(F.sum(F.char_length("text"))).collect()}
-    total = sum(sizes.values())
+    total = size * sum(sizes.values())
     rates = {s: w * total / sizes[s] if sizes.get(s) else 0.0 for s, w in weights.items()}
-    others = (1 - sum(weights.values())) * total / sizes[None] if sizes.get(None) else 0.0
+    others = (1 - sum(weights.values())) * total / sizes[None] if sizes.get(None) else 1.0
     if max([others, *rates.values()]) > MOST_REPEATS:
         raise ValueError(f"a source would repeat more than {MOST_REPEATS:g} times")
     return rates, others
 
 
-def poisson_count(uniform: Column, rate: float) -> Column:
-    """The Poisson distribution with this mean, inverted at a uniform draw from [0, 1)."""
-    below, term, steps = 0.0, math.exp(-rate), []
-    for k in range(int(rate + 12 * math.sqrt(rate) + 12)):
+def count_steps(rate: float) -> Column:
+    """Where a uniform draw from [0, 1) passes to the next count; the counts have this mean.
+
+    Under a mean of 1 counts are Poisson distributed.  From 1 on, every document stays once
+    and only its further copies are, as a plain Poisson count would drop up to 37% of them.
+    """
+    sure = rate > 1 - 1e-9
+    mean = max(rate - sure, 0.0)
+    below, term, steps = 0.0, math.exp(-mean), [0.0] * sure
+    for k in range(int(mean + 12 * math.sqrt(mean) + 12)):
         below += term
-        steps.append(below)
-        term *= rate / (k + 1)
-    return F.size(F.filter(F.array(*map(F.lit, steps)), lambda s: s <= uniform)) if rate else F.lit(0)
+        steps.append(below if mean else 1.0)
+        term *= mean / (k + 1)
+    return F.array(*map(F.lit, steps))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, float], seed: int = 0) -> DataFrame:
-    """``docs`` with every document repeated by its Poisson count, in a globally random order.
+def mix_sources(docs: DataFrame, weights: Mapping[str, float], seed: int = 0, size: float = 1.0) -> DataFrame:
+    """``docs`` with every document repeated by its random count, in a globally random order.
 
     ``copy`` numbers the copies from 1 and replaces a column of that name.  The draw and
     the order hang on the seed, the document id and the copy alone, so a lost task that
     runs again makes the same rows.  A null source counts among the unlisted ones; null
     and empty texts have no size but are drawn like others.  Repeated rows get equal counts.
     """
-    rates, others = repetition_rates(docs, weights)
+    rates, others = repetition_rates(docs, weights, size)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("count"), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
-    count = poisson_count(draw, others)
-    for source, rate in rates.items():
-        count = F.when(F.col("source") == source, poisson_count(draw, rate)).otherwise(count)
+    steps = count_steps(others)
+    if rates:
+        listed = F.create_map(*(x for source, rate in rates.items() for x in (F.lit(source), count_steps(rate))))
+        steps = F.coalesce(F.try_element_at(listed, F.col("source")), steps)
+    count = F.size(F.filter(steps, lambda s: s <= draw))
     copies = docs.withColumn("copy", count).where("copy > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copy"))))
     place = F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "copy")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return copies.repartition(partitions, place).sortWithinPartitions(place)
+
+
+def balance_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``docs`` mixed to the balanced weights of their own sources."""
+    weights, size = balanced_weights(docs)
+    return mix_sources(docs, weights, seed, size)

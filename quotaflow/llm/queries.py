@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from quotaflow.llm import bpe, mixing, mtree, quality, secret_scan, simhash, unigram, warc
 
-#: The source that outweighs all others, and the share of the mixture it is to have.
-SOURCE_WEIGHTS = {"src0": 0.2}
 SHINGLE_WORDS, MAX_BITS = 3, 2
 
 
@@ -44,8 +42,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents repeated or left out so that no source outweighs the others, in random order."""
-    return mixing.mix_sources(_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    """The documents, those of smaller sources repeated so that large ones outweigh them less, in random order."""
+    return mixing.balance_sources(_table(spark, folder, "documents"))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
