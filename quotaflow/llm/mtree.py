@@ -93,13 +93,11 @@ def best_first(query: np.ndarray, query_id: int, to_router: float, top: float, p
             page["seen"] = to_centre
             heapq.heappush(heap, (max(to_centre - page["radius"], bound), True, i))
             continue
-        near = np.flatnonzero(np.abs(page["seen"] - page["to_centre"]) <= distance_limit())
+        near = np.flatnonzero((np.abs(page["seen"] - page["to_centre"]) <= distance_limit()) & (page["ids"] != query_id))
         scores = page["vectors"][near] @ query
         ids = page["ids"][near]
-        for at in np.lexsort((ids, -scores))[:k + 1]:
+        for at in np.lexsort((ids, -scores))[:k]:
             item = (int(scores[at]), -int(ids[at]))
-            if ids[at] == query_id:
-                continue
             if len(best) < k:
                 heapq.heappush(best, item)
             elif item > best[0]:
@@ -112,7 +110,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables have ``vec_id`` and ``vector`` (longs; shorter vectors are filled up with
     zeros).  Rows with a null id or vector take no part, and a query never meets rows of
-    its own id.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
+    its own id.  Repeated rows count once; of queries that share an id but not a vector,
+    the one with the smallest vector is answered.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller id.  Squared norms must stay under 2**52.
     """
     ship_package()
@@ -121,7 +120,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     usable = "vec_id IS NOT NULL AND vector IS NOT NULL"
     norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     vectors = vectors.where(usable).select("vec_id", "vector").checkpoint()
-    queries = queries.where(usable).select(F.col("vec_id").alias("query_id"), "vector").checkpoint()
+    queries = queries.where(usable).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector")).checkpoint()
     width, top, asked = (vectors.unionByName(queries.withColumnRenamed("query_id", "vec_id"))
                          .agg(F.max(F.size("vector")), F.max(norm), F.lit(0)).first())
     width, top, asked = width or 1, top or 0.0, queries.count()
@@ -143,6 +142,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         ids, raw = rows["vec_id"].to_numpy(), matrix(rows["vector"], width)
+        if len(np.unique(ids)) < len(ids):
+            _, once = np.unique(np.column_stack([ids, raw]), axis=0, return_index=True)
+            ids, raw = ids[once], raw[once]
         points, router, found = lift(raw, top), int(rows["router"].iloc[0]), []
         for part in pages_of(points):
             to_centre = distances(points[part], points[part[:1]])[:, 0]

@@ -52,6 +52,13 @@ def test_top_k_equals_all_products(spark, monkeypatch):
     assert mtree.top_k(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_repeated_rows_take_no_ranks(spark):
+    rows = [(i, [i, 1]) for i in range(1, 12)]
+    table = spark.createDataFrame(rows + [(11, [11, 1])] * 7 + [(10, [10, 1])], "vec_id long, vector array<long>")
+    found = [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in mtree.top_k(table, table.where("vec_id = 11"), 5).collect()]
+    assert sorted(found) == [(11, n, 11 - n, 11 * (11 - n) + 1) for n in range(1, 6)]
+
+
 def test_vectors_with_null_or_infinite_components_take_no_part(spark):
     table = spark.createDataFrame([(1, [0.5, -0.001]), (2, [None, 1.0]), (3, [float("nan")]), (4, [float("-inf")]), (5, None), (6, [])], "vec_id int, v array<float>")
     assert [r[0] for r in table.select(mtree.lattice(table["v"])).collect()] == [[128, -1], None, None, None, None, []]
