@@ -1,6 +1,6 @@
 """Licences of files: TF-IDF cosine of their headers to notice templates, then inheritance.
 
-Every line and paragraph of a text is compared with short notices of known licences.
+Notices, file headers and openings of known licences are looked for anywhere in a text.
 A file without a notice of its own takes the licence of the nearest directory above it
 that holds a licence file.
 """
@@ -12,28 +12,61 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.runtime import ship_package
 
-#: The usual notices, by SPDX identifier.
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def gnu_notices(name: str, version: str, date: str) -> list[str]:
+    """A short notice, the header of source files, and the opening of the licence file."""
+    return [
+        f"licensed under the GNU {name}, version {version}",
+        f"GNU {name} v{version}",
+        f"under the terms of the GNU {name} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version",
+        f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation",
+        f"GNU {name} Version {version}, {date} Copyright (C) Free Software Foundation, Inc.",
+    ]
+
+
+#: Notices, file headers and openings of licence files, by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC0-1.0": ["Released into the public domain under CC0 1.0"],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    ],
+    "MIT": [
+        "Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)", "MIT License Copyright (c)",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    ],
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "BSD-3-Clause": [
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
+        "licensed under the BSD 3-Clause License",
+    ],
+    "GPL-2.0": gnu_notices("General Public License", "2", "June 1991"),
+    "GPL-3.0": gnu_notices("General Public License", "3", "29 June 2007"),
+    "LGPL-2.1": gnu_notices("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": gnu_notices("Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": gnu_notices("Affero General Public License", "3", "19 November 2007"),
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    "CC0-1.0": ["Released into the public domain under CC0 1.0", "CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"],
+} | {
+    f"CC-{short}-4.0": [f"Licensed under CC {short} 4.0", f"Creative Commons {long} 4.0 International", f"creativecommons.org/licenses/{short}/4.0"]
+    for short, long in CREATIVE_COMMONS.items()
 }
+for _name, _texts in NOTICES.items():
+    _texts += [f"SPDX-License-Identifier: {_name}{end}" for end in (("", "-only", "-or-later") if "GPL" in _name else ("",))]
 LEAST_COSINE = 0.7
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+#: A notice names its licence by these words and by its numbers: a text without them is about another licence.
+NAMING = re.compile(r"^(apache|mit|mozilla|bsd|lesser|affero|by|by-.*|attribution.*|.*\d.*)$")
+#: Words that make another licence of a notice that lacks them, also where they stand so many words before it.
+OTHERWISE, BEFORE = frozenset(("lesser", "library", "affero")), 8
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([._-].*)?$"
 
 
@@ -46,44 +79,46 @@ class NoticeMatcher:
 
     def __init__(self, frequencies: dict[str, int], documents: int) -> None:
         self.frequencies, self.documents = frequencies, documents
-        self.notices = [(name, self.weights(words(text))) for name, texts in NOTICES.items() for text in texts]
-        self.anchors = ahocorasick.Automaton()
-        for _, weights in self.notices:
-            left = 1.0
-            for word, weight in sorted(weights.items(), key=lambda x: -x[1]):
-                if left < LEAST_COSINE**2:
-                    break
-                self.anchors.add_word(word, word)
-                left -= weight**2
-        self.anchors.make_automaton()
-
-    def weights(self, found: list[str]) -> dict[str, float]:
-        """TF-IDF weights of length 1; words outside the notices count as found in no document."""
-        raw = {w: n * (math.log((1 + self.documents) / (1 + self.frequencies.get(w, 0))) + 1) for w, n in Counter(found).items()}
-        norm = math.sqrt(sum(x * x for x in raw.values())) or 1.0
-        return {w: x / norm for w, x in raw.items()}
+        self.notices = []
+        #: For each anchor word, the notices that have it and its places in them.
+        self.anchors: dict[str, list[tuple[int, int]]] = {}
+        for name, texts in NOTICES.items():
+            for found in map(words, texts):
+                raw = self.raw_weights(found)
+                size = math.sqrt(sum(x * x for x in raw.values()))
+                needed = frozenset(w for w in raw if NAMING.match(w))
+                left = 1.0
+                for word, weight in sorted(raw.items(), key=lambda x: (-x[1], x[0])):
+                    if left < LEAST_COSINE**2:
+                        break
+                    self.anchors.setdefault(word, []).extend((len(self.notices), at) for at, w in enumerate(found) if w == word)
+                    left -= (weight / size) ** 2
+                self.notices.append((name, raw, size, len(found), needed, OTHERWISE - raw.keys()))
+
+    def raw_weights(self, found: list[str]) -> dict[str, float]:
+        """TF-IDF weights; words outside the notices count as found in no document."""
+        return {w: n * (math.log((1 + self.documents) / (1 + self.frequencies.get(w, 0))) + 1) for w, n in Counter(found).items()}
 
     def match(self, text: str) -> tuple[str | None, float | None]:
-        """The licence whose notice is most like a line or paragraph of the text.
+        """The licence whose notice has the most weight in the text, and the notice's cosine.
 
-        Without its anchor words a block cannot reach the least cosine, by the
-        Cauchy-Schwarz inequality; so only blocks with an anchor word are compared.
+        A notice is compared with windows of its own length, laid so that an anchor word
+        falls on its place in the notice.  Without its anchor words a window cannot reach
+        the least cosine, by the Cauchy-Schwarz inequality.
         """
-        best: tuple[float, str] | None = None
-        lowered, compared = text.lower(), {"\n": -1, "\n\n": -1}
-        for end, _ in self.anchors.iter(lowered):
-            for mark, done in compared.items():
-                if end < done:
-                    continue
-                start, stop = lowered.rfind(mark, max(done, 0), end) + 1, lowered.find(mark, end)
-                start, stop = max(start, done, 0), stop if stop >= 0 else len(lowered)
-                compared[mark] = stop
-                weights = self.weights(words(lowered[start:stop]))
-                for name, notice in self.notices:
-                    cosine = sum(x * weights.get(w, 0.0) for w, x in notice.items())
-                    if cosine >= LEAST_COSINE and (best is None or (-cosine, name) < (-best[0], best[1])):
-                        best = (cosine, name)
-        return (best[1], best[0]) if best else (None, None)
+        best: tuple[float, str, float] | None = None
+        found = words(text)
+        windows = {(n, max(at - place, 0)) for at, w in enumerate(found) if w in self.anchors for n, place in self.anchors[w]}
+        for n, start in windows:
+            name, notice, size, length, needed, otherwise = self.notices[n]
+            window = found[start:start + length]
+            if not needed.issubset(window) or not otherwise.isdisjoint(found[max(start - BEFORE, 0):start + length]):
+                continue
+            weights = self.raw_weights(window)
+            cosine = sum(x * weights.get(w, 0.0) for w, x in notice.items()) / size / math.sqrt(sum(x * x for x in weights.values()))
+            if cosine >= LEAST_COSINE and (best is None or (-cosine * size, name) < (-best[0], best[1])):
+                best = (cosine * size, name, cosine)
+        return (best[1], min(best[2], 1.0)) if best else (None, None)
 
 
 def word_frequencies(files: DataFrame) -> dict[str, int]:
@@ -95,7 +130,7 @@ def word_frequencies(files: DataFrame) -> dict[str, int]:
         found: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                found.update(known.intersection(w.strip(".,;:()\"'") for w in set(text.lower().split())))
+                found.update(known.intersection(words(text)))
         yield pd.DataFrame({"word": list(found.keys()), "n": list(found.values())}).astype({"word": object, "n": "int64"})
 
     counts = files.select(F.coalesce("text", F.lit("")).alias("text")).mapInPandas(count, "word string, n long")
