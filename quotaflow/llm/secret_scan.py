@@ -1,6 +1,7 @@
 """Secrets in texts: random strings, told from harmless ones by a random forest.
 
-Candidates are long words with a digit.  The forest weighs their length, how often
+Candidates are long words with a digit, documented key formats, and whatever is assigned
+to a credential word.  The forest weighs their length, how often
 neighbouring characters change their kind, how much of them a dictionary covers, the
 path of the text and the words before them.  It is trained from labelled findings with
 Spark's own forest and then written out as a column expression, so texts are scanned
@@ -17,8 +18,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word part of 16 or more characters with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
+KEY_FORMAT = "(?:AKIA|ASIA)[A-Z2-7]{16}|gh[pousr]_[A-Za-z0-9]{36}"
+CREDENTIAL = "(?i:passw(?:or)?d|token|secret|api[_-]?key|credential|auth)"
+#: Up to the closing quote or, without quotes, to white space.  The first look behind is only a quick one.
+ASSIGNED = (r"(?<=[=:][>\s\"'`]{0,4})(?:(?<=" + CREDENTIAL + r"[\"'\]]{0,2}\s{0,2}[:=]{1,2}>?\s{0,2}[\"'`])[^\"'`\n]+(?=[\"'`])"
+            r"|(?<=" + CREDENTIAL + r"[\"'\]]{0,2}\s{0,2}[:=]{1,2}>?\s{0,2})(?![=:>])[^\s\"'`]*[^\s\"'`.,;)])")
+#: An assigned value, a key, or a word part of 16 or more characters with a digit in it.
+CANDIDATE = (ASSIGNED + "|(?<![A-Za-z0-9+/_-])(?:(?:" + KEY_FORMAT + ")(?![A-Za-z0-9+/_-])"
+             "|(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+)")
 #: Ordinary words of code and configuration: what they cover of a string is not random.
 DICTIONARY = ("access", "admin", "build", "client", "commit", "config", "data", "default", "demo", "dummy", "example",
               "file", "image", "index", "local", "name", "null", "page", "password", "placeholder", "sample", "server",
@@ -26,7 +33,7 @@ DICTIONARY = ("access", "admin", "build", "client", "commit", "config", "data",
 HARMLESS_PATH = r"(?i)(^|[/_.-])(test|tests|example|examples|docs|fixture|fixtures|sample|samples|vendor|lock)([/_.-]|$)"
 CREDENTIAL_WORD = r"(?i)(passw(or)?d|token|secret|api[_-]?key|credential|auth)[^A-Za-z0-9]{0,6}$"
 HARMLESS_WORD = r"(?i)(commit|sha\d*|md5|checksum|digest|uuid|guid|order|card|isbn|hash)[^A-Za-z0-9]{0,6}$"
-FEATURES = ("length", "changes", "digits", "uppers", "hex", "covered", "harmless_path", "credential_word", "harmless_word")
+FEATURES = ("length", "changes", "digits", "uppers", "others", "hex", "covered", "harmless_path", "credential_word", "harmless_word")
 MASK = "[SECRET]"
 LEAST_SHARE = 0.5
 #: Characters before a candidate in which its neighbouring words are looked for.
@@ -50,7 +57,8 @@ def candidates(text: Column, path: Column) -> Column:
             word.alias("secret"), before.alias("before"),
             F.char_length(word).cast("double").alias("length"),
             _share(word, "[0-9](?=[A-Za-z])|[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])").alias("changes"),
-            _share(word, "[0-9]").alias("digits"), _share(word, "[A-Z]").alias("uppers"), _share(word, "[0-9a-f]").alias("hex"),
+            _share(word, "[0-9]").alias("digits"), _share(word, "[A-Z]").alias("uppers"),
+            _share(word, "[^A-Za-z0-9]").alias("others"), _share(word, "[0-9a-f]").alias("hex"),
             (1 - F.char_length(rest) / F.char_length(word)).alias("covered"), harmless.alias("harmless_path"),
             F.when(before.rlike(CREDENTIAL_WORD), 1.0).otherwise(0.0).alias("credential_word"),
             F.when(before.rlike(HARMLESS_WORD), 1.0).otherwise(0.0).alias("harmless_word"))
@@ -66,14 +74,16 @@ def findings(docs: DataFrame, path: str = "source") -> DataFrame:
 def rule_labels(found: DataFrame) -> DataFrame:
     """Findings with a ``label`` from rules that are certain; the others are left out.
 
-    For use where nobody has labelled findings.  A documented key format, or a long string
-    assigned to a credential word, is a secret (1).  A string of digits alone, a string
-    after a harmless word, or one that ordinary words mostly cover is not (0).
+    For use where nobody has labelled findings.  A documented key format, or a string of
+    six or more characters assigned to a credential word, is a secret (1).  Other digits
+    alone, a string after a harmless word, one that ordinary words mostly cover, a single
+    word in letters of one case, and a call or a reference are not (0).
     """
-    key = F.col("secret").rlike("^(AKIA|ASIA)[A-Z2-7]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$")
+    secret, assigned = F.col("secret"), F.col("credential_word") == 1
+    plain = secret.rlike(r"^[A-Za-z]?[a-z]*$|^[A-Z]+$|^[$%{<]+[A-Za-z]|^[A-Za-z_.]+[(\[]")
     label = (
-        F.when(F.col("secret").rlike("^[0-9]+$") | (F.col("harmless_word") == 1) | (F.col("covered") >= 0.5), 0.0)
-        .when(key | (F.col("credential_word") == 1), 1.0)
+        F.when((secret.rlike("^[0-9]+$") & ~assigned) | (F.col("harmless_word") == 1) | (F.col("covered") >= 0.5), 0.0)
+        .when(secret.rlike(f"^(?:{KEY_FORMAT})$"), 1.0).when(plain, 0.0).when(assigned & (F.col("length") >= 6), 1.0)
     )
     return found.withColumn("label", label).where("label IS NOT NULL")
 
