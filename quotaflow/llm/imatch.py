@@ -22,7 +22,7 @@ from quotaflow.runtime import ship_package
 #: Terms in more than this share of the documents say too little, those in fewer than the second are noise.
 COMMONEST, RAREST = 0.1, 0.002
 #: Subsets keep one in 2**level of the lexicon's terms; so many are drawn for each level.
-LEVELS = (0, 1, 2, 3, 4, 5, 6, 7)
+LEVELS = tuple(range(16))
 DRAWS = 16
 SEEDS = np.arange(1, DRAWS + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)
 #: Distinct terms that a task counts before it passes the counts on.
@@ -73,11 +73,15 @@ def fingerprint_of(text: str, terms: np.ndarray) -> str:
         return "0000" * DRAWS * len(LEVELS)
     mixed = (kept[:, None] ^ SEEDS) * np.uint64(0xFF51AFD7ED558CCD)
     mixed ^= mixed >> np.uint64(32)
-    hashes = np.empty((DRAWS, len(LEVELS)), dtype=">u2")
+    hashes = np.zeros((len(LEVELS), DRAWS), dtype=">u2")
     for at, level in enumerate(LEVELS):
         chosen = mixed & np.uint64((1 << level) - 1) == 0
+        used = chosen.any(axis=1)
+        mixed, chosen = mixed[used], chosen[used]
+        if not len(mixed):
+            break
         digest = np.where(chosen, mixed, 0).sum(axis=0, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)
-        hashes[:, at] = np.where(chosen.any(axis=0), (digest >> np.uint64(32)) % np.uint64(0xFFFF) + np.uint64(1), 0)
+        hashes[at] = np.where(chosen.any(axis=0), (digest >> np.uint64(32)) % np.uint64(0xFFFF) + np.uint64(1), 0)
     return hashes.tobytes().hex()
 
 
@@ -89,9 +93,9 @@ def likeness_of(a: str, b: str) -> float:
     """
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(bytes.fromhex(s), dtype=">u2").reshape(DRAWS, len(LEVELS)) for s in (a, b))
-    told = ((x > 0) | (y > 0)).sum(axis=0)
-    same = ((x == y) & (x > 0)).sum(axis=0)
+    x, y = (np.frombuffer(bytes.fromhex(s), dtype=">u2").reshape(len(LEVELS), DRAWS) for s in (a, b))
+    told = ((x > 0) | (y > 0)).sum(axis=1)
+    same = ((x == y) & (x > 0)).sum(axis=1)
     return float(np.max(np.where(told >= FEWEST, same / np.maximum(told, 1), 0.0)))
 
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import xxhash
 
 from quotaflow.functions.components import connected_components
@@ -69,3 +70,14 @@ def test_fingerprints_tell_edited_texts_from_others(spark):
     rows = docs.select("doc_id", imatch.fingerprint(docs["text"], terms).alias("f")).collect()
     assert [r["f"] for r in rows][:60] == prints and set(rows[60]["f"]) == set(rows[61]["f"]) == {"0"}
     assert len(imatch.lexicon(docs.limit(0))) == 0
+
+
+def test_long_texts_keep_their_likeness_after_an_edit():
+    rng = random.Random(6)
+    for n in (200, 2_000, 20_000):
+        near = []
+        for _ in range(8):
+            words = [f"w{rng.randrange(10**9)}" for _ in range(n + n // 4)]
+            terms = np.sort(imatch.term_hashes(" ".join(words)))
+            near.append(imatch.likeness_of(*(imatch.fingerprint_of(" ".join(w), terms) for w in (words[:n], words[n // 4:]))))
+        assert sum(near) / len(near) > 0.4
