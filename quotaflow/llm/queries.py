@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.llm import bpe, mixing, mtree, quality, secret_scan, simhash, unigram, warc
+from quotaflow.llm import bpe, decontamination, mixing, mtree, quality, secret_scan, simhash, unigram, warc, whitening
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
 
@@ -66,3 +66,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     table = _table(spark, folder, "embeddings")
     vectors = table.select("vec_id", mtree.lattice(F.col("embedding")).alias("vector"))
     return mtree.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and component: its whitened value, with the component's share of the variance.
+
+    ``deviation`` is null where the exact sum needs more than 64 bits.
+    """
+    table = _table(spark, folder, "embeddings")
+    vectors = table.select("vec_id", whitening.lattice(F.col("embedding"), 64, 1_000_000).alias("vector")).where("vector IS NOT NULL")
+    rows, model, error = whitening.whiten(vectors, 32)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return rows.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.centre.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words repeat ten words of a benchmark item, and which items."""
+    found = decontamination.overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
