@@ -73,16 +73,14 @@ def fingerprint_of(text: str, terms: np.ndarray) -> str:
         return "0000" * DRAWS * len(LEVELS)
     mixed = (kept[:, None] ^ SEEDS) * np.uint64(0xFF51AFD7ED558CCD)
     mixed ^= mixed >> np.uint64(32)
-    hashes = np.zeros((len(LEVELS), DRAWS), dtype=">u2")
-    for at, level in enumerate(LEVELS):
-        chosen = mixed & np.uint64((1 << level) - 1) == 0
-        used = chosen.any(axis=1)
-        mixed, chosen = mixed[used], chosen[used]
-        if not len(mixed):
-            break
-        digest = np.where(chosen, mixed, 0).sum(axis=0, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)
-        hashes[at] = np.where(chosen.any(axis=0), (digest >> np.uint64(32)) % np.uint64(0xFFFF) + np.uint64(1), 0)
-    return hashes.tobytes().hex()
+    # A term is in the subsets up to the level that its trailing zero bits reach.
+    lowest = (mixed & (~mixed + np.uint64(1))).astype(float)
+    reached = np.minimum(np.frexp(lowest)[1] - 1, LEVELS[-1]) * DRAWS + np.arange(DRAWS)
+    high, low = (np.bincount(reached.ravel(), half.ravel().astype(float), len(LEVELS) * DRAWS).astype("u8").reshape(-1, DRAWS)
+                 for half in (mixed >> np.uint64(32), mixed & np.uint64(0xFFFFFFFF)))
+    sums = np.cumsum(((high << np.uint64(32)) + low)[::-1], axis=0, dtype="u8")[::-1]
+    digests = (sums * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(0xFFFF) + np.uint64(1)
+    return np.where(sums > 0, digests, 0).astype(">u2").tobytes().hex()
 
 
 def likeness_of(a: str, b: str) -> float:
