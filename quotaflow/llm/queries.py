@@ -24,7 +24,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every secret found in the documents, with the share of the forest's trees that say so."""
     docs = _table(spark, folder, "documents")
-    return secret_scan.scan(docs, secret_scan.SecretForest.fit(secret_scan.rule_labels(secret_scan.findings(docs))))
+    return secret_scan.scan(docs, secret_scan.SecretForest.of_corpus(docs))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
