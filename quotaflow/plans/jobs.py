@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,10 +24,11 @@ from quotaflow.operators.enrich import build_silver
 from quotaflow.operators.profile import require_schemas, schema_check
 from quotaflow.plans.workspace import layer_path
 from quotaflow.schemas import PRODUCTS_SCHEMA, REPS_SCHEMA, TXN_SCHEMA, delivered_schema
+from quotaflow.sources import releases
 from quotaflow.sources.files import CSV_READ_OPTIONS, read_csv
 from quotaflow.sources.layers import layer_exists, read_layer, write_layer, write_layer_counted
 from quotaflow.sources.sqlite import read_sqlite_table
-from quotaflow.sources.tables import conform
+from quotaflow.sources.tables import Sources, conform
 
 COUNTS_SCHEMA = "layer string, table_name string, row_count bigint"
 
@@ -284,12 +285,39 @@ def write_split(rows: DataFrame, passed: Column, passed_path: str, held_path: st
 def publish_gold(spark: SparkSession, gold: DataFrame, root: str) -> DataFrame:
     """Replace the published Gold and return the rep groups whose totals changed.
 
-    The new Gold is written beside the published one, which stays readable until the
-    changes are stored; without a published Gold every group is new."""
-    published, refreshed, changes = (layer_path(root, "gold", t) for t in ("commissions", "commissions_next", "commission_changes"))
-    write_layer(gold, refreshed)
-    new = read_layer(spark, refreshed)
+    The changes are stored before the new Gold is shown to readers.  A run that breaks off
+    leaves the published Gold as it was, so the next one reports the same changes; without
+    a published Gold every group is new."""
+    published, changes = (layer_path(root, "gold", t) for t in ("commissions", "commission_changes"))
+    checkpoint_root(spark)
+    new = gold.checkpoint()
     old = read_layer(spark, published) if layer_exists(spark, published) else new.limit(0)
     write_layer(cm.gold_changes(old, new), changes)
     write_layer(new, published)
     return read_layer(spark, changes)
+
+
+SILVER_TABLE, GOLD_TABLE = "silver/sales_enriched", "gold/commissions"
+
+
+def publish_refresh(
+    spark: SparkSession,
+    sources: Sources,
+    root: str,
+    build_gold: Callable[[DataFrame], DataFrame] = cm.build_gold,
+    ingested_at: dt.datetime | None = None,
+) -> releases.Release:
+    """Build Silver and Gold and show both to readers in one step, as the next version of ``root``.
+
+    Gold is built from the stored Silver.  If the run breaks off, readers keep the version
+    before; if another refresh was published meanwhile, this one is refused."""
+    before = releases.current_release(spark, root)
+    silver, gold = releases.new_folder(SILVER_TABLE), releases.new_folder(GOLD_TABLE)
+    build_silver(sources.txns, sources.reps, sources.products, ingested_at).write.parquet(os.path.join(root, silver))
+    build_gold(spark.read.parquet(os.path.join(root, silver))).write.parquet(os.path.join(root, gold))
+    return releases.publish(spark, root, {SILVER_TABLE: silver, GOLD_TABLE: gold}, before)
+
+
+def read_published(spark: SparkSession, release: releases.Release, root: str, table: str) -> DataFrame:
+    """A table as the release has it; all tables read from one release belong together."""
+    return spark.read.parquet(os.path.join(root, release.tables[table]))
