@@ -11,7 +11,7 @@ from quotaflow.functions.keys import null_safe_on
 from quotaflow.functions.numeric import nan_to_null, safe_ratio
 from quotaflow.functions.rates import DEFAULT_RATE, TIER_RATES, tier_rate
 from quotaflow.operators.enrich import CLOSED
-from quotaflow.operators.feed import txn_latest_version
+from quotaflow.operators.feed import MICROS_PER_DAY, txn_latest_version
 from quotaflow.schemas import GOLD_KEYS
 
 PERIOD_START, PERIOD_MONTHS = dt.date(2023, 1, 1), 24
@@ -57,7 +57,7 @@ def commission_payout_ledger(txns: DataFrame, reps: DataFrame, products: DataFra
     )
     order = Window.partitionBy("txn_id").orderBy("received_at")
     before = F.lag(F.struct("rep_id", "worth", "closed")).over(order)
-    arrived = F.to_date("received_at")
+    arrived = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / MICROS_PER_DAY).cast("int"))  # UTC, whatever the session's time zone
     sold = F.when(F.col("date") <= arrived, F.col("date")).otherwise(arrived)
 
     def posting(when, rep, day, earned, correction):

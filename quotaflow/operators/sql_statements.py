@@ -1,7 +1,7 @@
 """Plain-SQL statements of what the batch queries return.
 
-Each constant is a standalone query over three tables named ``sales_txns``,
-``sales_reps`` and ``products``, written in portable SQL (DuckDB dialect) so
+Each constant is a standalone query over tables named ``sales_txns``, ``sales_reps``,
+``products``, ``rep_changes`` and ``sale_orders``, written in portable SQL (DuckDB dialect) so
 the Spark plans can be checked against an independent engine.  Run-dependent
 columns such as ``ingested_at`` are left out.
 """
@@ -647,3 +647,110 @@ SELECT c.rep_id, c.category, c.total_sales, c.total_commission, c.num_transactio
        {_nn('c.total_sales')} / NULLIF(r.rep_sales, 0) AS sales_share
 FROM by_cat c LEFT JOIN by_rep r ON c.rep_id IS NOT DISTINCT FROM r.rep_id
 """
+
+REP_ATTRIBUTE_HISTORY_SQL = """
+WITH records AS (
+    SELECT * FROM rep_changes
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY rep_id, effective_date ORDER BY change_id DESC) = 1
+), starts AS (
+    SELECT * FROM (
+        SELECT *, LAG(change_id) OVER w IS NULL
+                  OR LAG(region) OVER w IS DISTINCT FROM region
+                  OR LAG(tier) OVER w IS DISTINCT FROM tier
+                  OR LAG(quota) OVER w IS DISTINCT FROM quota AS differs
+        FROM records WINDOW w AS (PARTITION BY rep_id ORDER BY effective_date)
+    ) WHERE differs
+)
+SELECT rep_id, ROW_NUMBER() OVER w AS version, effective_date AS valid_from,
+       CAST(LEAD(effective_date) OVER w - INTERVAL 1 DAY AS DATE) AS valid_to, region, tier, quota
+FROM starts WINDOW w AS (PARTITION BY rep_id ORDER BY effective_date)
+"""
+
+DATED_COMMISSION_RUN_SQL = f"""
+WITH {_LATEST}, history AS ({REP_ATTRIBUTE_HISTORY_SQL}),
+priced AS (
+    SELECT s.*, h.valid_from, h.region, h.tier, h.quota,
+           s.amount * {_RATE.replace("r.tier", "h.tier")} * p.margin_pct AS commission_amt
+    FROM latest s
+    LEFT JOIN history h ON s.rep_id = h.rep_id AND s.date >= h.valid_from AND (h.valid_to IS NULL OR s.date <= h.valid_to)
+    LEFT JOIN products p ON s.product_id = p.product_id
+    WHERE s.status = 'closed'
+)
+SELECT rep_id, valid_from, region, tier, quota, COALESCE(SUM({_nn("amount")}), 0) AS total_sales,
+       COALESCE(SUM({_nn("commission_amt")}), 0) AS total_commission, COUNT(*) AS num_transactions
+FROM priced GROUP BY rep_id, valid_from, region, tier, quota
+"""
+
+CUSTOMER_DEAL_SIZES_SQL = f"""
+WITH {_LATEST}, deals AS (
+    SELECT customer_id, SUM(COALESCE({_nn("amount")}, 0)) AS size, COUNT(*) AS sales
+    FROM latest LEFT JOIN sale_orders USING (txn_id)
+    WHERE status = 'closed'
+    GROUP BY customer_id, order_id, CASE WHEN order_id IS NULL THEN txn_id END
+)
+SELECT customer_id, COUNT(*) AS deals, SUM(sales) AS num_sales, SUM(size) AS total_sales,
+       SUM(size) / COUNT(*) AS mean_deal, MEDIAN(size) AS median_deal, MAX(size) AS largest_deal
+FROM deals GROUP BY customer_id
+"""
+
+PENDING_DEAL_OUTCOMES_SQL = """
+WITH versions AS (
+    SELECT DISTINCT txn_id, received_at, LOWER(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS status
+    FROM sales_txns WHERE txn_id IS NOT NULL
+), sales AS (
+    SELECT txn_id, MIN(received_at) AS received,
+           (list(status ORDER BY received_at))[1] AS first, (list(status ORDER BY received_at DESC))[1] AS last,
+           MIN(received_at) FILTER (WHERE status = 'closed') AS closing
+    FROM versions GROUP BY txn_id
+)
+SELECT CAST(date_trunc('month', received) AS DATE) AS month, COUNT(*) AS deals,
+       COUNT(*) FILTER (WHERE last = 'closed') AS closed_deals,
+       COUNT(*) FILTER (WHERE last = 'cancelled') AS cancelled_deals,
+       COUNT(*) FILTER (WHERE last IS NULL OR last NOT IN ('closed', 'cancelled')) AS open_deals,
+       COUNT(*) FILTER (WHERE last = 'closed') / COUNT(*) AS close_rate,
+       AVG((epoch_us(closing) - epoch_us(received)) / 86400000000.0) FILTER (WHERE last = 'closed') AS mean_days_to_close
+FROM sales WHERE first = 'pending' GROUP BY 1
+"""
+
+CROSS_SELL_PAIRS_SQL = f"""
+WITH {_LATEST}, held AS (
+    SELECT DISTINCT order_id, product_id FROM latest JOIN sale_orders USING (txn_id)
+    WHERE status = 'closed' AND product_id IS NOT NULL AND order_id IS NOT NULL
+), sold AS (SELECT product_id, COUNT(*) AS orders FROM held GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+    FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM held) / (a.orders * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b
+"""
+
+COMMISSION_FORECAST_SQL = f"""
+WITH {_SILVER}, monthly AS (
+    SELECT rep_id, date_trunc('month', date) AS month, COALESCE(SUM({_nn("commission_amt")}), 0) AS earned
+    FROM silver WHERE rep_id IS NOT NULL AND date >= DATE '2023-01-01' AND date < DATE '2025-01-01'
+    GROUP BY 1, 2
+), known AS (
+    SELECT rep_id, MIN(month) AS first FROM monthly GROUP BY rep_id HAVING MIN(month) < DATE '2024-10-01'
+), grid AS (
+    SELECT rep_id, unnest(generate_series(first, TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS month FROM known
+), filled AS (
+    SELECT rep_id, CAST(month AS DATE) AS month, COALESCE(earned, 0) AS earned
+    FROM grid LEFT JOIN (SELECT rep_id, CAST(month AS TIMESTAMP) AS month, earned FROM monthly) USING (rep_id, month)
+), typical AS (SELECT rep_id, MEDIAN(earned) AS forecast FROM filled WHERE month < DATE '2024-10-01' GROUP BY rep_id)
+SELECT rep_id, month, forecast, earned AS actual FROM filled JOIN typical USING (rep_id) WHERE month >= DATE '2024-10-01'
+"""
+
+COMMISSION_SHARES_SQL = f"""
+WITH {_SILVER}, sales AS (
+    SELECT txn_id, rep_id, product_id, category, date, commission_amt FROM silver
+    WHERE date IS NOT NULL AND category IS NOT NULL AND commission_amt IS NOT NULL AND NOT isnan(commission_amt)
+)
+SELECT * EXCLUDE (row) FROM (
+    SELECT a.*, COUNT(*) AS history_rows, COUNT(*) FILTER (WHERE b.commission_amt < a.commission_amt) / COUNT(*) AS share_below
+    FROM (SELECT *, ROW_NUMBER() OVER () AS row FROM sales) a
+    JOIN sales b ON a.category = b.category AND b.date BETWEEN a.date - 90 AND a.date - 1
+    GROUP BY ALL
+)
+"""

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.operators import catalog, enrich, feed, payouts, profile, ranking, sketches
+from quotaflow.operators import alerts, catalog, deals, enrich, feed, forecast, payouts, profile, ranking, rep_history, sketches
 from quotaflow.operators import commissions as cm
 from quotaflow.operators import quality as dq
 from quotaflow.operators import reps as reps_ops
@@ -490,3 +490,42 @@ def gold_refresh_changes(spark: SparkSession, base_dir: str, last_published: dt.
     before = s.txns.where(F.col("received_at") < F.lit(last_published))
     write_layer(cm.build_gold(enrich.build_silver(before, s.reps, s.products)), layer_path(root, "gold", "commissions"))
     return jobs.publish_gold(spark, _gold(spark, base_dir), root)
+
+
+def rep_attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated periods of each rep's region, tier and quota, from the log of changes."""
+    return rep_history.rep_attribute_history(read_table(spark, base_dir, "rep_changes"))
+
+
+def dated_commission_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commission per rep and period at the tier of the sale date; priced sales and totals are stored."""
+    s, root = read_sources(spark, base_dir), new_run_dir(spark, "dated_commission_run")
+    priced, totals = layer_path(root, "silver", "priced_sales"), layer_path(root, "gold", "dated_commissions")
+    write_layer(rep_history.price_as_of_sale(s.txns, s.products, rep_attribute_history(spark, base_dir)), priced)
+    write_layer(rep_history.dated_commissions(read_layer(spark, priced)), totals)
+    return read_layer(spark, totals)
+
+
+def customer_deal_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and sizes of the deals that each customer closed."""
+    return deals.customer_deal_sizes(read_sources(spark, base_dir).txns, read_table(spark, base_dir, "sale_orders"))
+
+
+def pending_deal_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: how many pending deals closed, were cancelled or are open, and how long closing took."""
+    return deals.pending_deal_outcomes(read_sources(spark, base_dir).txns)
+
+
+def cross_sell_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that customers order together, and how much more often than by chance."""
+    return deals.cross_sell_pairs(read_sources(spark, base_dir).txns, read_table(spark, base_dir, "sale_orders"))
+
+
+def commission_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales whose commission is unusually high for the last 90 days of their category."""
+    return alerts.commission_alerts(_silver(spark, base_dir))
+
+
+def commission_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rep's expected commission in the three months of the coming quarter."""
+    return forecast.commission_forecast(_silver(spark, base_dir))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("sales_txns", "sales_reps", "products")
+TABLES = ("sales_txns", "sales_reps", "products", "rep_changes", "sale_orders")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

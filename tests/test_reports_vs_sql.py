@@ -69,6 +69,14 @@ CASES.update({
 
 
 CASES["end_to_end_run"] = (q.end_to_end_run, rs.END_TO_END_RUN_SQL)
+CASES.update({
+    "rep_attribute_history": (q.rep_attribute_history, rs.REP_ATTRIBUTE_HISTORY_SQL),
+    "dated_commission_run": (q.dated_commission_run, rs.DATED_COMMISSION_RUN_SQL),
+    "customer_deal_sizes": (q.customer_deal_sizes, rs.CUSTOMER_DEAL_SIZES_SQL),
+    "pending_deal_outcomes": (q.pending_deal_outcomes, rs.PENDING_DEAL_OUTCOMES_SQL),
+    "cross_sell_pairs": (q.cross_sell_pairs, rs.CROSS_SELL_PAIRS_SQL),
+    "commission_forecast": (q.commission_forecast, rs.COMMISSION_FORECAST_SQL),
+})
 CASES["rep_category_mix"] = (q.rep_category_mix, rs.REP_CATEGORY_MIX_SQL)
 
 
