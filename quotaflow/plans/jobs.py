@@ -26,6 +26,7 @@ from quotaflow.plans.workspace import layer_path
 from quotaflow.schemas import PRODUCTS_SCHEMA, REPS_SCHEMA, TXN_SCHEMA, delivered_schema
 from quotaflow.sources import releases
 from quotaflow.sources.files import CSV_READ_OPTIONS, read_csv
+from quotaflow.sources.inference import read_undeclared_csv
 from quotaflow.sources.layers import layer_exists, read_layer, write_layer, write_layer_counted
 from quotaflow.sources.sqlite import read_sqlite_table
 from quotaflow.sources.tables import Sources, conform
@@ -321,3 +322,15 @@ def publish_refresh(
 def read_published(spark: SparkSession, release: releases.Release, root: str, table: str) -> DataFrame:
     """A table as the release has it; all tables read from one release belong together."""
     return spark.read.parquet(os.path.join(root, release.tables[table]))
+
+
+def undeclared_ingest(spark: SparkSession, path: str, root: str, table_name: str = "transactions") -> DataFrame:
+    """Land CSV files without a declared schema in Bronze, and report what each column became.
+
+    ``filled`` counts the landed values, so a value lost to its column's type would show."""
+    landed = layer_path(root, "bronze", table_name)
+    write_layer(read_undeclared_csv(spark, path), landed)
+    rows = read_layer(spark, landed)
+    filled = rows.agg(*(F.count(f"`{c}`").alias(str(i)) for i, c in enumerate(rows.columns))).first()
+    columns = [(i + 1, name, kind, filled[i]) for i, (name, kind) in enumerate(rows.dtypes)]
+    return spark.createDataFrame(columns, "position bigint, column_name string, data_type string, filled bigint")

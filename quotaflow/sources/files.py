@@ -55,9 +55,13 @@ def from_csv_text(df: DataFrame) -> DataFrame:
     return _map_text(df, unguard)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV files with a header row, replacing earlier files at ``path``."""
-    to_csv_text(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+#: Texts may span lines, so a CSV file is read by one task; this bounds what that task gets.
+CSV_ROWS_PER_FILE = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
+    """Write CSV files with a header row and at most ``rows_per_file`` rows, replacing earlier files at ``path``."""
+    to_csv_text(df).write.mode(mode).option("maxRecordsPerFile", rows_per_file).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = TXN_SCHEMA) -> DataFrame:
