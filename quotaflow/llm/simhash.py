@@ -111,9 +111,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, doc_id:
 def keep_one_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat a document id count as one document; rows without an id are kept.
+    Rows that repeat both id and text count as one document, and rows without an id are
+    kept.  If an id that stands for a group has several texts, all of them stay, so no
+    distinct text is lost.
     """
     found = near_duplicates(docs, shingle_words, max_bits)
     kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionAll(docs.where(F.col("doc_id").isNull()))
+    text = F.xxhash64("text", F.char_length("text"))
+    named = docs.where(F.col("doc_id").isNotNull()).select(F.struct(*docs.columns).alias("row"), "doc_id", text.alias("text_key"))
+    once = named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return once.select("row.*").unionAll(docs.where(F.col("doc_id").isNull()))
