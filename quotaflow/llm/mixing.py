@@ -1,91 +1,104 @@
-"""Mixing of sources to target weights by Poisson replication."""
+"""Mixing of sources to target weights by Poisson replication.
 
-from __future__ import annotations
+A source's weight gives its mean number of repetitions, and every document draws its own
+count from the Poisson distribution of that mean.  Means lie in a table with a row for each
+source, which is joined to the documents, so there may be as many sources as web sites.
+"""
 
-import math
-from collections.abc import Mapping
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Repetition rates above this are refused: the inverted distribution is written out as a table.
-MOST_REPEATS = 50.0
-#: Sources are balanced by this power of their sizes; small ones repeat so many times at most.
-TEMPER, BALANCED_REPEATS = 0.7, 4.0
+#: Balanced sources have weights in proportion to this power of their sizes.
+TEMPER = 0.7
+#: Larger means are drawn as sums of several counts, as exp(-mean) must not vanish.
+LARGEST_MEAN = 200.0
+
+
+def source_sizes(docs: DataFrame) -> DataFrame:
+    """``source`` and ``size``, its number of characters; rows without a source are one source."""
+    return docs.groupBy("source").agg(F.coalesce(F.sum(F.char_length("text")), F.lit(0)).cast("double").alias("size"))
 
 
-def balanced_weights(docs: DataFrame) -> tuple[dict[str, float], float]:
-    """A target weight for every source, and the size of the mixture in sizes of the input.
+def balanced_means(docs: DataFrame, temper: float = TEMPER, most: float | None = None) -> DataFrame:
+    """Mean repetitions that give every source a share in proportion to ``size ** temper``.
 
-    Weights follow the tempered sizes, which lifts small sources.  The mixture is just so
-    large that the largest source needs no thinning, so no source loses documents.  Rows
-    without a source count as one source, which has what the weights leave of 1.
+    The mixture is just so large that the largest source has a mean of 1.  ``most`` limits
+    the mean of small sources, which otherwise grows without bound.  A source without text
+    has no size to balance and gets 1.
     """
-    sizes = {r[0]: float(r[1]) for r in docs.groupBy("source").agg(F.sum(F.char_length("text"))).collect() if r[1]}
-    largest, total = max(sizes.values(), default=1.0), sum(sizes.values()) or 1.0
-    mixed = {s: n * min((largest / n) ** (1 - TEMPER), BALANCED_REPEATS) for s, n in sizes.items()}
-    whole = sum(mixed.values()) or total
-    return {s: n / whole for s, n in mixed.items() if s is not None}, whole / total
+    sizes = source_sizes(docs)
+    ratio = F.col("largest") / F.col("size")
+    mean = F.when(F.col("size") > 0, F.pow(ratio, F.lit(1 - temper))).otherwise(1.0)
+    found = sizes.crossJoin(F.broadcast(sizes.agg(F.max("size").alias("largest"))))  # one row
+    return found.select("source", (mean if most is None else F.least(mean, F.lit(most))).alias("mean"))
 
 
-def repetition_rates(docs: DataFrame, weights: Mapping[str, float], size: float = 1.0) -> tuple[dict[str, float], float]:
-    """Mean repetitions of each listed source, and of all others together.
+def weighted_means(docs: DataFrame, weights: DataFrame, size: float = 1.0) -> DataFrame:
+    """Mean repetitions that give each listed source its ``weight`` as share of the mixed characters.
 
-    The listed sources get their weights as shares of the mixed characters, the others
-    share the rest in proportion to their sizes, and the mixture is ``size`` times as large
-    as the input.  A listed source without text gets the rate 0, and its weight goes to
-    nobody.  If the others have no text, they need no share and get the rate 1.
+    Sources that are not listed share the rest in proportion to their sizes, and the mixture
+    is ``size`` times as large as the input.  The weight of a source without text goes to
+    nobody.  Weights below 0, or of more than 1 together, are refused.
     """
-    if any(w < 0 for w in weights.values()) or sum(weights.values()) > 1 + 1e-9:
+    total, least = weights.agg(F.coalesce(F.sum("weight"), F.lit(0.0)), F.coalesce(F.min("weight"), F.lit(0.0))).first()
+    if least < 0 or total > 1 + 1e-9:
         raise ValueError("weights must be at least 0 and sum to 1 at most")
-    group = F.when(F.col("source").isin(*weights), F.col("source")) if weights else F.lit(None).cast("string")
-    sizes = {r[0]: float(r[1] or 0) for r in docs.groupBy(group.alias("s")).agg(F.sum(F.char_length("text"))).collect()}
-    total = size * sum(sizes.values())
-    rates = {s: w * total / sizes[s] if sizes.get(s) else 0.0 for s, w in weights.items()}
-    others = (1 - sum(weights.values())) * total / sizes[None] if sizes.get(None) else 1.0
-    if max([others, *rates.values()]) > MOST_REPEATS:
-        raise ValueError(f"a source would repeat more than {MOST_REPEATS:g} times")
-    return rates, others
+    listed = weights.select(F.col("source").alias("listed"), "weight")
+    sizes = source_sizes(docs)
+    sizes = sizes.join(listed, sizes["source"].eqNullSafe(listed["listed"]), "left").drop("listed")
+    whole = sizes.agg(F.sum("size").alias("all"), F.sum(F.when(F.col("weight").isNull(), F.col("size"))).alias("others"))
+    share = F.when(F.col("weight").isNull(), F.lit(max(1 - total, 0.0)) / F.col("others")).otherwise(F.col("weight") / F.col("size"))
+    mean = F.when(F.col("size") > 0, share * F.col("all") * size).otherwise(F.when(F.col("weight").isNull(), 1.0).otherwise(0.0))
+    return sizes.crossJoin(F.broadcast(whole)).select("source", mean.alias("mean"))  # one row
 
 
-def count_steps(rate: float) -> Column:
-    """Where a uniform draw from [0, 1) passes to the next count; the counts have this mean.
+def count_steps(mean: Column) -> Column:
+    """Where a uniform draw from [0, 1) passes to the next Poisson count of this mean."""
+    start = F.struct(F.exp(-mean).alias("term"), F.exp(-mean).alias("below"), F.array(F.exp(-mean)).alias("steps"))
 
-    Under a mean of 1 counts are Poisson distributed.  From 1 on, every document stays once
-    and only its further copies are, as a plain Poisson count would drop up to 37% of them.
-    """
-    sure = rate > 1 - 1e-9
-    mean = max(rate - sure, 0.0)
-    below, term, steps = 0.0, math.exp(-mean), [0.0] * sure
-    for k in range(int(mean + 12 * math.sqrt(mean) + 12)):
-        below += term
-        steps.append(below if mean else 1.0)
-        term *= mean / (k + 1)
-    return F.array(*map(F.lit, steps))
+    def add(seen: Column, k: Column) -> Column:
+        term = seen["term"] * mean / k
+        below = seen["below"] + term
+        return F.struct(term.alias("term"), below.alias("below"), F.concat(seen["steps"], F.array(below)).alias("steps"))
+
+    last = F.ceil(mean + 12 * F.sqrt(mean) + 12).cast("int")
+    return F.aggregate(F.sequence(F.lit(1), last), start, add, lambda seen: seen["steps"])
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, float], seed: int = 0, size: float = 1.0) -> DataFrame:
+def mix_sources(docs: DataFrame, means: DataFrame, seed: int = 0, keep_all: bool = False) -> DataFrame:
     """``docs`` with every document repeated by its random count, in a globally random order.
 
+    ``means`` has ``source`` and ``mean``; a source that it lacks has a mean of 1.  Counts are
+    Poisson distributed, so a document of a source with a mean of 1 is left out in 37 of 100
+    cases.  With ``keep_all`` each document stays at least once where the mean is 1 or more,
+    and only the copies beyond the first are drawn, with the same mean in all.
+
     ``copy`` numbers the copies from 1 and replaces a column of that name.  The draw and
     the order hang on the seed, the document id and the copy alone, so a lost task that
-    runs again makes the same rows.  A null source counts among the unlisted ones; null
-    and empty texts have no size but are drawn like others.  Repeated rows get equal counts.
+    runs again makes the same rows.  Null and empty texts are drawn like others.  Repeated
+    rows get equal counts.
     """
-    rates, others = repetition_rates(docs, weights, size)
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("count"), "doc_id"), F.lit(1 << 52)) / float(1 << 52)
-    steps = count_steps(others)
-    if rates:
-        listed = F.create_map(*(x for source, rate in rates.items() for x in (F.lit(source), count_steps(rate))))
-        steps = F.coalesce(F.try_element_at(listed, F.col("source")), steps)
-    count = F.size(F.filter(steps, lambda s: s <= draw))
-    copies = docs.withColumn("copy", count).where("copy > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copy"))))
-    place = F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "copy")
+    sure = F.when(F.lit(keep_all) & (F.col("mean") >= 1 - 1e-9), 1).otherwise(0)
+    drawn = F.greatest(F.col("mean") - sure, F.lit(0.0))
+    parts = F.greatest(F.ceil(drawn / LARGEST_MEAN), F.lit(1)).cast("int")
+    table = means.select(F.struct("source", sure.alias("sure"), parts.alias("parts"), count_steps(drawn / parts).alias("steps")).alias("mix"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    known = rows.join(table, F.col("row.source").eqNullSafe(F.col("mix.source")), "left")
+
+    def draw(part: Column) -> Column:
+        uniform = F.pmod(F.xxhash64(F.lit(seed), F.lit("count"), F.col("row.doc_id"), part), F.lit(1 << 52)) / float(1 << 52)
+        return F.size(F.filter("mix.steps", lambda step: step <= uniform))
+
+    count = F.col("mix.sure") + F.aggregate(F.sequence(F.lit(1), F.col("mix.parts")), F.lit(0), lambda total, part: total + draw(part))
+    copies = known.select("row", F.coalesce(count, F.lit(1)).alias("copy")).where("copy > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copy"))).alias("copy"))
+    place = F.xxhash64(F.lit(seed), F.lit("place"), "row.doc_id", "copy")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return copies.repartition(partitions, place).sortWithinPartitions(place)
+    mixed = copies.repartition(partitions, place).sortWithinPartitions(place)
+    return mixed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "copy"), "copy")
 
 
-def balance_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+def balance_sources(docs: DataFrame, seed: int = 0, keep_all: bool = False, most: float | None = None) -> DataFrame:
     """``docs`` mixed to the balanced weights of their own sources."""
-    weights, size = balanced_weights(docs)
-    return mix_sources(docs, weights, seed, size)
+    return mix_sources(docs, balanced_means(docs, most=most), seed, keep_all)
