@@ -7,9 +7,13 @@ source, which is joined to the documents, so there may be as many sources as web
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.checkpoints import checkpoint_root
+
 #: Balanced sources have weights in proportion to this power of their sizes.
 TEMPER = 0.7
 #: Larger means are drawn as sums of several counts, as exp(-mean) must not vanish.
@@ -67,6 +71,13 @@ def count_steps(mean: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), last), start, add, lambda seen: seen["steps"])
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table written and read again, so that Spark knows its size and sends it whole if it is small."""
+    folder = f"{checkpoint_root(table.sparkSession)}/source-means-{uuid.uuid4().hex}"
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def mix_sources(docs: DataFrame, means: DataFrame, seed: int = 0, keep_all: bool = False) -> DataFrame:
     """``docs`` with every document repeated by its random count, in a globally random order.
 
@@ -83,7 +94,7 @@ def mix_sources(docs: DataFrame, means: DataFrame, seed: int = 0, keep_all: bool
     sure = F.when(F.lit(keep_all) & (F.col("mean") >= 1 - 1e-9), 1).otherwise(0)
     drawn = F.greatest(F.col("mean") - sure, F.lit(0.0))
     parts = F.greatest(F.ceil(drawn / LARGEST_MEAN), F.lit(1)).cast("int")
-    table = means.select(F.struct("source", sure.alias("sure"), parts.alias("parts"), count_steps(drawn / parts).alias("steps")).alias("mix"))
+    table = stored(means.select(F.struct("source", sure.alias("sure"), parts.alias("parts"), count_steps(drawn / parts).alias("steps")).alias("mix")))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     known = rows.join(table, F.col("row.source").eqNullSafe(F.col("mix.source")), "left")
 
