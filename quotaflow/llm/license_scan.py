@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,9 +39,10 @@ NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "MIT": [
-        "Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)", "MIT License Copyright (c)",
+        "Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)", "MIT License Copyright (c)", "MIT licensed",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
     "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
@@ -48,6 +50,18 @@ NOTICES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
         "licensed under the BSD 3-Clause License",
     ],
+    "LicenseRef-BSD-style": ["governed by a BSD-style license", "BSD-style license"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "licensed under the ISC License", "ISC License Copyright (c)",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain", "released under the Unlicense"],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages",
+        "licensed under the zlib License",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0", "Boost Software License - Version 1.0 - August 17th, 2003"],
+    "EPL-2.0": ["under the terms of the Eclipse Public License 2.0", "under the terms of the Eclipse Public License v2.0", "Eclipse Public License - v 2.0"],
     "GPL-2.0": gnu_notices("General Public License", "2", "June 1991"),
     "GPL-3.0": gnu_notices("General Public License", "3", "29 June 2007"),
     "LGPL-2.1": gnu_notices("Lesser General Public License", "2.1", "February 1999"),
@@ -56,17 +70,23 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
     "CC0-1.0": ["Released into the public domain under CC0 1.0", "CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"],
 } | {
-    f"CC-{short}-4.0": [f"Licensed under CC {short} 4.0", f"Creative Commons {long} 4.0 International", f"creativecommons.org/licenses/{short}/4.0"]
-    for short, long in CREATIVE_COMMONS.items()
+    f"CC-{short}-{version}": [f"Licensed under CC {short} {version}", f"Creative Commons {long} {version} {scope}", f"creativecommons.org/licenses/{short}/{version}"]
+    for version, scope in (("4.0", "International"), ("3.0", "Unported")) for short, long in CREATIVE_COMMONS.items()
 }
-for _name, _texts in NOTICES.items():
-    _texts += [f"SPDX-License-Identifier: {_name}{end}" for end in (("", "-only", "-or-later") if "GPL" in _name else ("",))]
+#: Every way to write an SPDX identifier, in lower case, with the licence it names.
+IDENTIFIERS = {f"{name}{end}".lower(): name for name in NOTICES for end in (("", "-only", "-or-later") if "GPL" in name else ("",))}
+for _written, _name in IDENTIFIERS.items():
+    NOTICES[_name] += [f"SPDX-License-Identifier: {_written}", f"licensed under {_written}"]
 LEAST_COSINE = 0.7
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 #: A notice names its licence by these words and by its numbers: a text without them is about another licence.
-NAMING = re.compile(r"^(apache|mit|mozilla|bsd|lesser|affero|by|by-.*|attribution.*|.*\d.*)$")
-#: Words that make another licence of a notice that lacks them, also where they stand so many words before it.
+NAMING = re.compile(r"^(apache|mit|mozilla|bsd.*|isc|unlicense|zlib|boost|eclipse|lesser|affero|by|by-.*|attribution.*|.*\d.*)$")
+#: Words that make another licence of a GNU notice that lacks them, also where they stand so many words before it.
 OTHERWISE, BEFORE = frozenset(("lesser", "library", "affero")), 8
+#: Words that may stand between two licences of which one may choose, or which both apply.
+JOINING = frozenset(("or", "and", "either", "the", "a", "license", "licence", "under", "public", "general", "gnu", "version"))
+#: A denial up to the name of the licence, in the same sentence.
+DENIED, DENIED_BEFORE = re.compile(r"\b(not|never|no longer)\b(?!.*\bexcept\b)[^.;:!?]*$", re.DOTALL), 5
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([._-].*)?$"
 
 
@@ -93,7 +113,7 @@ class NoticeMatcher:
                         break
                     self.anchors.setdefault(word, []).extend((len(self.notices), at) for at, w in enumerate(found) if w == word)
                     left -= (weight / size) ** 2
-                self.notices.append((name, raw, size, len(found), needed, OTHERWISE - raw.keys()))
+                self.notices.append((name, raw, size, len(found), needed, OTHERWISE - raw.keys() if "gnu" in raw else frozenset()))
 
     def raw_weights(self, found: list[str]) -> dict[str, float]:
         """TF-IDF weights; words outside the notices count as found in no document."""
@@ -104,11 +124,15 @@ class NoticeMatcher:
 
         A notice is compared with windows of its own length, laid so that an anchor word
         falls on its place in the notice.  Without its anchor words a window cannot reach
-        the least cosine, by the Cauchy-Schwarz inequality.
+        the least cosine, by the Cauchy-Schwarz inequality.  Licences joined to the best one
+        by "or" or "and" come with it, as in ``MIT OR Apache-2.0``; denied ones do not count.
         """
-        best: tuple[float, str, float] | None = None
         found = words(text)
-        windows = {(n, max(at - place, 0)) for at, w in enumerate(found) if w in self.anchors for n, place in self.anchors[w]}
+        present = set(found)
+        possible = [needed <= present for _, _, _, _, needed, _ in self.notices]
+        windows = {(n, max(at - place, 0)) for at, w in enumerate(found) if w in self.anchors for n, place in self.anchors[w] if possible[n]}
+        #: Per licence: weight and cosine of its best window, and where its name begins and ends.
+        best: dict[str, tuple[float, float, int, int]] = {}
         for n, start in windows:
             name, notice, size, length, needed, otherwise = self.notices[n]
             window = found[start:start + length]
@@ -116,9 +140,45 @@ class NoticeMatcher:
                 continue
             weights = self.raw_weights(window)
             cosine = sum(x * weights.get(w, 0.0) for w, x in notice.items()) / size / math.sqrt(sum(x * x for x in weights.values()))
-            if cosine >= LEAST_COSINE and (best is None or (-cosine * size, name) < (-best[0], best[1])):
-                best = (cosine * size, name, cosine)
-        return (best[1], min(best[2], 1.0)) if best else (None, None)
+            if cosine < LEAST_COSINE:
+                continue
+            named = [start + i for i, w in enumerate(window) if w in needed] or [start, start + len(window) - 1]
+            candidate = (cosine * size, cosine, named[0], named[-1])
+            if candidate > best.get(name, (0.0,)) and not denied(text, start, named[0]):
+                best[name] = candidate
+        if not best:
+            return None, None
+        first = min(best, key=lambda name: (-best[name][0], name))
+        return with_joined(found, first, {name: b[2:] for name, b in best.items()}), min(best[first][1], 1.0)
+
+
+def denied(text: str, start: int, named: int) -> bool:
+    """True if a "not" stands before the licence's name, at most some words before the notice."""
+    text = text.lower()
+    places = [m.start() for m in islice(WORD.finditer(text), max(start - DENIED_BEFORE, 0), named + 1)]
+    return DENIED.search(text[places[0]:places[-1]]) is not None
+
+
+def with_joined(found: list[str], first: str, named: dict[str, tuple[int, int]]) -> str:
+    """``first`` with the licences that "or" or "and" joins to it, in the order of the text."""
+    low, high = named[first]
+    others = [(*place, name) for name, place in named.items() if name != first]
+    others += [(at, at, IDENTIFIERS[w]) for at, w in enumerate(found) if w in IDENTIFIERS]
+    expression, held = first, {first}
+
+    def joint(between: list[str]) -> str | None:
+        said = {"or", "and"}.intersection(between)
+        return said.pop().upper() if len(said) == 1 and JOINING.issuperset(between) else None
+
+    for begin, end, name in sorted(others):
+        if begin > high and name not in held and (word := joint(found[high + 1:begin])):
+            expression, high = f"{expression} {word} {name}", end
+            held.add(name)
+    for begin, end, name in sorted(others, reverse=True):
+        if end < low and name not in held and (word := joint(found[end + 1:low])):
+            expression, low = f"{name} {word} {expression}", begin
+            held.add(name)
+    return expression
 
 
 def word_frequencies(files: DataFrame) -> dict[str, int]:
