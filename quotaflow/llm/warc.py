@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import os
 import re
 import uuid
 import zlib
@@ -64,8 +63,10 @@ def chunked(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     )
 
 
-def _store(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else os.path.abspath(uri))
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI; without a scheme it lies on Spark's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toString()
 
 
 def record_head(row: dict) -> bytes:
@@ -96,9 +97,10 @@ def write_archives(chunks: DataFrame, folder: str) -> DataFrame:
     writes a new file, and only the files named in the result belong to the archive.
     """
     ship_package()
+    folder = qualified(chunks.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _store(folder)
+        store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name, records = f"{uuid.uuid4().hex}.warc.gz", 0
         with store.open_output_stream(f"{root}/{name}") as out:
@@ -162,7 +164,7 @@ def read_archives(files: DataFrame, chunk_bytes: int = CHUNK_BYTES, with_data: b
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.column("file").to_pylist():
-                store, path = _store(file)
+                store, path = fs.FileSystem.from_uri(file)
                 rows, size = [], 0
                 with store.open_input_stream(path) as raw, gzip.GzipFile(fileobj=raw) as stream:
                     for row in read_records(stream, chunk_bytes):
