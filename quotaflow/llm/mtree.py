@@ -2,7 +2,7 @@
 
 Vectors are made comparable by a metric: with one more component that lifts every
 vector to the largest norm, a larger inner product is a smaller Euclidean distance.
-A fixed number of routing vectors divides the table; each part is cut into trees of
+Routing vectors, more of them for larger tables, divide the table; each part is cut into trees of
 bounded size whose pages store a covering radius, the distance to the routing vector
 above them, and each member's distance to the page's centre.  A query descends first
 into its nearest part, then only into parts that could still hold a better score.  The
@@ -13,6 +13,7 @@ product with them is computed.
 from __future__ import annotations
 
 import heapq
+import math
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from quotaflow.checkpoints import checkpoint_root
 from quotaflow.runtime import ship_package
 
+#: Routing vectors at least; large tables have one for each tree, up to the square root of their rows.
 ROUTERS = 64
 TREE_ROWS = 8192
 PAGE_ROWS = 256
@@ -121,10 +123,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     vectors = vectors.where(usable).select("vec_id", "vector").checkpoint()
     queries = queries.where(usable).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector")).checkpoint()
-    width, top, asked = (vectors.unionByName(queries.withColumnRenamed("query_id", "vec_id"))
-                         .agg(F.max(F.size("vector")), F.max(norm), F.lit(0)).first())
-    width, top, asked = width or 1, top or 0.0, queries.count()
-    routers = lift(matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(ROUTERS).toPandas()["vector"], width), top)
+    width, top, rows = (vectors.unionByName(queries.withColumnRenamed("query_id", "vec_id"))
+                        .agg(F.max(F.size("vector")), F.max(norm), F.count("*")).first())
+    width, top, wanted = width or 1, top or 0.0, max(ROUTERS, min(rows // TREE_ROWS, math.isqrt(rows)))
+    routers = lift(matrix(vectors.orderBy(F.xxhash64("vec_id")).limit(wanted).toPandas()["vector"], width), top)
     if not len(routers):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
@@ -134,11 +136,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     route.__annotations__ = {"vector": pd.Series, "return": pd.DataFrame}
     routed = vectors.withColumn("at", F.pandas_udf(route, "router int, away double")("vector")).select("vec_id", "vector", "at.*")
-    parts = {r["router"]: (r["n"], r["radius"]) for r in routed.groupBy("router").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()}
-    trees = {r: -(-n // TREE_ROWS) for r, (n, _) in parts.items()}
-    radii = np.array([parts.get(r, (0, -np.inf))[1] for r in range(len(routers))])
-    blocks = max(1, -(-asked // QUERY_ROWS))
-    count = F.element_at(F.create_map(*(F.lit(x) for pair in trees.items() for x in pair)), F.col("router"))
+    # One row for each routing vector, so these tables are small enough to broadcast.
+    parts = routed.groupBy("router").agg(F.ceil(F.count("*") / TREE_ROWS).cast("int").alias("trees"), F.max("away").alias("radius")).checkpoint()
+    radii = np.full(len(routers), -np.inf)
+    for part in parts.collect():
+        radii[part["router"]] = part["radius"]
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         ids, raw = rows["vec_id"].to_numpy(), matrix(rows["vector"], width)
@@ -153,12 +155,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pd.DataFrame(found, columns=["router", "tree", "radius", "to_router", "ids", "to_centre", "vectors"])
 
     pages = (
-        routed.withColumn("tree", F.pmod(F.xxhash64("vec_id"), count).cast("int"))
+        routed.join(F.broadcast(parts.select("router", "trees")), "router")
+        .select("router", "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), "trees").cast("int").alias("tree"))
         .groupBy("router", "tree")
         .applyInPandas(build, "router int, tree int, radius double, to_router double, ids binary, to_centre binary, vectors binary")
         .checkpoint()
     )
-    laid = pages.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def descend(asks: pd.DataFrame, pages: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -173,9 +175,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     def search(asks: DataFrame) -> DataFrame:
-        """``asks``: query_id, vector, floor, router."""
-        spread = (asks.withColumn("tree", F.explode(F.sequence(F.lit(0), count - 1)))
-                  .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")))
+        """The best rows for ``asks`` (``query_id``, ``vector``, ``floor``, ``router``).
+
+        A part's pages are copied only for as many blocks of queries as have come to it."""
+        asks = asks.checkpoint()
+        loads = F.broadcast(asks.groupBy("router").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("blocks"))
+                            .join(parts.select("router", "trees"), "router"))
+        spread = (asks.join(loads, "router").withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
+                  .withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks").cast("int")).drop("trees", "blocks"))
+        laid = pages.join(loads, "router").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("trees", "blocks")
         keys = ("router", "tree", "block")
         return spread.groupBy(*keys).cogroup(laid.groupBy(*keys)).applyInPandas(descend, "query_id long, vec_id long, score long")
 
