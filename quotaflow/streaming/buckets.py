@@ -91,7 +91,8 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, buckets: list[int], pa
     ``rows`` carries the table's columns and ``bucket``; a placeholder row is
     added for each bucket so that an emptied bucket is replaced too.  ``stage``
     is a folder for this replacement alone: the contents are stored there first,
-    and a repeated call with the same folder writes those contents again."""
+    and a repeated call with the same folder writes those contents again.  Rows are
+    gathered by bucket, and a bucket too large for one task is split into several files."""
     live = rows.withColumn(LIVE, F.lit(True))
     marks = spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET} long")
     for f in live.schema.fields:
@@ -100,7 +101,7 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, buckets: list[int], pa
     marks = marks.withColumn(LIVE, F.lit(False)).select(*live.columns)
     content = stored_once(live.unionByName(marks), stage)
     (
-        content.repartition(BUCKET)
+        content.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -49,7 +49,8 @@ def batch_folder(checkpoint: str, batch_id: int) -> str:
     return f"{checkpoint}/batches/{batch_id}"
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
+    """Process all that has arrived since the checkpoint, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -58,7 +59,7 @@ def _run(writer, checkpoint: str) -> None:
 
 def bronze_append(stream: DataFrame, bronze_path: str, checkpoint: str) -> None:
     """Append every arriving row, unchanged, to the Bronze transactions table."""
-    _run(stream.writeStream.format("parquet").option("path", bronze_path).outputMode("append"), checkpoint)
+    run_to_end(stream.writeStream.format("parquet").option("path", bronze_path).outputMode("append"), checkpoint)
 
 
 # ---- running commission totals -------------------------------------------------------
@@ -90,13 +91,13 @@ def commission_totals(
             keep = kept.select(*updates.columns).unionByName(updates)
         bk.replace_buckets(spark, keep, touched, gold_path, f"{batch_folder(checkpoint, batch_id)}/gold")
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 # ---- Silver upsert and incremental Gold ---------------------------------------------------
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per txn_id: the version with the latest received_at."""
     best = F.max(F.struct("received_at", *[c for c in TXN_COLUMNS if c != "received_at"]))
     return rows.groupBy("txn_id").agg(best.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in TXN_COLUMNS])
@@ -124,7 +125,7 @@ def silver_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = batch_folder(checkpoint, batch_id)
-        arriving = bk.stored_once(_latest(batch).withColumn(bk.BUCKET, bk.id_range_bucket("txn_id")), f"{folder}/arriving")
+        arriving = bk.stored_once(latest_versions(batch).withColumn(bk.BUCKET, bk.id_range_bucket("txn_id")), f"{folder}/arriving")
         touched = bk.touched_buckets(arriving)
         if not touched:
             return
@@ -132,14 +133,14 @@ def silver_upsert(
         candidates = arriving
         if old is not None:
             candidates = old.select(*TXN_COLUMNS, bk.BUCKET).distinct().unionByName(arriving)
-        enriched = enrich_sales(_latest(candidates), reps, products, ingested_at=F.current_timestamp())
+        enriched = enrich_sales(latest_versions(candidates), reps, products, ingested_at=F.current_timestamp())
         enriched = enriched.withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
         merged = bk.replace_buckets(spark, enriched, touched, current_path, f"{folder}/silver")
         if gold_path is not None:
             closed = merged.filter(F.col("status") == F.lit(CLOSED))
             refresh_gold_groups(spark, closed, touched, gold_path, folder, n_buckets)
 
-    _run(sales.writeStream.foreachBatch(merge), checkpoint)
+    run_to_end(sales.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_upserted_silver(spark: SparkSession, current_path: str) -> DataFrame:
@@ -256,7 +257,7 @@ def daily_region_sales(
         if closed_path is not None:
             emit_closed_days(spark, out_path, closed_path, late_after_days, folder)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def emit_closed_days(spark: SparkSession, totals_path: str, closed_path: str, late_after_days: float,
@@ -320,7 +321,7 @@ def quality_monitor(stream: DataFrame, out_path: str, checkpoint: str) -> None:
         counts = file_quality_counts(batch).withColumn(bk.BUCKET, F.lit(int(batch_id)).cast("long"))
         bk.replace_buckets(spark, counts, [int(batch_id)], out_path, f"{batch_folder(checkpoint, batch_id)}/counts")
 
-    _run(stream.writeStream.foreachBatch(publish), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(publish), checkpoint)
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:

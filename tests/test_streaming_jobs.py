@@ -13,6 +13,7 @@ from quotaflow.schemas import PRODUCTS_SCHEMA, REPS_SCHEMA, TXN_SCHEMA
 from quotaflow.sources.files import write_csv
 from quotaflow.streaming import buckets as bk
 from quotaflow.streaming import feed as sf
+from quotaflow.streaming import recall
 
 T0 = dt.datetime(2024, 5, 1, 9, 0, 0)
 DAY = dt.date(2024, 5, 1)
@@ -136,3 +137,63 @@ def test_a_crash_while_replacing_buckets_loses_nothing(spark, monkeypatch, crash
     assert sorted((r.txn_id, r.rep_id) for r in silver.collect()) == [("TXN000000000001", "R2"), ("TXN000000000003", "R2")]
     gold = sf.read_live(spark, f"{root}/gold").collect()
     assert [(r.rep_id, r.total_sales, r.num_transactions, r.avg_margin) for r in gold] == [("R2", 170.0, 2, 0.5)]
+
+
+def test_withdrawn_landing_file_leaves_no_trace(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, bronze, current, gold = (f"{root}/{name}" for name in ("landing", "bronze", "current", "gold"))
+    reps, products = _dims(spark)
+    # Made-up faulty delivery: it raises TXN1, cancels TXN2, brings TXN3 back and holds the only row of TXN5.
+    faulty = [("TXN000000000001", 900.0, "closed"), ("TXN000000000002", 55.0, "cancelled"), ("TXN000000000003", 70.0, "closed"),
+              ("TXN000000000005", 30.0, "closed"), (None, 1.0, "closed"), ("TXN000000000005", 30.0, "closed")]
+    faulty = [_row(txn, "R1", amount, status, 40) for txn, amount, status in faulty]
+
+    def run():
+        recall.bronze_by_file(sf.read_landing(spark, landing), bronze, f"{root}/chk_bronze")
+        sf.silver_upsert(sf.read_landing(spark, landing), reps, products, current, f"{root}/chk_silver", gold_path=gold)
+
+    def state():
+        silver = sf.read_upserted_silver(spark, current).select("txn_id", "rep_id", "amount", "status", "source_file")
+        return [sorted(map(str, df.collect())) for df in (sf.read_live(spark, bronze).select(*TXN_SCHEMA.names), silver, sf.read_live(spark, gold))]
+
+    def withdraw(name, folder):
+        recall.withdraw_file(spark, name, reps, products, bronze, current, gold, f"{root}/{folder}")
+
+    _land(spark, landing, FIRST, "drop1")
+    _land(spark, landing, SECOND, "drop2")
+    run()
+    before = state()
+    _land(spark, landing, faulty, "drop3")
+    run()
+    with_faulty = state()
+    assert recall.largest_file(sf.read_live(spark, bronze)) == faulty[0][7]
+    assert len(with_faulty[0]) == len(before[0]) + len(faulty) and with_faulty[2] != before[2]
+    withdraw(faulty[0][7], "first")
+    assert state() == before
+    withdraw(faulty[0][7], "again")
+    withdraw("incoming/absent.csv", "absent")
+    assert state() == before
+    _land(spark, landing, faulty, "drop4")
+    run()
+    assert state() == with_faulty
+
+
+def test_interrupted_withdrawal_is_finished_by_a_second_call(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, bronze, current, gold = (f"{root}/{name}" for name in ("landing", "bronze", "current", "gold"))
+    reps, products = _dims(spark)
+    _land(spark, landing, FIRST + SECOND, "drop")
+    recall.bronze_by_file(sf.read_landing(spark, landing), bronze, f"{root}/chk_bronze")
+    sf.silver_upsert(sf.read_landing(spark, landing), reps, products, current, f"{root}/chk_silver", gold_path=gold)
+
+    def crash(*_):
+        raise RuntimeError("stopped before Gold")
+
+    arguments = (spark, SECOND[-1][7], reps, products, bronze, current, gold, f"{root}/recall")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(sf, "refresh_gold_groups", crash)
+        recall.withdraw_file(*arguments)
+    recall.withdraw_file(*arguments)
+    # Without the file, TXN3 is closed again and TXN4 is unknown.
+    assert {r["rep_id"]: r["total_sales"] for r in sf.read_live(spark, gold).collect()} == {"R1": 155.0, "R2": 70.0}
+    assert sf.read_live(spark, bronze).count() == len(FIRST) + 1
