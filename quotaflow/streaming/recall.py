@@ -1,14 +1,15 @@
 """Withdrawal of a landing file that the streaming jobs have already processed.
 
 A faulty delivery is taken out of Bronze, and the sales it had changed return to the
-version they would have without it.  Bronze is kept with a partition for each landing
-file (:func:`bronze_by_file`), so a withdrawal rewrites that partition alone.  The same
-file may be delivered again later; the streams then treat it like any new drop.
+version they would have without it.  Bronze is kept with a partition for each batch of
+arrivals (:func:`bronze_by_batch`), so a withdrawal rewrites only the batches that hold
+the file.  The same file may be delivered again later; the streams then treat it like
+any new drop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow.operators.enrich import CLOSED, enrich_sales
@@ -17,24 +18,12 @@ from quotaflow.streaming import buckets as bk
 from quotaflow.streaming import feed
 
 
-def file_bucket(source_file: Column) -> Column:
-    """The Bronze partition of a landing file."""
-    return F.xxhash64(source_file)
-
-
-def bronze_by_file(stream: DataFrame, bronze_path: str, checkpoint: str) -> None:
-    """Keep every arriving row, unchanged, in the partition of its landing file."""
+def bronze_by_batch(stream: DataFrame, bronze_path: str, checkpoint: str) -> None:
+    """Keep every arriving row, unchanged, in a partition of its batch."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn(bk.BUCKET, file_bucket(F.col("source_file")))
-        touched = bk.touched_buckets(rows)
-        if not touched:
-            return
-        old = bk.existing_rows(spark, bronze_path, touched)
-        if old is not None:
-            rows = old.select(*rows.columns).unionByName(rows)
-        bk.replace_buckets(spark, rows, touched, bronze_path, f"{feed.batch_folder(checkpoint, batch_id)}/bronze")
+        rows = batch.withColumn(bk.BUCKET, F.lit(int(batch_id)).cast("long"))
+        bk.replace_buckets(batch.sparkSession, rows, [int(batch_id)], bronze_path, f"{feed.batch_folder(checkpoint, batch_id)}/bronze")
 
     feed.run_to_end(stream.writeStream.foreachBatch(add), checkpoint)
 
@@ -61,7 +50,7 @@ def withdraw_file(
     A sale whose current version came in the file returns to its latest version in the
     other files, or goes if there is none.  Only the buckets with such sales are rewritten,
     and only the Gold groups that they change.  The tables are those of
-    :func:`bronze_by_file` and :func:`~quotaflow.streaming.feed.silver_upsert`, whose
+    :func:`bronze_by_batch` and :func:`~quotaflow.streaming.feed.silver_upsert`, whose
     streams must not run meanwhile.  A file that is not in Bronze changes nothing.
 
     ``folder`` belongs to this withdrawal alone.  After a crash, a call with the same
@@ -72,6 +61,7 @@ def withdraw_file(
     if bronze is None or current is None:
         return
     from_file = F.col("source_file") == F.lit(source_file)
+    held = bronze.filter(F.col(bk.LIVE) & from_file).select(bk.BUCKET).distinct()
     stale = current.filter(F.col(bk.LIVE) & from_file).select("txn_id", bk.BUCKET).distinct()
     stale = bk.stored_once(stale, f"{folder}/stale")
     touched = bk.touched_buckets(stale)
@@ -84,8 +74,7 @@ def withdraw_file(
         content = kept.select(*content.columns).unionByName(content)
         merged = bk.replace_buckets(spark, content, touched, current_path, f"{folder}/silver")
         feed.refresh_gold_groups(spark, merged.filter(F.col("status") == F.lit(CLOSED)), touched, gold_path, folder, n_buckets)
-    place = spark.range(1).select(file_bucket(F.lit(source_file))).first()[0]
-    partition = bronze.filter(F.col(bk.BUCKET) == F.lit(place))
-    if not partition.filter(F.col(bk.LIVE) & from_file).isEmpty():
-        rest = partition.filter(F.col(bk.LIVE) & ~from_file).drop(bk.LIVE)
-        bk.replace_buckets(spark, rest, [place], bronze_path, f"{folder}/bronze")
+    batches = bk.touched_buckets(bk.stored_once(held, f"{folder}/batches"))
+    if batches:
+        rest = bronze.filter(F.col(bk.BUCKET).isin(batches) & F.col(bk.LIVE) & ~from_file).drop(bk.LIVE)
+        bk.replace_buckets(spark, rest, batches, bronze_path, f"{folder}/bronze")

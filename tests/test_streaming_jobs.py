@@ -149,7 +149,7 @@ def test_withdrawn_landing_file_leaves_no_trace(spark):
     faulty = [_row(txn, "R1", amount, status, 40) for txn, amount, status in faulty]
 
     def run():
-        recall.bronze_by_file(sf.read_landing(spark, landing), bronze, f"{root}/chk_bronze")
+        recall.bronze_by_batch(sf.read_landing(spark, landing), bronze, f"{root}/chk_bronze")
         sf.silver_upsert(sf.read_landing(spark, landing), reps, products, current, f"{root}/chk_silver", gold_path=gold)
 
     def state():
@@ -183,7 +183,7 @@ def test_interrupted_withdrawal_is_finished_by_a_second_call(spark, monkeypatch)
     landing, bronze, current, gold = (f"{root}/{name}" for name in ("landing", "bronze", "current", "gold"))
     reps, products = _dims(spark)
     _land(spark, landing, FIRST + SECOND, "drop")
-    recall.bronze_by_file(sf.read_landing(spark, landing), bronze, f"{root}/chk_bronze")
+    recall.bronze_by_batch(sf.read_landing(spark, landing), bronze, f"{root}/chk_bronze")
     sf.silver_upsert(sf.read_landing(spark, landing), reps, products, current, f"{root}/chk_silver", gold_path=gold)
 
     def crash(*_):
