@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotaflow.checkpoints import checkpoint_root
 from quotaflow.llm import bpe, mixing, quality, secret_scan, simhash
@@ -38,8 +39,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids; ``decoded`` is dropped, as it equals the text."""
-    return bpe.tokenize(docs.select(COLUMNS), tokenizer_file("byte_bpe_50k.json")).drop("decoded")
+    """The documents with their token ids, and as text what the ids decode to; a missing text stays missing."""
+    coded = bpe.tokenize(docs.select(COLUMNS), tokenizer_file("byte_bpe_50k.json"))
+    return coded.withColumn("text", F.when(F.col("text").isNotNull(), F.col("decoded"))).drop("decoded")
 
 
 STAGES = [

@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quotaflow.llm import secret_scan
+from quotaflow.llm import bpe, secret_scan
 from quotaflow.llm.queries import tokenizer_file
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -55,3 +56,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_an_empty_table_runs_through(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_encoded_documents_carry_the_decoded_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "Two words", "en", "web", 9), (2, None, "en", "web", None), (3, "", "en", "web", 0)], DOCS)
+    encoded = corpus_pipeline.encoded_documents(spark, docs, "")
+    assert {r["doc_id"]: r["text"] for r in encoded.collect()} == {1: "Two words", 2: None, 3: ""}
+    # A made-up decoder shows that the text comes from the ids.
+    monkeypatch.setattr(bpe, "decode_ids", lambda ids, tokenizer: F.concat(F.lit("bytes: "), F.octet_length(ids).cast("string")))
+    encoded = corpus_pipeline.encoded_documents(spark, docs, "")
+    assert {r["doc_id"]: r["text"] for r in encoded.collect()} == {1: f"bytes: {4 * encoded.first()['n_tokens']}", 2: None, 3: "bytes: 0"}
