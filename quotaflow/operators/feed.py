@@ -15,14 +15,16 @@ LATE_AFTER_DAYS = 7.0
 def txn_latest_version(txns: DataFrame) -> DataFrame:
     """One current row per non-null txn_id: its row with the latest received_at.
 
-    (txn_id, received_at) identifies a row's content, so rows are first grouped
-    per version, which collapses exact repeats with map-side partial
-    aggregation however many copies a file delivery made.  A second grouping
-    per txn_id keeps the maximum of a struct led by received_at (the latest
-    version) and counts the versions."""
+    Rows are dealt out by txn_id before anything is grouped, so both groupings below
+    run where the rows of an id lie together.  Grouping whole rows ahead of the shuffle
+    would sort each input split in memory, and feeds hold few repeats that it could save.
+    (txn_id, received_at) identifies a row's content: the first grouping makes one row
+    of exact repeats; the second keeps the maximum of a struct led by received_at (the
+    latest version) and counts the versions."""
     rest = [c for c in TXN_COLUMNS if c not in ("txn_id", "received_at")]
     per_version = (
         txns.filter(F.col("txn_id").isNotNull())
+        .repartition("txn_id")
         .groupBy("txn_id", "received_at")
         .agg(F.max(F.struct(*rest)).alias("_v"))
     )

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from quotaflow.operators import commissions as cm
-from quotaflow.operators import enrich, quality as dq, ranking
+from quotaflow.operators import enrich, feed, quality as dq, ranking
 from quotaflow.plans import jobs
 from quotaflow.sources.layers import read_layer, write_layer
 from quotaflow.sources.tables import read_sources
@@ -82,3 +82,9 @@ def test_top_reps_add_up_sales_before_the_rep_join(spark, bronze_root, sources):
     lines = plan.splitlines()
     join = next(i for i, line in enumerate(lines) if "Join Inner" in line)
     assert any("Aggregate [rep_id" in line for line in lines[join:])
+
+
+def test_latest_versions_are_grouped_only_after_their_one_shuffle(sources):
+    plan = plan_of(feed.txn_latest_version(sources.txns))
+    tree = plan[:plan.index("(1) ")]
+    assert tree.count("Exchange") == 1 and "Aggregate" not in tree[tree.index("Exchange"):]
