@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,8 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     values (NaN counting as one), and the smallest and largest non-NaN values.
 
     Counts, minima and maxima of all columns come from one aggregate pass.
-    Distinct values are counted by unpivoting the columns into (column, value)
-    pairs and grouping them: one shuffle of partially aggregated distinct
-    pairs, however many columns there are."""
+    Distinct values are counted column by column, each from a scan of that column
+    alone, so a task holds the distinct values of one column at a time."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
@@ -67,11 +67,10 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
         for i, f in enumerate(fields)
     ]
     per_column = stats.select(F.inline(F.array(*rows)))
-    pairs = df.select(
-        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), _distinct_key(F.col(f.name), f.dataType).alias("_v"))
-                           for i, f in enumerate(fields)]))
-    ).filter(F.col("_v").isNotNull())
-    distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values"))
+    distinct = reduce(DataFrame.unionByName, [
+        df.select(F.col(f.name).alias("_v")).distinct().agg(F.lit(i).alias("_i"), F.count("_v").alias("distinct_values"))
+        for i, f in enumerate(fields)
+    ])
     return per_column.join(F.broadcast(distinct), "_i", "left").select(
         "table_name", "column_name", "rows", "nulls", "nans",
         F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
@@ -79,17 +78,6 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_key(c: Column, dtype) -> Column:
-    """A string that is equal for equal values (NaN with NaN, -0.0 with 0.0)."""
-    if isinstance(dtype, StringType):
-        return c
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return (c + F.lit(0.0)).cast("string")
-    if isinstance(dtype, TimestampType):
-        return F.unix_micros(c).cast("string")
-    return c.cast("string")
-
-
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():

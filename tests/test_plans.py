@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from quotaflow.operators import commissions as cm
-from quotaflow.operators import enrich, feed, quality as dq, ranking
+from quotaflow.operators import enrich, feed, profile, quality as dq, ranking
 from quotaflow.plans import jobs
 from quotaflow.sources.layers import read_layer, write_layer
 from quotaflow.sources.tables import read_sources
@@ -88,3 +88,8 @@ def test_latest_versions_are_grouped_only_after_their_one_shuffle(sources):
     plan = plan_of(feed.txn_latest_version(sources.txns))
     tree = plan[:plan.index("(1) ")]
     assert tree.count("Exchange") == 1 and "Aggregate" not in tree[tree.index("Exchange"):]
+
+
+def test_distinct_values_are_counted_from_scans_of_one_column(sources):
+    plan = plan_of(profile.profile_table("products", sources.products))
+    assert all(f"ReadSchema: struct<{f.name}:{f.dataType.simpleString()}>" in plan for f in sources.products.schema.fields)
