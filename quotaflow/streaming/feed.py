@@ -132,7 +132,7 @@ def silver_upsert(
         old = bk.existing_rows(spark, current_path, touched)
         candidates = arriving
         if old is not None:
-            candidates = old.select(*TXN_COLUMNS, bk.BUCKET).distinct().unionByName(arriving)
+            candidates = old.select(*TXN_COLUMNS, bk.BUCKET).unionByName(arriving)
         enriched = enrich_sales(latest_versions(candidates), reps, products, ingested_at=F.current_timestamp())
         enriched = enriched.withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
         merged = bk.replace_buckets(spark, enriched, touched, current_path, f"{folder}/silver")
