@@ -19,11 +19,12 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.llm.slices import in_slices
 from quotaflow.llm.worker_state import worker_state
 from quotaflow.runtime import ship_package
 
@@ -45,8 +46,8 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Vocabulary:
-    """A byte-level BPE vocabulary read from a tokenizer file in JSON form."""
+class TokenTexts:
+    """The bytes of each token of a byte-level BPE tokenizer file in JSON form: all that decoding needs."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as f:
@@ -55,15 +56,39 @@ class Vocabulary:
         if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or splitter.get("add_prefix_space") or spec.get("normalizer"):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         letters = byte_letters()
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        ids = {bytes(letters[c] for c in piece): i for piece, i in model["vocab"].items() if piece not in self.special}
-        size = max([*ids.values(), *self.special.values()]) + 1
-        self.text = [b""] * size
-        for piece, i in [*ids.items(), *((s.encode(), i) for s, i in self.special.items())]:
-            self.text[i] = piece
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        ids = {bytes(letters[c] for c in piece): i for piece, i in model["vocab"].items() if piece not in special}
+        text = [b""] * (max([*ids.values(), *special.values()]) + 1)
+        for piece, i in [*ids.items(), *((s.encode(), i) for s, i in special.items())]:
+            text[i] = piece
+        self.lengths = np.array([len(t) for t in text], dtype=np.int64)
+        self.offsets = np.cumsum(self.lengths) - self.lengths
+        self.blob = np.frombuffer(b"".join(text), dtype=np.uint8)
+        self._prepare_encoding(model["merges"], letters, ids, special, text)
+
+    def _prepare_encoding(self, merges: list, letters: dict[str, int], ids: dict[bytes, int], special: dict[str, int], text: list[bytes]) -> None:
+        """Decoding needs nothing more."""
+
+    def decode(self, packed: bytes) -> str:
+        """The text of packed ids; ids outside the vocabulary stand for nothing."""
+        ids = np.frombuffer(packed, dtype="<u4").astype(np.int64)
+        ids = ids[ids < len(self.lengths)]
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        if not len(ids):
+            return ""
+        source = np.repeat(self.offsets[ids] - ends + lengths, lengths) + np.arange(ends[-1])
+        return self.blob[source].tobytes().decode("utf-8", "replace")
+
+
+class Vocabulary(TokenTexts):
+    """A byte-level BPE vocabulary with its merges, which encodes as well."""
+
+    def _prepare_encoding(self, merges: list, letters: dict[str, int], ids: dict[bytes, int], special: dict[str, int], text: list[bytes]) -> None:
+        self.special, self.text = special, text
         self.ids = {piece.decode("latin-1"): i for piece, i in ids.items()}
-        self.length = [len(t) for t in self.text]
-        self._read_merges(model["merges"], letters, ids)
+        self.length = [len(t) for t in text]
+        self._read_merges(merges, letters, ids)
 
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
@@ -71,10 +96,6 @@ class Vocabulary:
         self.automaton.make_automaton()
         self.shorter = [self._longest_inner_prefix(t.decode("latin-1")) for t in self.text]
         self.compatible_pairs: dict[int, bool] = {}
-
-        self.lengths = np.array(self.length, dtype=np.int64)
-        self.offsets = np.cumsum(self.lengths) - self.lengths
-        self.blob = np.frombuffer(b"".join(self.text), dtype=np.uint8)
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
 
     def _read_merges(self, merges: list, letters: dict[str, int], ids: dict[bytes, int]) -> None:
@@ -145,17 +166,6 @@ class Vocabulary:
                 token = found.pop()
                 at -= length[token]
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids; ids outside the vocabulary stand for nothing."""
-        ids = np.frombuffer(packed, dtype="<u4").astype(np.int64)
-        ids = ids[ids < len(self.text)]
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        if not len(ids):
-            return ""
-        source = np.repeat(self.offsets[ids] - ends + lengths, lengths) + np.arange(ends[-1])
-        return self.blob[source].tobytes().decode("utf-8", "replace")
-
 
 class PackedIds(dict):
     """Packed ids of the pre-tokens met so far; a missing one is encoded on access."""
@@ -188,26 +198,26 @@ def encode_text(text: Column, tokenizer: str) -> Column:
     """Packed token ids of a text column; a null text counts as empty and gives no ids."""
     ship_package()
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         packed = worker_state(("bpe", tokenizer), lambda: PackedIds(Vocabulary(tokenizer)))
-        for texts in batches:
-            yield pd.Series([packed.encode(t) for t in texts], dtype=object)
+        for texts in in_slices(batches):
+            yield pa.array([packed.encode(t) for t in texts], pa.binary())
 
-    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(encode, "binary")(F.coalesce(text, F.lit("")))
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(encode, "binary")(F.coalesce(text, F.lit("")))
 
 
 def decode_ids(ids: Column, tokenizer: str) -> Column:
     """The text of a column of packed token ids; null ids give an empty text."""
     ship_package()
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = worker_state(("bpe", tokenizer), lambda: PackedIds(Vocabulary(tokenizer))).vocabulary
-        for packed in batches:
-            yield pd.Series([vocabulary.decode(p) for p in packed], dtype=object)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token_texts = worker_state(("token texts", tokenizer), lambda: TokenTexts(tokenizer))
+        for packed in in_slices(batches):
+            yield pa.array([token_texts.decode(p) for p in packed], pa.string())
 
-    decode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(decode, "string")(F.coalesce(ids, F.lit(b"")))
+    decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(decode, "string")(F.coalesce(ids, F.lit(b"")))
 
 
 def tokenize(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:

@@ -14,10 +14,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.llm.slices import in_slices
 from quotaflow.runtime import ship_package
 
 #: Labelled rows that a model is fitted on at most, drawn by a hash of the document id.
@@ -86,12 +87,12 @@ def in_held_out_fold(doc_id: Column, folds: int = 5) -> Column:
 def _described(text: Column) -> Column:
     ship_package()
 
-    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([describe(t) for t in texts], dtype=object)
+    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            yield pa.array([describe(t) for t in texts], pa.list_(pa.float64()))
 
-    features.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(features, "array<double>")(F.coalesce(text, F.lit("")))
+    features.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(features, "array<double>")(F.coalesce(text, F.lit("")))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Discriminant:
@@ -113,12 +114,12 @@ def quality_score(text: Column, model: Discriminant) -> Column:
     """The model's score of each text, from 0 to 1; a null text is scored as an empty one."""
     ship_package()
 
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(model.score(np.array([describe(t) for t in texts], dtype=float).reshape(-1, FEATURES)), dtype=float)
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            yield pa.array(model.score(np.array([describe(t) for t in texts], dtype=float).reshape(-1, FEATURES)), pa.float64())
 
-    scores.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(scores, "double")(F.coalesce(text, F.lit("")))
+    scores.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(scores, "double")(F.coalesce(text, F.lit("")))
 
 
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.components import connected_components
+from quotaflow.llm.slices import in_slices
 from quotaflow.runtime import ship_package
 
 SEED = 42
@@ -49,12 +50,12 @@ def simhash(text: Column, shingle_words: int) -> Column:
     """The fingerprint of a text column as a signed long; a null text counts as empty."""
     ship_package()
 
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(np.array([fingerprint_of(t, shingle_words) for t in texts], dtype="u8").view("i8"))
+    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            yield pa.array(np.array([fingerprint_of(t, shingle_words) for t in texts], dtype="u8").view("i8"))
 
-    fingerprints.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(fingerprints, "long")(F.coalesce(text, F.lit("")))
+    fingerprints.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(fingerprints, "long")(F.coalesce(text, F.lit("")))
 
 
 def ball(radius: int) -> list[tuple[int, int]]:

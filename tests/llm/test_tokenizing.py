@@ -2,10 +2,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quotaflow.llm import bpe, unigram
+from quotaflow.llm.slices import in_slices
 
 TEXTS = [None, "", " ", "Hello  world's\n\n end ", "<|endoftext|>a<|endoftext|> b", "x" * 20_000, "=-" * 3_000, " " * 500 + "\n" * 9,
          "ñandú €5 😀 क्षि 12³", "a\x00b\x85c d"]
@@ -63,3 +65,13 @@ def test_token_counts_equal_a_plain_search(spark, folder):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in docs.withColumn("n", unigram.token_count(F.col("text"), path)).collect():
         assert row["n"] == plain_count(row["text"] or "", scores)
+
+
+def test_decoding_needs_no_merges_and_texts_are_handled_a_few_at_a_time(folder):
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    token_texts, vocabulary = bpe.TokenTexts(path), bpe.Vocabulary(path)
+    assert not hasattr(token_texts, "merge_rank")
+    packed = bpe.PackedIds(vocabulary).encode("Two  words €5")
+    assert token_texts.decode(packed) == vocabulary.decode(packed) == "Two  words €5"
+    slices = list(in_slices(iter([pa.array(["a"] * 600), pa.array([], pa.string()), pa.array(["b"])])))
+    assert [len(s) for s in slices] == [256, 256, 88, 1]
