@@ -26,6 +26,11 @@ from pyspark.sql.types import StructType
 BUCKET = "bucket"
 LIVE = "is_live"
 DEFAULT_BUCKETS = 64
+#: Bits in a bitmap of Spark, and bits for each key that is looked up.
+PAGE = 1 << 15
+SLOTS_PER_KEY = 16
+#: Codec of the stored batches, which takes about a quarter less room than Spark's usual one.
+CODEC = "zstd"
 
 
 def bucket_of(keys: Sequence[str], n: int) -> Column:
@@ -81,18 +86,47 @@ def stored_once(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, compression=CODEC)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def replace_buckets(spark: SparkSession, rows: DataFrame, buckets: list[int], path: str, stage: str) -> DataFrame:
+def with_keys_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``keys``, without a shuffle of all the others.
+
+    ``keys`` sets one of ``SLOTS_PER_KEY`` bits each in a broadcast bitmap, which drops most
+    rows that cannot match where they are read; the join then decides about the rest."""
+    slots = max(PAGE, SLOTS_PER_KEY * keys.count())
+    slot = F.pmod(F.xxhash64(key), F.lit(slots))
+    page, at = F.floor(slot / PAGE).cast("long"), slot % PAGE
+    pages = keys.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(at).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    likely = rows.withColumn("page", page).join(F.broadcast(pages), "page").where(is_set).select(*rows.columns)
+    return likely.join(keys.select(key), key, "left_semi")
+
+
+def replace_batch(spark: SparkSession, rows: DataFrame, bucket: int, path: str) -> DataFrame:
+    """Write ``rows`` as the whole partition ``bucket``; return them as stored.
+
+    This is for tables with a partition for each batch: a replayed batch works out the same
+    rows again, so they are neither stored elsewhere first nor gathered by bucket."""
+    folder = f"{path}/{BUCKET}={bucket}"
+    content = rows.drop(BUCKET).withColumn(LIVE, F.lit(True))
+    content.write.mode("overwrite").parquet(folder, compression=CODEC)
+    return spark.read.schema(content.schema).parquet(folder).drop(LIVE).withColumn(BUCKET, F.lit(bucket).cast("long"))
+
+
+def replace_buckets(spark: SparkSession, rows: DataFrame, buckets: list[int], path: str, stage: str | None) -> DataFrame:
     """Overwrite the partitions ``buckets`` of the table at ``path`` with ``rows``; return the rows.
 
     ``rows`` carries the table's columns and ``bucket``; a placeholder row is
     added for each bucket so that an emptied bucket is replaced too.  ``stage``
     is a folder for this replacement alone: the contents are stored there first,
     and a repeated call with the same folder writes those contents again.  Rows are
-    gathered by bucket, and a bucket too large for one task is split into several files."""
+    gathered by bucket, and a bucket too large for one task is split into several files.
+    Without a ``stage``, the only bucket is written as by :func:`replace_batch`."""
+    if stage is None:
+        return replace_batch(spark, rows, *buckets, path)
     live = rows.withColumn(LIVE, F.lit(True))
     marks = spark.createDataFrame([(int(b),) for b in buckets], f"{BUCKET} long")
     for f in live.schema.fields:

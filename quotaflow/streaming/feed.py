@@ -99,8 +99,9 @@ def commission_totals(
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per txn_id: the version with the latest received_at."""
-    best = F.max(F.struct("received_at", *[c for c in TXN_COLUMNS if c != "received_at"]))
-    return rows.groupBy("txn_id").agg(best.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in TXN_COLUMNS])
+    others = [c for c in TXN_COLUMNS if c not in ("txn_id", "received_at")]
+    best = F.max(F.struct("received_at", *others))
+    return rows.groupBy("txn_id").agg(best.alias("_r")).select("txn_id", "_r.*").select(*TXN_COLUMNS)
 
 
 def silver_upsert(
@@ -117,89 +118,141 @@ def silver_upsert(
     The table at ``current_path`` holds every sale's latest version, enriched
     as Silver is, whatever its status; Silver is its closed rows (see
     :func:`read_upserted_silver`), so a sale whose newer version is cancelled
-    or pending leaves Silver.  ``ingested_at`` is the time of the batch that last
-    rewrote a sale's bucket.  With ``gold_path``, the Gold groups whose totals
+    or pending leaves Silver.  It has a partition for each batch, and the versions
+    that a batch replaces are listed beside it, so what a merge writes depends on the
+    batch and not on the sales before it.  ``ingested_at`` is the time of the batch that
+    brought the version.  With ``gold_path``, the Gold groups whose totals
     changed are replaced (see :func:`refresh_gold_groups`)."""
     sales = stream.filter(F.col("txn_id").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, number = batch.sparkSession, int(batch_id)
         folder = batch_folder(checkpoint, batch_id)
-        arriving = bk.stored_once(latest_versions(batch).withColumn(bk.BUCKET, bk.id_range_bucket("txn_id")), f"{folder}/arriving")
-        touched = bk.touched_buckets(arriving)
-        if not touched:
-            return
-        old = bk.existing_rows(spark, current_path, touched)
-        candidates = arriving
-        if old is not None:
-            candidates = old.select(*TXN_COLUMNS, bk.BUCKET).unionByName(arriving)
-        enriched = enrich_sales(latest_versions(candidates), reps, products, ingested_at=F.current_timestamp())
-        enriched = enriched.withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
-        merged = bk.replace_buckets(spark, enriched, touched, current_path, f"{folder}/silver")
+        enriched = enrich_sales(latest_versions(batch), reps, products, ingested_at=F.current_timestamp())
+        arrived = bk.replace_buckets(spark, enriched, [number], current_path, None)
+        rivals = bk.stored_once(rival_versions(spark, arrived, number, current_path, folder), f"{folder}/rivals")
+        replaced = replace_versions(spark, beaten(rivals), number, current_path)
         if gold_path is not None:
-            closed = merged.filter(F.col("status") == F.lit(CLOSED))
-            refresh_gold_groups(spark, closed, touched, gold_path, folder, n_buckets)
+            gone = rivals.join(replaced, ["txn_id", HELD_IN], "left_semi")
+            refresh_gold_groups(spark, arrived, gone, gold_path, folder, n_buckets)
 
     run_to_end(sales.writeStream.foreachBatch(merge), checkpoint)
 
 
+#: The partition of the current table that holds a version.
+HELD_IN = "held_in"
+
+
+def stored_versions(spark: SparkSession, current_path: str, but: int | None = None) -> DataFrame:
+    """All versions in the current table, replaced ones too; optionally without partition ``but``."""
+    rows = bk.read_table(spark, current_path).filter(F.col(bk.LIVE)).withColumn(HELD_IN, F.col(bk.BUCKET).cast("long"))
+    return (rows if but is None else rows.filter(F.col(bk.BUCKET) != but)).drop(bk.LIVE, bk.BUCKET)
+
+
+def not_replaced(spark: SparkSession, versions: DataFrame, current_path: str, but: int | None = None) -> DataFrame:
+    """The ``versions`` that no batch has replaced; optionally, whatever batch ``but`` has replaced."""
+    marks = bk.read_table(spark, f"{current_path}_replaced")
+    if marks is None:
+        return versions
+    marks = marks if but is None else marks.filter(F.col(bk.BUCKET) != but)
+    return versions.join(marks.select("txn_id", HELD_IN), ["txn_id", HELD_IN], "left_anti")
+
+
+def replace_versions(spark: SparkSession, versions: DataFrame, number: int, current_path: str) -> DataFrame:
+    """List ``versions`` (``txn_id``, ``held_in``) as replaced by batch ``number``; return the list."""
+    return bk.replace_batch(spark, versions.select("txn_id", HELD_IN), number, f"{current_path}_replaced").drop(bk.BUCKET)
+
+
+def rival_versions(spark: SparkSession, arrived: DataFrame, number: int, current_path: str, folder: str) -> DataFrame:
+    """The current and the arriving versions of the sales that batch ``number`` brings again."""
+    stored = stored_versions(spark, current_path, but=number)
+    known = bk.with_keys_of(stored.select("txn_id"), arrived.select("txn_id"), "txn_id").distinct()
+    known = bk.stored_once(known, f"{folder}/known")
+    old = not_replaced(spark, bk.with_keys_of(stored, known, "txn_id"), current_path, but=number)
+    new = arrived.withColumnRenamed(bk.BUCKET, HELD_IN).join(known, "txn_id", "left_semi")
+    return old.unionByName(new)
+
+
+def beaten(rivals: DataFrame) -> DataFrame:
+    """``txn_id`` and ``held_in`` of each version that is not the latest of its sale."""
+    order = F.struct("received_at", *[c for c in TXN_COLUMNS if c != "received_at"], HELD_IN)
+    sales = rivals.groupBy("txn_id").agg(F.max(order)[HELD_IN].alias("kept"), F.collect_set(HELD_IN).alias("all"))
+    return sales.select("txn_id", F.explode("all").alias(HELD_IN), "kept").where(F.col(HELD_IN) != F.col("kept")).drop("kept")
+
+
 def read_upserted_silver(spark: SparkSession, current_path: str) -> DataFrame:
     """Silver from the upserted table: the closed current versions, enriched."""
-    live = bk.read_live(spark, current_path)
-    return live.filter(F.col("status") == F.lit(CLOSED))
+    closed = stored_versions(spark, current_path).filter(F.col("status") == F.lit(CLOSED))
+    return not_replaced(spark, closed, current_path).drop(HELD_IN)
 
 
-def partial_totals(silver: DataFrame) -> DataFrame:
-    """What each bucket of sales adds to each Gold group."""
-    return silver.groupBy(bk.BUCKET, *GOLD_KEYS).agg(
-        *cm.sales_totals(), F.sum("margin_pct").alias("margin_sum"), F.count("margin_pct").alias("margin_rows")
-    )
+MEASURES = ["amount", "commission_amt", "margin_pct"]
+#: Values of this type add up exactly, so a sale that goes leaves no trace in its group's totals.
+EXACT = "decimal(28,18)"
+
+
+def group_changes(added: DataFrame, gone: DataFrame) -> DataFrame:
+    """What added and removed sales change in the totals of each Gold group.
+
+    NaN, infinities and values beyond ``EXACT`` cannot be taken out of a sum again.  They
+    are counted by value instead, each in a row of its own (``odd_<measure>``)."""
+    columns = [*GOLD_KEYS, *MEASURES]
+    both = added.select(*columns, F.lit(1).alias("sign")).unionByName(gone.select(*columns, F.lit(-1).alias("sign")))
+    for m in MEASURES:
+        exact = F.col(m).try_cast(EXACT)
+        both = (
+            both.withColumn(f"odd_{m}", F.when(exact.isNull(), F.col(m)))
+            .withColumn(f"{m}_count", F.when(F.col(m).isNotNull(), F.col("sign")).otherwise(0))
+            .withColumn(f"{m}_sum", F.when(F.col("sign") < 0, -exact).otherwise(exact).cast("decimal(28,18)"))
+        )
+    return add_up(both.withColumn("sales", F.col("sign")))
+
+
+def add_up(totals: DataFrame) -> DataFrame:
+    """One row for each Gold group and odd value."""
+    sums = ["sales", *(f"{m}_{kind}" for m in MEASURES for kind in ("count", "sum"))]
+    return totals.groupBy(*GOLD_KEYS, *(f"odd_{m}" for m in MEASURES)).agg(*(F.sum(c).alias(c) for c in sums))
+
+
+def gold_from_totals(totals: DataFrame) -> DataFrame:
+    """Gold groups from their totals."""
 
+    def total(m: str):
+        value = F.coalesce(F.col(f"odd_{m}") * F.col(f"{m}_count"), F.col(f"{m}_sum").cast("double"))
+        return F.sum(F.when(F.col(f"{m}_count") > 0, value))
 
-def gold_from_partials(parts: DataFrame) -> DataFrame:
-    """Gold groups added up from their buckets' totals."""
     return (
-        parts.groupBy(*GOLD_KEYS)
+        totals.groupBy(*GOLD_KEYS)
         .agg(
-            F.sum("total_sales").alias("total_sales"),
-            F.sum("total_commission").alias("total_commission"),
-            F.sum("num_transactions").alias("num_transactions"),
-            safe_ratio(F.sum("margin_sum"), F.sum("margin_rows")).alias("avg_margin"),
+            total("amount").alias("total_sales"),
+            total("commission_amt").alias("total_commission"),
+            F.sum("sales").alias("num_transactions"),
+            safe_ratio(total("margin_pct"), F.sum("margin_pct_count")).alias("avg_margin"),
         )
         .withColumn("quota_attainment", safe_ratio("total_sales", "quota"))
         .select(*GOLD_COLUMNS)
     )
 
 
-def refresh_gold_groups(spark: SparkSession, silver: DataFrame, buckets: list[int], gold_path: str, folder: str,
+def refresh_gold_groups(spark: SparkSession, added: DataFrame, gone: DataFrame, gold_path: str, folder: str,
                         n_buckets: int = bk.DEFAULT_BUCKETS) -> None:
-    """Replace the Gold groups that changed with the ``buckets`` of sales; groups left without sales go.
+    """Replace the Gold groups that ``added`` and ``gone`` sales change; groups left without sales go.
 
-    ``silver`` holds the new closed sales of those buckets alone.  Their totals per
-    group are kept in a table beside Gold, ``<gold_path>_parts``, so a group is added
-    up from one row per bucket and the other sales are not read again.  ``folder`` is
-    the batch's own; the changed groups are noted there before the old totals go."""
+    Only closed sales count.  The totals of each group are kept in a table beside Gold,
+    ``<gold_path>_parts``, so the other sales are not read again.  ``folder`` is the batch's own."""
     parts_path = f"{gold_path}_parts"
-    new = bk.stored_once(partial_totals(silver), f"{folder}/totals")
-    old = bk.existing_rows(spark, parts_path, buckets)
-    changed = new
-    if old is not None:
-        old = old.select(*new.columns)
-        changed = new.subtract(old).unionByName(old.subtract(new))
-    groups = changed.select(*GOLD_KEYS).distinct().withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
-    groups = bk.stored_once(groups, f"{folder}/groups")
-    bk.replace_buckets(spark, new, buckets, parts_path, f"{folder}/parts")
-    touched = bk.touched_buckets(groups)
+    closed = F.col("status") == F.lit(CLOSED)
+    changes = group_changes(added.filter(closed), gone.filter(closed)).withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
+    changes = bk.stored_once(changes, f"{folder}/totals")
+    touched = bk.touched_buckets(changes)
     if not touched:
         return
-    parts = bk.read_live(spark, parts_path)
-    rows = parts.join(groups, null_safe_on(parts, groups, GOLD_KEYS), "left_semi")
-    content = gold_from_partials(rows).withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
-    gold = bk.existing_rows(spark, gold_path, touched)
-    if gold is not None:
-        kept = gold.join(groups, null_safe_on(gold, groups, GOLD_KEYS), "left_anti")
-        content = kept.select(*content.columns).unionByName(content)
-    bk.replace_buckets(spark, content, touched, gold_path, f"{folder}/gold")
+    old = bk.existing_rows(spark, parts_path, touched)
+    totals = changes if old is None else changes.unionByName(old.drop(bk.LIVE))
+    totals = add_up(totals).filter(F.col("sales") != 0).withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
+    totals = bk.replace_buckets(spark, totals, touched, parts_path, f"{folder}/parts")
+    gold = gold_from_totals(totals).withColumn(bk.BUCKET, bk.bucket_of(GOLD_KEYS, n_buckets))
+    bk.replace_buckets(spark, gold, touched, gold_path, f"{folder}/gold")
 
 
 # ---- daily regional totals and per-file quality ----------------------------------------

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotaflow.operators.enrich import CLOSED, enrich_sales
+from quotaflow.operators.enrich import enrich_sales
 from quotaflow.schemas import TXN_COLUMNS
 from quotaflow.streaming import buckets as bk
 from quotaflow.streaming import feed
@@ -48,8 +48,8 @@ def withdraw_file(
     """Leave Bronze, Silver and Gold as if ``source_file`` had never arrived.
 
     A sale whose current version came in the file returns to its latest version in the
-    other files, or goes if there is none.  Only the buckets with such sales are rewritten,
-    and only the Gold groups that they change.  The tables are those of
+    other files, or goes if there is none.  These versions take a partition of their own in
+    the current table, and only the Gold groups that they change are replaced.  The tables are those of
     :func:`bronze_by_batch` and :func:`~quotaflow.streaming.feed.silver_upsert`, whose
     streams must not run meanwhile.  A file that is not in Bronze changes nothing.
 
@@ -62,18 +62,18 @@ def withdraw_file(
         return
     from_file = F.col("source_file") == F.lit(source_file)
     held = bronze.filter(F.col(bk.LIVE) & from_file).select(bk.BUCKET).distinct()
-    stale = current.filter(F.col(bk.LIVE) & from_file).select("txn_id", bk.BUCKET).distinct()
+    # Withdrawals take the numbers below those of all batches.
+    number = current.agg(F.least(F.min(bk.BUCKET), F.lit(0)).cast("long").alias("lowest")).select(F.coalesce("lowest", F.lit(0)) - 1)
+    number = bk.stored_once(number.toDF("number"), f"{folder}/number").first()["number"]
+    stale = feed.not_replaced(spark, feed.stored_versions(spark, current_path).filter(from_file), current_path)
     stale = bk.stored_once(stale, f"{folder}/stale")
-    touched = bk.touched_buckets(stale)
-    if touched:
-        ids = stale.select("txn_id")
-        others = bronze.filter(F.col(bk.LIVE) & ~from_file).select(*TXN_COLUMNS).join(ids, "txn_id", "left_semi")
+    if not stale.isEmpty():
+        others = bronze.filter(F.col(bk.LIVE) & ~from_file).select(*TXN_COLUMNS)
+        others = bk.with_keys_of(others, stale.select("txn_id").distinct(), "txn_id")
         content = enrich_sales(feed.latest_versions(others), reps, products, ingested_at=F.current_timestamp())
-        content = content.withColumn(bk.BUCKET, bk.id_range_bucket("txn_id"))
-        kept = current.filter(F.col(bk.BUCKET).isin(touched) & F.col(bk.LIVE)).join(ids, "txn_id", "left_anti")
-        content = kept.select(*content.columns).unionByName(content)
-        merged = bk.replace_buckets(spark, content, touched, current_path, f"{folder}/silver")
-        feed.refresh_gold_groups(spark, merged.filter(F.col("status") == F.lit(CLOSED)), touched, gold_path, folder, n_buckets)
+        restored = bk.replace_batch(spark, content, number, current_path)
+        feed.replace_versions(spark, stale.select("txn_id", feed.HELD_IN).distinct(), number, current_path)
+        feed.refresh_gold_groups(spark, restored, stale, gold_path, folder, n_buckets)
     batches = bk.touched_buckets(bk.stored_once(held, f"{folder}/batches"))
     if batches:
         rest = bronze.filter(F.col(bk.BUCKET).isin(batches) & F.col(bk.LIVE) & ~from_file).drop(bk.LIVE)

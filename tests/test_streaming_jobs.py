@@ -197,3 +197,34 @@ def test_interrupted_withdrawal_is_finished_by_a_second_call(spark, monkeypatch)
     # Without the file, TXN3 is closed again and TXN4 is unknown.
     assert {r["rep_id"]: r["total_sales"] for r in sf.read_live(spark, gold).collect()} == {"R1": 155.0, "R2": 70.0}
     assert sf.read_live(spark, bronze).count() == len(FIRST) + 1
+
+
+def test_a_merge_leaves_stored_batches_alone_and_values_go_without_a_trace(spark):
+    """Made-up corrections of a NaN, an infinite and a huge amount; the files of the first batch stay as they are."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(root, "landing")
+    reps, products = _dims(spark)
+    run = lambda: sf.silver_upsert(sf.read_landing(spark, landing), reps, products, f"{root}/current",
+                                   f"{root}/chk", gold_path=f"{root}/gold")
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(f"{root}/current") for f in names if f.endswith(".parquet")}
+    odd = [float("nan"), float("inf"), 1e300, 0.1]
+    _land(spark, landing, [_row(f"TXN{i}", "R1", x, "closed", 1) for i, x in enumerate(odd)] + [_row("TXN9", "R1", 0.2, "closed", 1)], "drop1")
+    run()
+    assert str(sf.read_live(spark, f"{root}/gold").first().total_sales) == "nan"
+    first = files()
+    _land(spark, landing, [_row(f"TXN{i}", "R1", 1.0, "cancelled", 9) for i in range(len(odd))], "drop2")
+    # An older version that arrives late changes nothing.
+    _land(spark, landing, [_row("TXN9", "R2", 7.0, "closed", 0)], "drop3")
+    run()
+    assert first and first < files()
+    assert [(r.rep_id, r.total_sales, r.num_transactions) for r in sf.read_live(spark, f"{root}/gold").collect()] == [("R1", 0.2, 1)]
+    assert [r.txn_id for r in sf.read_upserted_silver(spark, f"{root}/current").collect()] == ["TXN9"]
+
+
+def test_rows_are_found_by_their_keys(spark):
+    rows = spark.range(200_000).select(F.concat(F.lit("K"), "id").alias("k"), "id")
+    keys = spark.range(0, 400_000, 7).select(F.concat(F.lit("K"), "id").alias("k"))
+    found = bk.with_keys_of(rows, keys, "k")
+    assert found.columns == ["k", "id"]
+    assert found.agg(F.count("*"), F.sum((F.col("id") % 7 != 0).cast("int"))).first() == (28_572, 0)
+    assert bk.with_keys_of(rows, keys.limit(0), "k").isEmpty()
