@@ -22,8 +22,7 @@ def bronze_by_batch(stream: DataFrame, bronze_path: str, checkpoint: str) -> Non
     """Keep every arriving row, unchanged, in a partition of its batch."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(bk.BUCKET, F.lit(int(batch_id)).cast("long"))
-        bk.replace_buckets(batch.sparkSession, rows, [int(batch_id)], bronze_path, f"{feed.batch_folder(checkpoint, batch_id)}/bronze")
+        bk.replace_batch(batch.sparkSession, batch, int(batch_id), bronze_path)
 
     feed.run_to_end(stream.writeStream.foreachBatch(add), checkpoint)
 
